@@ -1,7 +1,9 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
 import os
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -9,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripcast.sources.schemas import TABLE_SCHEMAS
 
@@ -111,6 +114,25 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert got.equals(wanted), name
 
 
+def frame(spark: SparkSession, rows: list, schema: str | StructType) -> DataFrame:
+    """A DataFrame of tuples or dictionaries, held in the plan itself so that it runs quickly."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def sparse(values) -> list[dict]:
+    """The sparse vector of dense values."""
+    return [{"slot": slot, "value": float(value)} for slot, value in enumerate(values) if value]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def by_key(result: DataFrame, *keys: str) -> dict:
     """A small result as a dictionary from key to row."""
     rows = result.collect()

@@ -1,15 +1,16 @@
 """From the event log to per-user activity statistics.
 
 A *cell* is an action type on a class of device. Every aggregate here is combined before it is
-shuffled and distinct values are counted across tasks, so a shared account with a large part of
-all events is no larger than any other user by the time rows are grouped by user alone.
+shuffled, so a shared account with a large part of all events is down to one row per cell, like any
+other user, by the time rows are grouped by user alone.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripcast.domain import EVENT_PLACEHOLDERS, NULL_NAME
 from tripcast.functions.cleaning import spell_null, without_placeholders
+from tripcast.functions.constants import constant_array
 from tripcast.functions.recoding import cell_name, device_class
 
 # The distinct counts of a user, and the event column that each one counts.
@@ -24,6 +25,12 @@ CELL_VARIETIES = {name: VARIETIES[name] for name in ("n_actions", "n_details")}
 USER_STATISTICS = ("n_events", "total_secs", *VARIETIES)
 TIMINGS = ("n_events", "total_secs", "mean_secs", "std_secs")
 
+# Up to so many different actions and details together are collected and broadcast.
+MAX_BITMAP_VALUES = 2048
+
+_SHARES = {"event_share": "n_events", "secs_share": "total_secs"}
+_CELL_GRAIN = ["user_id", "kind", "device"]
+
 
 def clean_events(sessions: DataFrame) -> DataFrame:
     """Timed events with placeholders as null, a ``device_class`` and a ``cell``.
@@ -50,56 +57,47 @@ def cell_timings(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "cell").agg(*_timings())
 
 
-def cell_statistics(events: DataFrame) -> DataFrame:
-    """``cell_timings`` together with the numbers of different actions and details."""
-    return events.groupBy("user_id", "cell").agg(*_timings(), *_distinct_counts(CELL_VARIETIES))
-
-
 def with_cell_shares(cells: DataFrame) -> DataFrame:
     """Add each cell's share of its user's events and time; the latter is null without time."""
     user = Window.partitionBy("user_id")
-    return cells.withColumns(
-        {
-            "event_share": F.try_divide("n_events", F.sum("n_events").over(user)),
-            "secs_share": F.try_divide("total_secs", F.sum("total_secs").over(user)),
-        }
-    )
-
-
-def user_totals(events: DataFrame) -> DataFrame:
-    """The ``USER_STATISTICS`` of every user with an event."""
-    totals = events.groupBy("user_id").agg(*_timings(), *_distinct_counts(VARIETIES))
-    return totals.select("user_id", *USER_STATISTICS)
+    shares = {name: F.try_divide(part, F.sum(part).over(user)) for name, part in _SHARES.items()}
+    return cells.withColumns(shares)
 
 
-def user_profiles(events: DataFrame) -> DataFrame:
+def user_profiles(events: DataFrame, max_bitmap_values: int = MAX_BITMAP_VALUES) -> DataFrame:
     """One row per user: the ``USER_STATISTICS`` and ``cells``, each cell's statistics by name.
 
-    Both grains come from a single scan. The list has one element per cell, however many events
-    there are, and the numbers of action types and devices are read off it.
+    The list has one element per cell, however many events there are. Actions and details are
+    counted exactly: in bitmaps while the log has few enough of them, otherwise by shuffling them.
     """
+    values = seen_values(events, [], CELL_VARIETIES).limit(max_bitmap_values + 1).collect()
     named = events.withColumns(
         {"kind": spell_null(F.col("action_type")), "device": spell_null(F.col("device_class"))}
     )
-    cell_grain = ["user_id", "kind", "device"]
-    grains = named.groupingSets([cell_grain, ["user_id"]], *cell_grain).agg(
-        *_timings(), *_distinct_counts(CELL_VARIETIES), F.count("action_type").alias("n_typed")
-    )
-    is_total = F.isnull("kind")
+    if len(values) <= max_bitmap_values:
+        cells, user_counts = _count_in_bitmaps(named, sorted(values))
+    else:
+        cells, user_counts = _count_by_shuffling(named)
+
     name = cell_name(F.col("kind"), F.col("device")).alias("cell")
-    cell = F.struct(name, *TIMINGS, *CELL_VARIETIES)
-    profiles = grains.groupBy("user_id").agg(
-        *(
-            F.max(F.when(is_total, F.col(total))).alias(total)
-            for total in ("n_events", "total_secs", *CELL_VARIETIES)
-        ),
+    cell = F.when(F.isnotnull("kind"), F.struct(name, *TIMINGS, *CELL_VARIETIES))
+    # A user's cells are scattered by now, so nothing could be combined ahead of this shuffle.
+    profiles = cells.repartition("user_id").groupBy("user_id").agg(
+        *user_counts,
+        F.expr("sum(n_events) FILTER (WHERE kind IS NOT NULL) AS n_events"),
+        F.expr("sum(total_secs) FILTER (WHERE kind IS NOT NULL) AS total_secs"),
         F.expr("bigint(size(collect_set(IF(n_typed > 0, kind, NULL)))) AS n_action_types"),
         F.expr(f"bigint(size(collect_set(nullif(device, '{NULL_NAME}')))) AS n_devices"),
-        F.sort_array(F.collect_list(F.when(~is_total, cell))).alias("cells"),
+        F.sort_array(F.collect_list(cell)).alias("cells"),
     )
     return profiles.select("user_id", *USER_STATISTICS, "cells")
 
 
+def cell_shares(cell: Column) -> dict[str, Column]:
+    """The shares of ``with_cell_shares`` for one element of a profile's ``cells``."""
+    return {name: F.try_divide(cell[total], total).alias(name) for name, total in _SHARES.items()}
+
+
 def seen_values(events: DataFrame, keys: list[str], varieties: dict[str, str]) -> DataFrame:
     """Each (keys, variety, value) once: the memory from which distinct counts are continued.
 
@@ -117,9 +115,7 @@ def add_cell_statistics(stored: DataFrame, added: DataFrame) -> DataFrame:
     The distinct counts of ``added`` must cover only values that were not seen before. Deviations
     are pooled from squared differences (Chan, Golub and LeVeque), which loses no precision.
     """
-    before = stored.select(
-        "user_id", "cell", F.struct(*TIMINGS, *CELL_VARIETIES).alias("old")
-    )
+    before = stored.select("user_id", "cell", F.struct(*TIMINGS, *CELL_VARIETIES).alias("old"))
     pooled = """
         nvl(pow(old.std_secs, 2), 0) * (old.n_events - 1)
         + nvl(pow(std_secs, 2), 0) * (n_events - 1)
@@ -141,5 +137,40 @@ def _timings() -> list[Column]:
     return [aggregate("secs_elapsed").alias(name) for aggregate, name in zip(aggregates, TIMINGS)]
 
 
-def _distinct_counts(varieties: dict[str, str]) -> list[Column]:
-    return [F.count_distinct(column).alias(name) for name, column in varieties.items()]
+def _count_in_bitmaps(events: DataFrame, values: list[Row]) -> tuple[DataFrame, list[Column]]:
+    """Rows per cell, and the aggregates over them that give a user's distinct counts.
+
+    Each of the collected ``values`` gets a bit, so a cell's set of values is a few integers that
+    are combined before the shuffle like any sum.
+    """
+    words = {}
+    for variety, column in CELL_VARIETIES.items():
+        listed = [row.value for row in values if row.variety == variety]
+        words[variety] = [f"{variety}_{number}" for number in range(len(listed) // 64 + 1)]
+        numbered = events.sparkSession.tvf.posexplode(constant_array(listed, "string"))
+        bits = (
+            f"IF(pos DIV 64 = {number}, shiftleft(1L, pos & 63), 0) AS {word}"
+            for number, word in enumerate(words[variety])
+        )
+        codes = numbered.selectExpr(f"col AS {column}", *bits)
+        events = events.join(F.broadcast(codes), column, "left")
+
+    unions = (F.bit_or(word).alias(word) for names in words.values() for word in names)
+    counts = [
+        F.expr(" + ".join(f"bigint(nvl(bit_count(bit_or({word})), 0))" for word in names)).alias(name)
+        for name, names in words.items()
+    ]
+    return events.groupBy(*_CELL_GRAIN).agg(*_cell_aggregates(), *unions, *counts), counts
+
+
+def _count_by_shuffling(events: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The same for any number of values. A further row without a cell has the user's counts."""
+    counts = (F.count_distinct(column).alias(name) for name, column in CELL_VARIETIES.items())
+    grains = events.groupingSets([_CELL_GRAIN, ["user_id"]], *_CELL_GRAIN)
+    greatest = [F.max(name).alias(name) for name in CELL_VARIETIES]
+    return grains.agg(*_cell_aggregates(), *counts), greatest
+
+
+def _cell_aggregates() -> list[Column]:
+    # A missing action type and the text "nan" share a cell, but only the latter is a type.
+    return [*_timings(), F.count("action_type").alias("n_typed")]

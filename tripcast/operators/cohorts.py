@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.domain import CLASSES
+from tripcast.domain import CLASSES, NULL_NAME
 from tripcast.functions.cleaning import booked_flag, spell_null, to_minutes
 from tripcast.functions.constants import constant_array
 from tripcast.functions.recoding import device_class
@@ -27,6 +27,23 @@ def outcomes(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), "country_destination", booked)
 
 
+def select_cohort(
+    users: DataFrame, having: Mapping[str, object], lacking: Mapping[str, object]
+) -> DataFrame:
+    """The users with every value of ``having`` and none of ``lacking``. Null lacks any value."""
+    for column, value in having.items():
+        users = users.where(F.col(column) == value)
+    for column, value in lacking.items():
+        users = users.where(~F.col(column).eqNullSafe(value))
+    return users
+
+
+def events_of(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """The events that belong to any of ``users``, unchanged."""
+    ids = users.select(F.col("id").alias("user_id"))
+    return join_spreading_hot_keys(sessions, ids, "user_id", "left_semi")
+
+
 def label_events(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """The events of labelled users, each with the user's outcome and its duration in minutes."""
     events = sessions.withColumn("min_elapsed", to_minutes(F.col("secs_elapsed")))
@@ -72,11 +89,18 @@ def medians_by_destination(usage: DataFrame) -> DataFrame:
     return on_destination_grid(medians, "category", ["dimension"], extent)
 
 
+def count_touched(usage: DataFrame, cohort: str) -> DataFrame:
+    """``n_distinct``: how many categories of a dimension each user touches, null being one."""
+    # Usage has one row per category, except that null and the text "nan" count together.
+    named = f"nvl(category, '{NULL_NAME}') != '{NULL_NAME}'"
+    n_distinct = F.expr(f"int(count_if({named})) + int(bool_or(NOT {named})) AS n_distinct")
+    return usage.groupBy("user_id", "dimension", cohort).agg(n_distinct)
+
+
 def heterogeneity(usage: DataFrame, cohort: str) -> DataFrame:
-    """How each cohort's users spread over the number of categories they touch, null being one."""
+    """How each cohort's users spread over the number of categories they touch."""
     return (
-        usage.groupBy("dimension", cohort, "user_id")
-        .agg(F.count_distinct(spell_null(F.col("category"))).cast("int").alias("n_distinct"))
+        count_touched(usage, cohort)
         .groupBy("dimension", cohort, "n_distinct")
         .agg(F.count("*").alias("n_users"))
         .transform(with_share, "n_users", ["dimension", cohort])
@@ -121,7 +145,9 @@ def on_destination_grid(
     return grid.join(measures, keys, "left").fillna(0)
 
 
-def with_share(counts: DataFrame, count: str, within: Sequence[str], name: str = "share") -> DataFrame:
+def with_share(
+    counts: DataFrame, count: str, within: Sequence[str], name: str = "share"
+) -> DataFrame:
     """Add each aggregated row's share of its group's ``count``; null if that total is 0."""
     total = F.sum(count).over(Window.partitionBy(*within))
     return counts.withColumn(name, F.try_divide(count, total))

@@ -16,7 +16,7 @@ from tripcast.functions.cleaning import spell_null
 from tripcast.functions.constants import constant_array, index_in, name_at
 from tripcast.functions.recoding import browser_group, provider_group
 from tripcast.functions.vectors import to_sparse
-from tripcast.operators.activity import USER_STATISTICS
+from tripcast.operators.activity import USER_STATISTICS, cell_shares
 from tripcast.sources.storage import collect_bounded
 
 # More columns than this mean that free text or ids have leaked into a categorical column.
@@ -132,18 +132,15 @@ class CellVocabulary:
         first_cell_slot = first_slot + len(USER_STATISTICS)
         starts = constant_array(accumulate(self.widths.values(), initial=first_cell_slot), "int")
 
-        def entries(cell: Column) -> Column:
-            shares = {
-                "event_share": F.try_divide(cell["n_events"], "n_events"),
-                "secs_share": F.try_divide(cell["total_secs"], "total_secs"),
-            }
+        def entries(cell: Column, index: Column) -> Column:
+            shares = cell_shares(cell)
             values = [shares[name] if name in shares else cell[name] for name in CELL_STATISTICS]
-            index = index_in(self.widths, cell["cell"])
             existing = F.slice(F.array(*values), 1, F.get(widths, index))
             return to_sparse(existing, F.get(starts, index))
 
-        totals = to_sparse(F.array(*USER_STATISTICS), first_slot)
-        return F.concat(totals, F.flatten(F.array_compact(F.transform("cells", entries))))
+        indexes = F.transform("cells", lambda cell: index_in(self.widths, cell["cell"]))
+        per_cell = F.array_compact(F.zip_with("cells", indexes, entries))
+        return F.concat(to_sparse(F.array(*USER_STATISTICS), first_slot), F.flatten(per_cell))
 
 
 @dataclass(frozen=True)

@@ -136,7 +136,8 @@ def activity_outline(timings: DataFrame) -> DataFrame:
 
 def with_missing_counts(users: DataFrame, activity: DataFrame, cells: CellVocabulary) -> DataFrame:
     """Join cleaned users to their activity; add the ``sessions`` flag and what each one lacks."""
-    return users.join(activity, "id", "left").withColumns(
+    # Both sides grow with the data, and size estimates miss how wide the vectors are.
+    return users.join(activity.hint("merge"), "id", "left").withColumns(
         {
             "sessions": F.expr("int(n_filled IS NOT NULL)"),
             "user_nulls": missing_attribute_count(),

@@ -28,12 +28,14 @@ def clean_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_cell_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each visitor's events and time are spread over the cells."""
-    return activity.with_cell_shares(activity.cell_statistics(read_usable_events(spark, data_dir)))
+    profiles = activity.user_profiles(read_usable_events(spark, data_dir))
+    cells = profiles.withColumn("own", F.explode("cells"))
+    return cells.select("user_id", "own.*", *activity.cell_shares(F.col("own")).values())
 
 
 def user_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's overall statistics, and the flag that routes them to the session model."""
-    totals = activity.user_totals(read_usable_events(spark, data_dir))
+    totals = activity.user_profiles(read_usable_events(spark, data_dir))
     users = read_all_users(spark, data_dir)
     return users.join(totals.withColumnRenamed("user_id", "id"), "id", "left").selectExpr(
         "cohort", "id", "int(n_events IS NOT NULL) AS sessions", *activity.USER_STATISTICS

@@ -10,6 +10,7 @@ from tripcast.functions.recoding import browser_group, device_class, provider_gr
 from tripcast.operators.cohorts import with_share
 from tripcast.operators.encoding import count_categories
 from tripcast.operators.users import clean_user_records
+from tripcast.sources.storage import materialize
 from tripcast.sources.tables import read_all_users, read_table
 
 
@@ -89,8 +90,14 @@ def unlisted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     values = unlisted(sessions, device_type=device_class).unionByName(
         unlisted(users, first_browser=browser_group, affiliate_provider=provider_group)
     )
-    counts = values.groupBy("attribute", "raw_value").agg(F.count("*").alias("n_rows"))
-    return with_share(counts, "n_rows", ["attribute"]).where("raw_value IS NOT NULL")
+    # Unlisted text can be anything, so totals are joined rather than taken over a window.
+    counts = materialize(values.groupBy("attribute", "raw_value").agg(F.count("*").alias("n_rows")))
+    totals = counts.groupBy("attribute").agg(F.sum("n_rows").alias("n_read"))
+    return (
+        counts.where("raw_value IS NOT NULL")
+        .join(totals, "attribute")
+        .selectExpr("attribute", "raw_value", "n_rows", "n_rows / n_read AS share")
+    )
 
 
 def category_shift_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Exploratory analysis: the tables that show which signals tell destinations apart."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from tripcast.sources.tables import read_table
 
 # Nearly everybody uses English, which would hide all differences among the other languages.
 HIDDEN_VALUES = {"language": "en"}
+BOOKERS = {"booked": 1}
 
 
 def population_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,23 @@ def bookers_per_population(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    having: Mapping[str, object] = BOOKERS,
+    lacking: Mapping[str, object] = HIDDEN_VALUES,
+) -> DataFrame:
+    """Labelled users picked by value; by default the bookers whose language is not English."""
+    users = read_table(spark, data_dir, "train_users")
+    flagged = users.withColumn("booked", booked_flag(F.col("country_destination")))
+    return cohorts.select_cohort(flagged, having, lacking)
+
+
+def semi_join_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the event log that belongs to labelled users."""
+    return cohorts.events_of(*_log_and_users(spark, data_dir))
+
+
 def label_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of a labelled user, with that user's outcome."""
     return cohorts.label_events(*_log_and_users(spark, data_dir))
@@ -73,6 +92,18 @@ def user_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select(*keys, "country_destination", "n_events", minutes)
 
 
+def category_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action types and device classes of labelled users, in the order of a chart's axis."""
+    category = spell_null(F.col("category")).alias("category")
+    values = _category_usage(spark, data_dir).select("dimension", category).distinct()
+    return values.orderBy("dimension", "category")
+
+
+def user_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many action types and device classes each labelled user touches."""
+    return cohorts.count_touched(_category_usage(spark, data_dir), "country_destination")
+
+
 def activity_medians_by_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median time and events per action type and device class, for bookers and the others."""
     return cohorts.medians_by_booked(_category_usage(spark, data_dir))

@@ -52,6 +52,23 @@ BOOKERS_PER_POPULATION = """
     GROUP BY age_bucket, country_destination, gender, population_in_thousands
 """
 
+BOOKERS_NOT_IN_ENGLISH = f"""
+    SELECT *, {BOOKED} AS booked FROM train_users
+    WHERE booked = 1 AND language IS DISTINCT FROM 'en'
+"""
+
+EVENTS_OF_LABELLED_USERS = "FROM sessions WHERE user_id IN (SELECT id FROM train_users)"
+
+CATEGORY_DOMAIN = f"""
+    SELECT DISTINCT dimension, coalesce(category, 'nan') AS category FROM ({_USAGE})
+"""
+
+USER_HETEROGENEITY = f"""
+    SELECT user_id, dimension, country_destination,
+           count(DISTINCT coalesce(category, 'nan'))::INT AS n_distinct
+    FROM ({_USAGE}) GROUP BY ALL
+"""
+
 LABELLED_EVENTS = f"""
     SELECT user_id, action, action_type, action_detail, device_type,
            secs_elapsed / 60 AS min_elapsed, country_destination, booked
@@ -84,11 +101,7 @@ def _heterogeneity(cohort: str) -> str:
     return f"""
         SELECT dimension, {cohort}, n_distinct, count(*) AS n_users,
                count(*) / sum(count(*)) OVER (PARTITION BY dimension, {cohort}) AS share
-        FROM (
-            SELECT dimension, {cohort}, user_id,
-                   count(DISTINCT coalesce(category, 'nan'))::INT AS n_distinct
-            FROM ({_USAGE}) GROUP BY ALL
-        )
+        FROM (SELECT *, {BOOKED} AS booked FROM ({USER_HETEROGENEITY}))
         GROUP BY dimension, {cohort}, n_distinct
     """
 

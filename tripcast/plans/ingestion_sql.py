@@ -102,7 +102,8 @@ MERGED_USERS = f"""
     )
     SELECT *, id NOT IN (SELECT id FROM train_users) AS is_new FROM winners
     UNION ALL BY NAME
-    SELECT *, false AS is_new FROM train_users ANTI JOIN winners USING (id)
+    SELECT * REPLACE (if(isnan(age), NULL, age) AS age), false AS is_new
+    FROM train_users ANTI JOIN winners USING (id)
 """
 
 MERGED_CELL_STATISTICS = cell_statistics(f"(FROM sessions UNION ALL BY NAME {DELIVERED_EVENTS})")
