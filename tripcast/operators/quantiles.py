@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcast.sources.storage import materialize
+
 # Order-preserving bands about 1% wide. The offset lifts the logarithm of every double above 0.
 _BAND = "coalesce(signum(value) * rint((log2(abs(value)) + 1100) * 64), 0)"
 
@@ -21,7 +23,7 @@ def exact_quantiles(
     ``values`` has the ``keys``, a filled ``value`` and the ``weight`` with which it counts. The
     quantile q is interpolated at the zero-based position q * (n - 1) of the sorted values.
     """
-    counts = (
+    counts = materialize(
         values.groupBy(*keys, "value")
         .agg(F.sum("weight").alias("weight"))
         .select(F.struct(*keys).alias("key"), F.expr(_BAND).alias("band"), "value", "weight")
