@@ -56,7 +56,8 @@ def test_missing_counts_cover_every_absent_column(spark, data):
 
 def test_bitmaps_and_shuffling_count_alike(spark, odd_data):
     events = read_usable_events(spark, odd_data)
-    exact = ["user_id", *activity.USER_STATISTICS, "cells.cell", "cells.n_actions", "cells.n_details"]
+    of_cells = (f"cells.{name}" for name in ("cell", "n_events", *activity.CELL_VARIETIES))
+    exact = ["user_id", *activity.USER_STATISTICS, *of_cells]
     in_bitmaps = activity.user_profiles(events).select(*exact)
     by_shuffling = activity.user_profiles(events, max_bitmap_values=0).select(*exact)
     assert sorted(in_bitmaps.collect()) == sorted(by_shuffling.collect())

@@ -13,7 +13,8 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, odd_data, tmp_
 
 def test_training_settings_are_given_as_json():
     changes = '{"max_depth": 5, "forest_trees": 50}'
-    options = cli.build_parser().parse_args(["train-destination-models", "in", "--settings", changes])
+    arguments = ["train-destination-models", "in", "--settings", changes]
+    options = cli.build_parser().parse_args(arguments)
     assert options.job is train_destination_models
     assert (options.settings.boosting.max_depth, options.settings.forest_trees) == (5, 50)
     assert options.settings.boosting.rounds == 100

@@ -14,8 +14,8 @@ from tripcast.plans.shared_sql import usable_events
 def assert_near_quantile(estimate, values, fraction, rank_error):
     values = np.asarray(values)
     equal = np.isclose(values, estimate, rtol=1e-9, atol=0)
-    assert (equal | (values < estimate)).sum() >= max((fraction - rank_error) * len(values) - 1, 1)
-    assert (equal | (values > estimate)).sum() >= max((1 - fraction - rank_error) * len(values) - 1, 1)
+    for side, share in ((values < estimate, fraction), (values > estimate, 1 - fraction)):
+        assert (equal | side).sum() >= max((share - rank_error) * len(values) - 1, 1)
 
 
 def test_medians_per_destination_and_action(spark, medium_data):

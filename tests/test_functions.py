@@ -30,7 +30,8 @@ def test_only_a_known_non_booking_is_not_booked(apply):
 def test_recoding_matches_exactly(apply):
     devices = ["Chromebook", "iPodtouch", "-unknown-", "iphone", None]
     browsers = ["Chrome", "Opera", "Safari ", "-unknown-"]
-    assert apply(recoding.device_class, "string", devices) == ["Desktop", "Phone", "other", None, None]
+    classes = ["Desktop", "Phone", "other", None, None]
+    assert apply(recoding.device_class, "string", devices) == classes
     assert apply(recoding.browser_group, "string", browsers) == ["Chrome", "other", None, None]
     assert apply(recoding.provider_group, "string", ["bing", "vast"]) == ["bing", "minority"]
 

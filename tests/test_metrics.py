@@ -28,7 +28,8 @@ HOLDOUTS = [
 
 
 def accuracies(spark, pairs):
-    return with_accuracies(confusion_counts(frame(spark, pairs, "label int, prediction int"))).first()
+    predictions = frame(spark, pairs, "label int, prediction int")
+    return with_accuracies(confusion_counts(predictions)).first()
 
 
 @pytest.mark.parametrize("sizes, hits, adjusted", HOLDOUTS)

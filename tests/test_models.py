@@ -16,6 +16,7 @@ from tripcast.kernels.trees import TreeGrower, find_leaves
 from tripcast.models import boosting, selection, validation
 from tripcast.models.boosting import BoostedTrees, BoostingParams
 from tripcast.models.destinations import NoFeaturesError, TrainingSet
+from tripcast.operators.scaling import FeatureRanges
 
 N_FEATURES = 8
 PARAMS = BoostingParams(rounds=12, learning_rate=0.5)
@@ -62,12 +63,12 @@ def model(rows):
 )
 def test_a_tree_takes_the_best_split_and_reports_its_gains(matrix, targets, depth):
     def error(groups):
-        return sum(targets[:, groups == g].var(axis=1).sum() * (groups == g).sum() for g in set(groups))
+        parts = (targets[:, groups == group] for group in set(groups))
+        return sum(part.var(axis=1).sum() * part.shape[1] for part in parts)
 
     block = block_of(matrix)
-    tree, gains = TreeGrower(block).grow(
-        targets, np.ones(12), lambda n_nodes: np.ones((n_nodes, 3), bool), depth, min_leaf_weight=1
-    )
+    grower = TreeGrower(block, depth, min_leaf_weight=1)
+    tree, gains = grower.grow(targets, np.ones(12), lambda: np.array([2, 0, 1]))
     unsplit = error(np.zeros(12))
     best = min(error(column > value) for column in matrix.T for value in column)
     assert len(tree.splits_by_depth()) <= depth
@@ -137,7 +138,7 @@ def test_the_feature_that_crosses_the_threshold_is_left_out(spark):
 
 def test_training_without_features_stops_with_a_clear_error(rows):
     with pytest.raises(NoFeaturesError, match="no feature is left for the session model"):
-        TrainingSet("session", [], rows).fit(PARAMS)
+        TrainingSet("session", [], FeatureRanges({}, {}), rows).fit(PARAMS)
 
 
 def test_grids_expand_to_every_combination_once():

@@ -1,7 +1,7 @@
 """Rules for missing and implausible values, and the simple values derived from raw ones."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +15,11 @@ def without_placeholders(text: Column, placeholders: Iterable[str]) -> Column:
     return F.when(~text.isin(*placeholders), text)
 
 
+def null_placeholders(names: Iterable[str], placeholders: Sequence[str]) -> dict[str, Column]:
+    """``without_placeholders`` for several columns, ready for ``withColumns``."""
+    return {name: without_placeholders(F.col(name), placeholders) for name in names}
+
+
 def spell_null(text: Column) -> Column:
     """Give null a name, so that it can be a category or part of one."""
     return F.coalesce(text, F.lit(NULL_NAME))

@@ -5,13 +5,23 @@ change a tree.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tripcast.kernels.blocks import SparseBlock, sum_by
 
-_LEAST_GAIN = 1e-9
+_TINY = 1e-9
+# Splits are rated for about so many entries at a time, which keeps the sums in cache.
+_SLICE = 4096
+
+
+class _Entries(NamedTuple):
+    node: np.ndarray
+    slot: np.ndarray
+    value: np.ndarray
+    row: np.ndarray
 
 
 class Tree(NamedTuple):
@@ -39,13 +49,14 @@ def find_leaves(trees: Sequence[Tree], block: SparseBlock) -> Iterator[np.ndarra
     if not trees:
         return
     slots = np.unique(np.concatenate([tree.slot for tree in trees]))
-    values = block.dense(slots, np.float32).ravel()
+    matrix = block.dense(slots, np.float32).ravel()
     row_start = np.arange(block.n_rows) * len(slots)
     for tree in trees:
         column = np.searchsorted(slots, tree.slot)
         node = np.zeros(block.n_rows, int)
         for _ in tree.splits_by_depth():
-            node = tree.child[node] + (values[row_start + column[node]] > tree.threshold[node])
+            values = matrix.take(row_start + column.take(node))
+            node = tree.child.take(node) + (values > tree.threshold.take(node))
         yield node
 
 
@@ -57,95 +68,96 @@ class TreeGrower:
     off the start of a sorted run, and the absent zeros are never touched.
     """
 
-    def __init__(self, block: SparseBlock):
-        value = block.value.astype(np.float32).astype(np.float64)
+    def __init__(
+        self, block: SparseBlock, max_depth: int, min_leaf_weight: float, smoothing: float = 0.0
+    ):
+        value = block.value.astype(np.float32)
         order = np.lexsort((-np.abs(value), value < 0, block.slot))
-        self._entries = block.row[order], block.slot[order], value[order]
+        self.row, self.slot, self.value = block.row[order], block.slot[order], value[order]
+        self.max_depth, self.min_leaf_weight, self.smoothing = max_depth, min_leaf_weight, smoothing
 
     def grow(
-        self,
-        targets: np.ndarray,
-        weights: np.ndarray,
-        offer: Callable[[int], np.ndarray],
-        max_depth: int,
-        min_leaf_weight: float,
-        smoothing: float = 0.0,
+        self, targets: np.ndarray, weights: np.ndarray, offer: Callable[[], np.ndarray]
     ) -> tuple[Tree, np.ndarray]:
         """Grow a tree level by level; also return by how much each node reduces the error.
 
-        ``targets`` has a column per row. ``offer(n)`` says for each of ``n`` nodes which slots it
-        may split on.
+        ``targets`` has a column per row. ``offer`` names the slots that a level may split on.
         """
-        row, slot, value = self._entries
-        moments = np.vstack([targets * weights, weights])
+        moments = np.ascontiguousarray(np.vstack([targets * weights, weights]).T)
         node_of = np.where(weights > 0, 0, -1)
         levels, first_node, n_nodes = [], 0, 1
         while n_nodes:
+            offered = offer() if len(levels) < self.max_depth else np.zeros(0, int)
+            entries = self._entries_by_node(offered, node_of, n_nodes)
             is_open = node_of >= 0
-            remaining = is_open[row]
-            row, slot, value = row[remaining], slot[remaining], value[remaining]
-            node = node_of[row]
-
-            tried = np.flatnonzero(offer(n_nodes)[node, slot] & (len(levels) < max_depth))
-            tried = tried[np.argsort(node[tried].astype(np.min_scalar_type(n_nodes)), stable=True)]
-            split_slot, threshold, gain = _best_splits(
-                node[tried],
-                slot[tried],
-                value[tried],
-                moments.take(row[tried], axis=1),
-                sum_by(node_of[is_open], moments[:, is_open], n_nodes),
-                min_leaf_weight,
-                smoothing,
-            )
+            totals = sum_by(node_of[is_open], moments[is_open].T, n_nodes).T.copy()
+            slot, threshold, gain = self._best_splits(entries, moments, totals)
+
             splits = gain > 0
             next_node = 2 * (np.cumsum(splits) - 1)
             child = first_node + np.where(splits, n_nodes + next_node, np.arange(n_nodes))
-            levels.append((split_slot, threshold, child, gain))
+            levels.append((slot, threshold, child, gain))
 
-            decisive = slot == split_slot[node]
-            compared = np.bincount(row[decisive], value[decisive], len(weights))
+            decisive = entries.slot == slot[entries.node]
+            compared = np.bincount(entries.row[decisive], entries.value[decisive], len(weights))
             moved = next_node[node_of] + (compared > threshold[node_of])
             node_of = np.where(is_open & splits[node_of], moved, -1)
             first_node, n_nodes = first_node + n_nodes, 2 * int(splits.sum())
         *nodes, gains = map(np.concatenate, zip(*levels))
         return Tree(*nodes), gains
 
-
-def _best_splits(
-    node: np.ndarray,
-    slot: np.ndarray,
-    value: np.ndarray,
-    moments: np.ndarray,
-    totals: np.ndarray,
-    min_leaf_weight: float,
-    smoothing: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best slot, threshold and gain, from its sorted entries; gain 0 for a leaf."""
-    n_nodes = totals.shape[1]
-    best_slot, threshold, best = np.zeros(n_nodes, int), np.full(n_nodes, np.inf), np.zeros(n_nodes)
-    if not len(node):
+    def _entries_by_node(self, slots: np.ndarray, node_of: np.ndarray, n_nodes: int) -> _Entries:
+        """The entries in ``slots`` of the rows that are in no leaf yet, in runs."""
+        starts, ends = np.searchsorted(self.slot, np.array([slots, slots + 1], self.slot.dtype))
+        sizes = ends - starts
+        picked = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+        # Narrow integers sort in linear time; rows that are done come first.
+        key = (node_of + 1).astype(np.min_scalar_type(n_nodes)).take(self.row.take(picked))
+        picked = picked.take(np.argsort(key, stable=True)[len(key) - np.count_nonzero(key) :])
+        row = self.row.take(picked)
+        return _Entries(node_of.take(row), self.slot.take(picked), self.value.take(picked), row)
+
+    def _best_splits(
+        self, entries: _Entries, moments: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best slot, threshold and gain; the gain is 0 for a leaf."""
+        node, slot, value, row = entries
+        opens_run = _changes(node) | _changes(slot) | _changes(value < 0)
+        next_value = np.append(np.where(opens_run, 0, value), 0)[1:]
+
+        gain = np.zeros(len(node))
+        run_starts = np.flatnonzero(opens_run)
+        for start, stop in pairwise([*run_starts[_changes(run_starts // _SLICE)], len(node)]):
+            part = slice(start, stop)
+            cuts = np.flatnonzero(value[part] != next_value[part])
+            outer = _running_sums(moments.take(row[part], axis=0), opens_run[part], cuts)
+            inner = totals.take(node[part].take(cuts), axis=0) - outer
+            allowed = np.minimum(outer[:, -1], inner[:, -1]) >= self.min_leaf_weight
+            gain[start + cuts] = allowed * (self._explained(outer) + self._explained(inner))
+        gain -= self._explained(totals).take(node)
+        gain[gain < _TINY] = 0
+
+        best = np.zeros(len(totals))
+        np.maximum.at(best, node, gain)
+        winners = np.flatnonzero((gain > 0) & (gain == best.take(node)))
+        winners = winners[_changes(node[winners])]
+        best_slot, threshold = np.zeros(len(totals), int), np.full(len(totals), np.inf)
+        best_slot[node[winners]] = slot[winners]
+        threshold[node[winners]] = (value[winners].astype(float) + next_value[winners]) / 2
         return best_slot, threshold, best
 
-    def explained(sums: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->j", sums[:-1], sums[:-1]) / np.maximum(sums[-1] + smoothing, 1e-12)
-
-    opens_run = _changes(node) | _changes(slot) | _changes(value < 0)
-    cuts = np.flatnonzero(opens_run | _changes(value))
-    node, slot, value, opens_run = node[cuts], slot[cuts], value[cuts], opens_run[cuts]
-    per_value = np.add.reduceat(moments, cuts, axis=1)
-    outer = np.cumsum(per_value, axis=1)
-    outer -= (outer[:, opens_run] - per_value[:, opens_run]).take(np.cumsum(opens_run) - 1, axis=1)
-    inner = totals.take(node, axis=1) - outer
-
-    gain = explained(outer) + explained(inner) - explained(totals)[node]
-    gain[(np.minimum(outer[-1], inner[-1]) < min_leaf_weight) | (gain < _LEAST_GAIN)] = 0
-    np.maximum.at(best, node, gain)
-    winners = np.flatnonzero((gain > 0) & (gain == best[node]))
-    winners = winners[_changes(node[winners])]
-    next_value = np.append(np.where(opens_run[1:], 0, value[1:]), 0)
-    best_slot[node[winners]] = slot[winners]
-    threshold[node[winners]] = (value[winners] + next_value[winners]) / 2
-    return best_slot, threshold, best
+    def _explained(self, sums: np.ndarray) -> np.ndarray:
+        """The squared error saved by predicting the mean, from summed targets and weight."""
+        weight = np.maximum(sums[:, -1] + self.smoothing, _TINY)
+        return np.einsum("ij,ij->i", sums[:, :-1], sums[:, :-1]) / weight
+
+
+def _running_sums(values: np.ndarray, opens_run: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sums of rows from the start of their run through each position in ``at``."""
+    sums = np.zeros((len(values) + 1, values.shape[1]))
+    np.cumsum(values, axis=0, out=sums[1:])
+    run_start = np.flatnonzero(opens_run).take(np.cumsum(opens_run).take(at) - 1)
+    return sums.take(at + 1, axis=0) - sums.take(run_start, axis=0)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:

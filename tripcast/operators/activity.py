@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripcast.domain import EVENT_PLACEHOLDERS, NULL_NAME
-from tripcast.functions.cleaning import spell_null, without_placeholders
+from tripcast.functions.cleaning import null_placeholders, spell_null
 from tripcast.functions.constants import constant_array
 from tripcast.functions.recoding import cell_name, device_class
 
@@ -40,7 +40,7 @@ def clean_events(sessions: DataFrame) -> DataFrame:
     texts = ("user_id", "action", "action_type", "action_detail")
     return (
         sessions.where("secs_elapsed IS NOT NULL")
-        .withColumns({name: without_placeholders(F.col(name), EVENT_PLACEHOLDERS) for name in texts})
+        .withColumns(null_placeholders(texts, EVENT_PLACEHOLDERS))
         .withColumn("device_class", device_class(F.col("device_type")))
         .withColumn("cell", cell_name(F.col("action_type"), F.col("device_class")))
         .drop("device_type")
@@ -156,10 +156,8 @@ def _count_in_bitmaps(events: DataFrame, values: list[Row]) -> tuple[DataFrame,
         events = events.join(F.broadcast(codes), column, "left")
 
     unions = (F.bit_or(word).alias(word) for names in words.values() for word in names)
-    counts = [
-        F.expr(" + ".join(f"bigint(nvl(bit_count(bit_or({word})), 0))" for word in names)).alias(name)
-        for name, names in words.items()
-    ]
+    n_bits = "bigint(nvl(bit_count(bit_or({})), 0))".format
+    counts = [F.expr(" + ".join(map(n_bits, names))).alias(name) for name, names in words.items()]
     return events.groupBy(*_CELL_GRAIN).agg(*_cell_aggregates(), *unions, *counts), counts
 
 

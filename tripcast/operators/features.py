@@ -179,4 +179,5 @@ def route(table: DataFrame, layout: FeatureLayout, model_name: str) -> DataFrame
 
 def feature_values(table: DataFrame, *columns: str) -> DataFrame:
     """The long form: the named columns with ``slot`` and ``value``, one row per vector entry."""
-    return table.select(*columns, F.inline("features"))
+    # For a plain inline, Spark would compute derived vectors twice more to test them for emptiness.
+    return table.select(*columns, F.inline_outer("features")).where("slot IS NOT NULL")

@@ -29,7 +29,7 @@ def with_valid_scores(scored: DataFrame) -> DataFrame:
 
 
 def graded(scored: DataFrame) -> DataFrame:
-    """Of validly scored rows those with a known ``label``, plus ``prediction`` and ``true_rank``."""
+    """Keep validly scored rows with a known ``label``; add ``prediction`` and ``true_rank``."""
     scores, label = F.col("scores"), F.col("label")
     known = scored.where(label.between(0, _K - 1))
     return known.withColumns({"prediction": top_class(scores), "true_rank": rank_of(scores, label)})
@@ -66,8 +66,9 @@ def with_best_country(scored: DataFrame) -> DataFrame:
 
 def country_probabilities(scored: DataFrame, *columns: str) -> DataFrame:
     """One row per ``id`` and class, with ``country``, ``probability`` and the named columns."""
-    classes = scored.select("id", *columns, F.posexplode("scores").alias("index", "probability"))
-    return classes.select("id", class_name(F.col("index")).alias("country"), "probability", *columns)
+    classes = scored.select("*", F.posexplode_outer("scores").alias("index", "probability"))
+    country = class_name(F.col("index")).alias("country")
+    return classes.select("id", country, "probability", *columns)
 
 
 def top_countries(scored: DataFrame, k: int, *columns: str) -> DataFrame:

@@ -98,12 +98,16 @@ class FeatureRanges:
         """The slots in which the users differ."""
         return sorted(slot for slot in self.low if self.low[slot] < self.high[slot])
 
+    def picked(self, slots: Sequence[int]) -> Self:
+        """The ranges of vectors after ``pick_slots``."""
+        low, high = (dict(enumerate(map(side.get, slots))) for side in (self.low, self.high))
+        return type(self)(low, high)
+
     def scale(self, values: DataFrame) -> DataFrame:
         """Add the extremes and ``scaled``, from 0 to 1, to rows with a slot and a value."""
-        slot = F.col("slot")
-        extremes = {"feature_min": _look_up(self.low, slot), "feature_max": _look_up(self.high, slot)}
-        scaled = F.expr("nvl(try_divide(value - feature_min, feature_max - feature_min), 0)")
-        return values.withColumns(extremes).withColumn("scaled", scaled)
+        low, high = _look_up(self.low, F.col("slot")), _look_up(self.high, F.col("slot"))
+        scaled = F.coalesce(F.try_divide(F.col("value") - low, high - low), F.lit(0.0))
+        return values.withColumns({"feature_min": low, "feature_max": high, "scaled": scaled})
 
     def as_point(self, vector: Column) -> Column:
         """A vector whose distances to others are those of the vectors scaled from 0 to 1.

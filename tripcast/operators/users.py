@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.domain import AGE_FILL, TEXT_ATTRIBUTES, USER_ATTRIBUTES, USER_PLACEHOLDERS
-from tripcast.functions.cleaning import count_nulls, filled_age, usable_age, without_placeholders
+from tripcast.functions.cleaning import count_nulls, filled_age, null_placeholders, usable_age
 from tripcast.functions.dates import first_active_date, signup_gap_days
 from tripcast.operators.quantiles import exact_medians
 
@@ -19,8 +19,7 @@ def clean_user_records(users: DataFrame, age_fill: float = AGE_FILL) -> DataFram
     New users come from months that training never saw, so only the week of the year and the
     sign-up gap are kept. The booking date gives the label away and is dropped.
     """
-    changes = {name: without_placeholders(F.col(name), USER_PLACEHOLDERS) for name in TEXT_ATTRIBUTES}
-    changes |= {
+    changes = null_placeholders(TEXT_ATTRIBUTES, USER_PLACEHOLDERS) | {
         "age": filled_age(F.col("age"), age_fill),
         "time_gap_after_creation": signup_gap_days(),
         "week_created": F.weekofyear("date_account_created"),

@@ -26,14 +26,14 @@ def audit_users(spark: SparkSession, data_dir: str) -> DataFrame:
         "booked_before_active": F.expr("date_first_booking < first_active"),
         "wrong_side_of_split": (F.col("first_active") >= F.lit(SCORING_START)) == labelled,
         "label_booking_mismatch": labelled & (booked == F.isnull("date_first_booking")),
-        "id_in_both": F.expr("count(*) OVER (PARTITION BY id) > 1"),
+        "id_in_both": F.expr("n_cohorts > 1"),
     }
     findings = F.array(*(F.when(failed, name) for name, failed in checks.items()))
     return (
         read_all_users(spark, data_dir)
         .withColumn("first_active", first_active_date())
-        .withColumn("findings", F.array_compact(findings))
-        .select("cohort", "id", F.explode("findings").alias("finding"))
+        .withColumn("n_cohorts", F.expr("count(*) OVER (PARTITION BY id)"))
+        .select("cohort", "id", F.explode(F.array_compact(findings)).alias("finding"))
     )
 
 
