@@ -1,6 +1,7 @@
 """Activity profiles and feature tables, on a log small enough to work out by hand."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -81,11 +82,11 @@ def test_a_saved_layout_ignores_what_training_never_saw(spark, data, tmp_path):
     assert not [name for name in values if name.startswith(("language=", "std_secs"))]
 
 
-def test_a_restart_reuses_complete_tables_and_redoes_torn_ones(spark, data, tmp_path):
+def test_a_restart_reuses_complete_tables_and_redoes_torn_or_outdated_ones(spark, data, tmp_path):
     def files(cohort):
         return set(Path(tmp_path, f"{cohort}_features").glob("part-*"))
 
-    _, first = complete_feature_tables(spark, data, str(tmp_path))
+    layout, first = complete_feature_tables(spark, data, str(tmp_path))
     expected, complete, torn = first["test"].collect(), files("train"), files("test")
     (tmp_path / "test_features" / "_SUCCESS").unlink()
 
@@ -93,3 +94,7 @@ def test_a_restart_reuses_complete_tables_and_redoes_torn_ones(spark, data, tmp_
     assert files("train") == complete
     assert files("test").isdisjoint(torn)
     assert second["test"].collect() == expected
+
+    replace(layout, age_fill=50).save(spark, str(tmp_path))
+    complete_feature_tables(spark, data, str(tmp_path), cohorts=["train"])
+    assert files("train").isdisjoint(complete)

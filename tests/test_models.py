@@ -114,6 +114,12 @@ def test_a_fit_is_the_same_in_any_order_and_partitioning(rows, monkeypatch):
     np.testing.assert_equal(scattered, plain)
 
 
+def test_a_handful_of_users_without_features_gives_their_frequencies(spark):
+    rows = as_rows(spark, np.zeros((3, 0)), [7, 7, 10])
+    model = BoostedTrees.fit(rows, 0, BoostingParams(rounds=8, learning_rate=1, l2=0))
+    assert predict(model.probabilities, rows)[0, [7, 10]] == pytest.approx([2 / 3, 1 / 3], abs=1e-4)
+
+
 def test_a_reloaded_model_is_the_saved_one(spark, model, tmp_path):
     model.save(spark, str(tmp_path))
     reloaded = BoostedTrees.load(spark, str(tmp_path))
@@ -138,7 +144,7 @@ def test_the_feature_that_crosses_the_threshold_is_left_out(spark):
 
 def test_training_without_features_stops_with_a_clear_error(rows):
     with pytest.raises(NoFeaturesError, match="no feature is left for the session model"):
-        TrainingSet("session", [], FeatureRanges({}, {}), rows).fit(PARAMS)
+        TrainingSet("session", [], FeatureRanges({}, {}), rows).require_features()
 
 
 def test_grids_expand_to_every_combination_once():

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of
-from tripcast.operators.skew import join_spreading_hot_keys
+from tripcast.operators import skew
+from tripcast.operators.quantiles import exact_medians
 from tripcast.plans import activity, evaluation, exploration, users
 
 
@@ -40,12 +41,26 @@ def test_analyses_read_only_their_columns_and_reduce_events_before_joining(spark
     assert plan.index("Join") < plan.index("partial_count")
 
 
-def test_exact_medians_scan_the_log_once(spark, odd_data):
-    medians = exploration.activity_medians_by_booked(spark, odd_data)
-    medians.collect()
-    executed = plan_of(medians).partition("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[user_id", executed)) == 1
-    assert "percentile" not in executed
+def test_exact_medians_read_their_input_once_and_buffer_no_group(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(101).mapInArrow(counted, "id bigint").withColumn("team", F.lit("a"))
+    medians = exact_medians(rows, ["team"], {"median": "id"})
+    assert medians.collect() == [("a", 101, 50)]
+    assert rows_read.value == 101
+    assert "percentile" not in plan_of(medians)
+
+
+def test_keys_are_broadcast_only_within_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    rows = spark.range(10)
+    assert skew.prefilter_by(spark.range(3), "id")(rows).count() == 3
+    assert skew.prefilter_by(spark.range(4), "id")(rows) is rows
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
@@ -55,7 +70,7 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
     facts = session.range(30_000, numPartitions=32).selectExpr("IF(id % 2 = 0, 0, id % 999) AS key")
     lookup = frame(session, [(key, -key) for key in range(999)], "key bigint, value bigint")
 
-    joined = join_spreading_hot_keys(facts, lookup, "key").where("value = -key")
+    joined = skew.join_spreading_hot_keys(facts, lookup, "key").where("value = -key")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000
     assert max(sizes) < 30_000 / 3

@@ -7,6 +7,7 @@ reads the first three for everybody; the session model reads the last three for
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from hashlib import sha256
 from itertools import accumulate, pairwise
 from typing import Self
 
@@ -65,6 +66,11 @@ class FeatureLayout:
         """Write the encoders, and the feature names in slot order for other readers."""
         write_document(spark, f"{folder}/{LAYOUT_FILE}", asdict(self) | {"names": self.names})
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Differs between any two layouts, so that a stored table can name the one it is in."""
+        return sha256(repr(self).encode()).hexdigest()
+
     @cached_property
     def blocks(self) -> dict[str, Sequence[str]]:
         """The feature names of each block."""

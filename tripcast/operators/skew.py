@@ -1,12 +1,13 @@
-"""Joins that stay balanced when one key holds a large part of all rows."""
+"""Joins that stay cheap and balanced when keys are few, or one holds a large part of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot from this share of the rows on, so at most 1 / HOT_SHARE keys are ever collected.
 HOT_SHARE = 0.005
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -14,6 +15,17 @@ def salt_count(rows: DataFrame) -> int:
     return 4 * rows.sparkSession.sparkContext.defaultParallelism
 
 
+def prefilter_by(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops rows whose ``key`` is not in ``wanted``, ahead of a join that would.
+
+    It pays only if it needs no shuffle, so with too many keys to broadcast it drops nothing.
+    """
+    keys = wanted.select(key).distinct()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def join_spreading_hot_keys(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:

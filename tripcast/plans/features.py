@@ -1,7 +1,7 @@
 """Building the feature tables of labelled and new users, and inspecting and scaling them."""
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tripcast.operators.features import (
     route,
     with_missing_counts,
 )
+from tripcast.operators.skew import prefilter_by
 from tripcast.operators.users import clean_user_records
 from tripcast.plans.activity import read_usable_events
 from tripcast.sources import storage
@@ -35,7 +36,7 @@ SCALING_FRACTIONS = (0.001, 0.009, 0.1, 0.5, 0.9)
 
 
 class FeatureBuilder:
-    """Builds feature tables from one data folder into ``folder``, reading the event log once.
+    """Builds feature tables from one data folder into ``folder``, reducing the event log once.
 
     Without ``with_activity`` the activity block stays empty, which is cheaper and all that the
     all-users model needs.
@@ -52,6 +53,7 @@ class FeatureBuilder:
         self.data_dir = data_dir
         self.folder = storage.run_folder(spark, folder)
         self.with_activity = with_activity
+        self._whole_log: DataFrame | None = None
 
     def users(self, cohort: str) -> DataFrame:
         """The raw users of the cohort "train" or "test"."""
@@ -61,30 +63,40 @@ class FeatureBuilder:
         self, users: DataFrame, age_fill: float = AGE_FILL, group_providers: bool = False
     ) -> FeatureLayout:
         """Fit categories on ``users`` and activity columns on the whole log, and save them."""
-        layout = FeatureLayout.fit(users, self.cells, age_fill, group_providers)
+        layout = FeatureLayout.fit(users, self._fit_cells(), age_fill, group_providers)
         layout.save(self.spark, self.folder)
         return layout
 
     def saved_layout(self) -> FeatureLayout:
         """Load the folder's layout, after fitting it on all labelled users if it is missing."""
-        if not storage.exists(self.spark, f"{self.folder}/{LAYOUT_FILE}"):
+        if not storage.has_document(self.spark, f"{self.folder}/{LAYOUT_FILE}"):
             self.fit_layout(self.users("train"))
         return FeatureLayout.load(self.spark, self.folder)
 
-    def activity(self, layout: FeatureLayout) -> DataFrame:
-        """What the event log contributes to each active user's features."""
-        if self.with_activity:
-            return activity_block(self._reduced_log, layout)
-        return activity_outline(self._reduced_log)
+    def activity(self, layout: FeatureLayout, users: DataFrame | None = None) -> DataFrame:
+        """What the event log contributes to the features of at least ``users``, or of anybody."""
+        reduced = self._whole_log
+        if reduced is None:
+            events = read_usable_events(self.spark, self.data_dir)
+            if users is not None:
+                ids = users.selectExpr("id AS user_id")
+                events = events.transform(prefilter_by(ids, "user_id"))
+            reduced = self._reduce(events)
+        return activity_block(reduced, layout) if self.with_activity else activity_outline(reduced)
 
     def write(self, cohort: str, users: DataFrame, layout: FeatureLayout) -> DataFrame:
         """Write the feature table of ``users`` as that of ``cohort``, and return it."""
-        table = feature_table(users, self.activity(layout), layout)
-        return storage.write_table(table, self.table_path(cohort))
-
-    def table_path(self, cohort: str) -> str:
-        """Where a cohort's feature table lies."""
-        return f"{self.folder}/{cohort}_features"
+        table = feature_table(users, self.activity(layout, users), layout)
+        stamped = table.withMetadata("features", self._stamp(layout))
+        return storage.write_table(stamped, self._table_path(cohort))
+
+    def reuse_or_write(self, cohort: str, layout: FeatureLayout) -> DataFrame:
+        """A cohort's stored table if it is complete and in ``layout``, otherwise a new one."""
+        if storage.is_complete(self.spark, self._table_path(cohort)):
+            stored = self.spark.read.parquet(self._table_path(cohort))
+            if stored.schema["features"].metadata == self._stamp(layout):
+                return stored
+        return self.write(cohort, self.users(cohort), layout)
 
     def training_table(self, **carried: Column) -> tuple[FeatureLayout, DataFrame]:
         """Fit the layout on all labelled users and write their table, with any extra columns."""
@@ -92,19 +104,25 @@ class FeatureBuilder:
         layout = self.fit_layout(users)
         return layout, self.write("train", users.withColumns(carried), layout)
 
-    @cached_property
-    def cells(self) -> CellVocabulary:
+    def _fit_cells(self) -> CellVocabulary:
         """The activity columns of the whole log, whether its users are known or not."""
+        if self._whole_log is None:
+            events = read_usable_events(self.spark, self.data_dir)
+            self._whole_log = storage.materialize(self._reduce(events))
         if self.with_activity:
-            return CellVocabulary.from_profiles(self._reduced_log)
-        return CellVocabulary.from_counts(count_cells(self._reduced_log))
+            return CellVocabulary.from_profiles(self._whole_log)
+        return CellVocabulary.from_counts(count_cells(self._whole_log))
 
-    @cached_property
-    def _reduced_log(self) -> DataFrame:
-        events = read_usable_events(self.spark, self.data_dir)
+    def _reduce(self, events: DataFrame) -> DataFrame:
         if self.with_activity:
-            return storage.materialize(user_profiles(events))
-        return storage.materialize(cell_timings(events).drop("mean_secs", "std_secs"))
+            return user_profiles(events)
+        return cell_timings(events).drop("mean_secs", "std_secs")
+
+    def _table_path(self, cohort: str) -> str:
+        return f"{self.folder}/{cohort}_features"
+
+    def _stamp(self, layout: FeatureLayout) -> dict:
+        return {"layout": layout.fingerprint, "with_activity": self.with_activity}
 
 
 def user_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +160,7 @@ def complete_feature_tables(
     """Write the feature tables that are missing or half-written, and load the complete ones."""
     builder = FeatureBuilder(spark, data_dir, output_dir)
     layout = builder.saved_layout()
-    tables = {}
-    for cohort in cohorts:
-        if storage.is_complete(spark, path := builder.table_path(cohort)):
-            tables[cohort] = spark.read.parquet(path)
-        else:
-            tables[cohort] = builder.write(cohort, builder.users(cohort), layout)
-    return layout, tables
+    return layout, {cohort: builder.reuse_or_write(cohort, layout) for cohort in cohorts}
 
 
 def resume_feature_checkpoints(

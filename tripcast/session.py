@@ -12,6 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no DataFrame needs it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every user ever seen, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression takes longer than many small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

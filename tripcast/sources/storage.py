@@ -82,6 +82,15 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def has_document(spark: SparkSession, path: str) -> bool:
+    """Whether a document lies at ``path`` and was written to its end."""
+    try:
+        read_document(spark, path)
+    except (FileNotFoundError, json.JSONDecodeError):
+        return False
+    return True
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)

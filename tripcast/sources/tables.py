@@ -8,7 +8,7 @@ from tripcast.domain import NO_BOOKING
 from tripcast.functions.cleaning import without_placeholders
 from tripcast.functions.csv_fields import NULL_SPELLINGS, parse_field
 from tripcast.sources.schemas import TABLE_SCHEMAS, conform
-from tripcast.sources.storage import exists
+from tripcast.sources.storage import exists, make_folder
 
 # Standard CSV: a header, doubled quotes, and white space that belongs to the value.
 CSV_OPTIONS = {
@@ -18,6 +18,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark would otherwise skip files dated a week before the newest, and take any backlog at once.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with the table's declared schema."""
@@ -37,6 +40,14 @@ def read_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.unionByName(new.withColumn("country_destination", F.lit(NO_BOOKING)))
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stream of Parquet files that lie or land below ``folder``, in the schema of a table."""
+    schema = TABLE_SCHEMAS[name]
+    make_folder(spark, folder)
+    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
+    return conform(reader.parquet(folder, recursiveFileLookup=True), schema, name)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export of any size, matching columns by header name.
 
