@@ -66,6 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, default=parameter.default, **_reading(parameter.default))
         command.add_argument("--result", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="otherwise print so many rows")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -73,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir, n_shown = (options.pop(name) for name in ("job", "result", "show"))
-    result = job(build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(settings), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

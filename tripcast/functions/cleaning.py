@@ -1,13 +1,12 @@
 """Rules for missing and implausible values, and the simple values derived from raw ones."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripcast.domain import AGE_CAP, AGE_FILL, AGE_LIMITS, NO_BOOKING, NULL_NAME
+from tripcast.functions.constants import quoted
 
 
 def without_placeholders(text: Column, placeholders: Iterable[str]) -> Column:
@@ -17,7 +16,8 @@ def without_placeholders(text: Column, placeholders: Iterable[str]) -> Column:
 
 def null_placeholders(names: Iterable[str], placeholders: Sequence[str]) -> dict[str, Column]:
     """``without_placeholders`` for several columns, ready for ``withColumns``."""
-    return {name: without_placeholders(F.col(name), placeholders) for name in names}
+    listed = quoted(placeholders)
+    return {name: F.expr(f"IF({name} IN ({listed}), NULL, {name})") for name in names}
 
 
 def spell_null(text: Column) -> Column:
@@ -27,7 +27,7 @@ def spell_null(text: Column) -> Column:
 
 def count_nulls(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return reduce(operator.add, (F.isnull(name).cast("int") for name in names))
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in names))
 
 
 def is_plausible_age(age: Column) -> Column:

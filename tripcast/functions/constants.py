@@ -1,4 +1,4 @@
-"""Small fitted lists as literals of a query plan."""
+"""Small lists as literals of a query plan."""
 
 import json
 from collections.abc import Iterable
@@ -12,6 +12,16 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def quoted(texts: Iterable[str]) -> str:
+    """Plain texts from the source code, such as class names, as a list of SQL literals."""
+    return ", ".join(f"'{text}'" for text in texts)
+
+
+def is_among(names: Iterable[str], name: Column) -> Column:
+    """Whether ``name`` is one of ``names``; null for null."""
+    return F.array_contains(constant_array(names, "string"), name)
+
+
 def index_in(names: Iterable[str], name: Column) -> Column:
     """The zero-based position of ``name`` in ``names``; null if it is not there."""
     position = F.array_position(constant_array(names, "string"), name)

@@ -13,8 +13,7 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_compact_date(stamp: Column) -> Column:
     """The date in the first eight digits of a number such as 20140131235959."""
-    digits = stamp.cast("string")
-    dashed = F.concat_ws("-", *(F.substring(digits, *part) for part in ((1, 4), (5, 2), (7, 2))))
+    dashed = F.regexp_replace(stamp.cast("string"), r"(\d{4})(\d\d)(\d\d)\d*", "$1-$2-$3")
     return F.when(stamp >= 10_000_000, dashed.try_cast("date"))
 
 

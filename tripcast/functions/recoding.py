@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tripcast import domain
 from tripcast.functions.cleaning import spell_null
+from tripcast.functions.constants import is_among
 
 
 def recode(text: Column, groups: Mapping[str, Sequence[str]], keep: Sequence[str] = ()) -> Column:
     """The name of the group that lists ``text``, or the text itself if ``keep`` lists it."""
-    choices = [F.when(text.isin(*keep), text)] if keep else []
-    choices += [F.when(text.isin(*members), group) for group, members in groups.items()]
+    choices = [F.when(is_among(keep, text), text)] if keep else []
+    choices += [F.when(is_among(members, text), group) for group, members in groups.items()]
     return F.coalesce(*choices)
 
 

@@ -11,8 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.domain import CLASSES, ENCODED_ATTRIBUTES
-from tripcast.functions.cleaning import spell_null
+from tripcast.domain import CLASSES, ENCODED_ATTRIBUTES, USER_PLACEHOLDERS
+from tripcast.functions.cleaning import null_placeholders, spell_null
 from tripcast.functions.constants import constant_array, index_in, name_at
 from tripcast.functions.recoding import browser_group, provider_group
 from tripcast.functions.vectors import to_sparse
@@ -37,8 +37,8 @@ CELL_STATISTICS = (
 
 
 def category_columns(group_providers: bool = False) -> dict[str, Column]:
-    """A cleaned user's category in each encoded attribute; never null."""
-    values = {name: F.col(name) for name in ENCODED_ATTRIBUTES}
+    """A user's category in each encoded attribute; never null."""
+    values = null_placeholders(ENCODED_ATTRIBUTES, USER_PLACEHOLDERS)
     values["first_browser"] = browser_group(values["first_browser"])
     if group_providers:
         values["affiliate_provider"] = provider_group(values["affiliate_provider"])
@@ -48,7 +48,7 @@ def category_columns(group_providers: bool = False) -> dict[str, Column]:
 def count_categories(
     users: DataFrame, by: tuple[str, ...] = (), group_providers: bool = False
 ) -> DataFrame:
-    """``n_users`` per attribute and category of cleaned users, in one pass for all attributes."""
+    """``n_users`` per attribute and category, in one pass for all attributes."""
     categories = users.withColumns(category_columns(group_providers)).unpivot(
         list(by), list(ENCODED_ATTRIBUTES), "attribute", "category"
     )
@@ -83,13 +83,19 @@ class CategoryVocabulary:
             categories[attribute].append(category)
         return cls(categories, group_providers)
 
+    @classmethod
+    def from_users(cls, users: DataFrame, group_providers: bool = False) -> Self:
+        """Fit on raw users."""
+        counts = count_categories(users, group_providers=group_providers)
+        return cls.from_counts(counts, group_providers)
+
     @property
     def names(self) -> list[str]:
         """The feature name of every slot, such as gender=MALE."""
         return [f"{name}={value}" for name, values in self.categories.items() for value in values]
 
     def slots(self, first_slot: int = 0) -> Column:
-        """The ascending positions of a cleaned user's ones. An unseen category has none."""
+        """The ascending positions of a user's ones. An unseen category has none."""
         columns = category_columns(self.group_providers)
         starts = accumulate(map(len, self.categories.values()), initial=first_slot)
         positions = (

@@ -18,12 +18,7 @@ from tripcast.domain import AGE_FILL, ALL_USERS_MODEL, SESSION_MODEL, USER_ATTRI
 from tripcast.functions.constants import name_at
 from tripcast.functions.vectors import VECTOR_TYPE, entry, to_sparse, within_slots
 from tripcast.operators.activity import USER_STATISTICS
-from tripcast.operators.encoding import (
-    CELL_STATISTICS,
-    CategoryVocabulary,
-    CellVocabulary,
-    count_categories,
-)
+from tripcast.operators.encoding import CELL_STATISTICS, CategoryVocabulary, CellVocabulary
 from tripcast.operators.users import DATE_FEATURES, clean_user_records, missing_attribute_count
 from tripcast.sources.storage import read_document, write_document
 
@@ -43,18 +38,6 @@ class FeatureLayout:
     cells: CellVocabulary
     age_fill: float = AGE_FILL
 
-    @classmethod
-    def fit(
-        cls,
-        users: DataFrame,
-        cells: CellVocabulary,
-        age_fill: float = AGE_FILL,
-        group_providers: bool = False,
-    ) -> Self:
-        """Learn the categories of raw training users."""
-        counts = count_categories(clean_user_records(users), group_providers=group_providers)
-        return cls(CategoryVocabulary.from_counts(counts, group_providers), cells, age_fill)
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the layout saved in ``folder``."""

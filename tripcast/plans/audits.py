@@ -9,7 +9,6 @@ from tripcast.functions.dates import first_active_date
 from tripcast.functions.recoding import browser_group, device_class, provider_group
 from tripcast.operators.cohorts import with_share
 from tripcast.operators.encoding import count_categories
-from tripcast.operators.users import clean_user_records
 from tripcast.sources.storage import materialize
 from tripcast.sources.tables import read_all_users, read_table
 
@@ -102,9 +101,8 @@ def unlisted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shift_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share among labelled and new users, and whether training ever saw it."""
-    users = clean_user_records(read_all_users(spark, data_dir))
     return (
-        count_categories(users, by=("cohort",))
+        count_categories(read_all_users(spark, data_dir), by=("cohort",))
         .groupBy("attribute", "category")
         .agg(
             F.expr("sum(IF(cohort = 'train', n_users, 0)) AS n_train"),

@@ -1,8 +1,9 @@
 """What the exploratory analyses return, in DuckDB SQL."""
 
 from tripcast.domain import USER_ATTRIBUTES
+from tripcast.functions.constants import quoted
 from tripcast.plans.activity_sql import USER_CELL_STATISTICS
-from tripcast.plans.shared_sql import BOOKED, DEVICE_CLASS, FIRST_ACTIVE, quoted
+from tripcast.plans.shared_sql import BOOKED, DEVICE_CLASS, FIRST_ACTIVE
 
 _EVENTS = f"""
     SELECT sessions.*, country_destination, {BOOKED} AS booked

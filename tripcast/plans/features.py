@@ -1,7 +1,8 @@
 """Building the feature tables of labelled and new users, and inspecting and scaling them."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tripcast.domain import AGE_FILL, MODEL_NAMES, SESSION_MODEL
 from tripcast.functions.vectors import pick_slots, to_dense
 from tripcast.operators import scaling
 from tripcast.operators.activity import cell_timings, user_profiles
-from tripcast.operators.encoding import CellVocabulary, count_cells
+from tripcast.operators.encoding import CategoryVocabulary, CellVocabulary, count_cells
 from tripcast.operators.features import (
     LAYOUT_FILE,
     FeatureLayout,
@@ -25,6 +26,7 @@ from tripcast.operators.features import (
 from tripcast.operators.skew import prefilter_by
 from tripcast.operators.users import clean_user_records
 from tripcast.plans.activity import read_usable_events
+from tripcast.session import run_concurrently
 from tripcast.sources import storage
 from tripcast.sources.tables import read_table
 
@@ -63,7 +65,8 @@ class FeatureBuilder:
         self, users: DataFrame, age_fill: float = AGE_FILL, group_providers: bool = False
     ) -> FeatureLayout:
         """Fit categories on ``users`` and activity columns on the whole log, and save them."""
-        layout = FeatureLayout.fit(users, self._fit_cells(), age_fill, group_providers)
+        fits = [partial(CategoryVocabulary.from_users, users, group_providers), self._fit_cells]
+        layout = FeatureLayout(*run_concurrently(self.spark, call, fits), age_fill)
         layout.save(self.spark, self.folder)
         return layout
 

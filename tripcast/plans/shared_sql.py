@@ -1,14 +1,7 @@
 """Pieces that the DuckDB statements of several jobs have in common."""
 
-from collections.abc import Iterable
-
 from tripcast import domain
-
-
-def quoted(values: Iterable[str]) -> str:
-    """Texts as a comma-separated list of SQL literals."""
-    return ", ".join(f"'{value}'" for value in values)
-
+from tripcast.functions.constants import quoted
 
 CLASS_NAMES = f"[{quoted(domain.CLASSES)}]"
 CLASSES = f"SELECT i::INT AS class_index, {CLASS_NAMES}[i + 1] AS country FROM range(12) AS t(i)"

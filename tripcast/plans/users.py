@@ -55,7 +55,7 @@ def fit_category_vocabulary(
 ) -> DataFrame:
     """Learn and save the one-hot layout; list each category with its slot and its users."""
     folder = run_folder(spark, output_dir)
-    users = clean_user_records(read_table(spark, data_dir, "train_users"))
+    users = read_table(spark, data_dir, "train_users")
     counts = write_table(count_categories(users), f"{folder}/category_counts")
     vocabulary = CategoryVocabulary.from_counts(counts)
     write_document(spark, f"{folder}/{VOCABULARY_FILE}", asdict(vocabulary))
@@ -73,7 +73,7 @@ def one_hot_new_users(
     folder = run_folder(spark, output_dir)
     fit_category_vocabulary(spark, data_dir, folder)
     vocabulary = CategoryVocabulary(**read_document(spark, f"{folder}/{VOCABULARY_FILE}"))
-    users = clean_user_records(read_table(spark, data_dir, "test_users"))
+    users = read_table(spark, data_dir, "test_users")
     return users.withColumn("slots", vocabulary.slots()).selectExpr(
         "id",
         f"{len(vocabulary.names)} AS vector_size",

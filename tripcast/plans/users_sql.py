@@ -1,7 +1,8 @@
 """What the jobs on user records return, in DuckDB SQL."""
 
 from tripcast.domain import ENCODED_ATTRIBUTES
-from tripcast.plans.shared_sql import ALL_USERS, BROWSER_GROUP, FIRST_ACTIVE, PROVIDER_GROUP, quoted
+from tripcast.functions.constants import quoted
+from tripcast.plans.shared_sql import ALL_USERS, BROWSER_GROUP, FIRST_ACTIVE, PROVIDER_GROUP
 
 _USABLE_AGE = "CASE WHEN age > 14 AND age < 110 THEN least(age, 80) END"
 
