@@ -5,6 +5,8 @@ shuffled, so a shared account with a large part of all events is down to one row
 other user, by the time rows are grouped by user alone.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def user_profiles(events: DataFrame, max_bitmap_values: int = MAX_BITMAP_VALUES)
     The list has one element per cell, however many events there are. Actions and details are
     counted exactly: in bitmaps while the log has few enough of them, otherwise by shuffling them.
     """
-    values = seen_values(events, [], CELL_VARIETIES).limit(max_bitmap_values + 1).collect()
+    values = seen_values(events).limit(max_bitmap_values + 1).collect()
     named = events.withColumns(
         {"kind": spell_null(F.col("action_type")), "device": spell_null(F.col("device_class"))}
     )
@@ -98,15 +100,14 @@ def cell_shares(cell: Column) -> dict[str, Column]:
     return {name: F.try_divide(cell[total], total).alias(name) for name, total in _SHARES.items()}
 
 
-def seen_values(events: DataFrame, keys: list[str], varieties: dict[str, str]) -> DataFrame:
-    """Each (keys, variety, value) once: the memory from which distinct counts are continued.
+def seen_values(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every action and detail once per ``keys``, as a ``value`` of the ``variety`` it counts for.
 
-    One row per value keeps a busy user's values spread over the cluster. On a stream, a row
-    comes out when its value is first seen.
+    One row per value keeps a busy user's values spread over the cluster.
     """
-    columns = [F.col(column).alias(name) for name, column in varieties.items()]
-    values = events.select(*keys, *columns).unpivot(keys, list(varieties), "variety", "value")
-    return values.where("value IS NOT NULL").dropDuplicates()
+    columns = [F.col(column).alias(name) for name, column in CELL_VARIETIES.items()]
+    values = events.unpivot(list(keys), columns, "variety", "value")
+    return values.where("value IS NOT NULL").distinct()
 
 
 def add_cell_statistics(stored: DataFrame, added: DataFrame) -> DataFrame:
