@@ -11,7 +11,8 @@ from tests.support import by_key, event, frame, user, write_data
 from tripcast.operators import activity, features
 from tripcast.operators.features import FeatureLayout
 from tripcast.plans.activity import activity_profile, read_usable_events
-from tripcast.plans.features import FeatureBuilder, complete_feature_tables, user_missing_counts
+from tripcast.plans.builder import FeatureBuilder
+from tripcast.plans.features import complete_feature_tables, user_missing_counts
 from tripcast.sources.schemas import EVENTS, NEW_USERS
 
 UNKNOWNS = {"action_type": "-unknown-", "action_detail": "untracked", "device_type": "-unknown-"}

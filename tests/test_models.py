@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, sparse
+from tests.support import frame, sparse
 from tripcast.domain import CLASSES
 from tripcast.functions.vectors import VECTOR_TYPE
 from tripcast.kernels.blocks import SparseBlock
@@ -114,6 +114,18 @@ def test_a_fit_is_the_same_in_any_order_and_partitioning(rows, monkeypatch):
     np.testing.assert_equal(scattered, plain)
 
 
+def test_a_fit_survives_the_loss_of_everything_cached(spark, rows, model, monkeypatch):
+    leaf_values = boosting._leaf_values
+
+    def with_caches_lost(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return leaf_values(*arguments)
+
+    monkeypatch.setattr(boosting, "_leaf_values", with_caches_lost)
+    np.testing.assert_equal(BoostedTrees.fit(rows, N_FEATURES, PARAMS).ensemble, model.ensemble)
+
+
 def test_a_handful_of_users_without_features_gives_their_frequencies(spark):
     rows = as_rows(spark, np.zeros((3, 0)), [7, 7, 10])
     model = BoostedTrees.fit(rows, 0, BoostingParams(rounds=8, learning_rate=1, l2=0))

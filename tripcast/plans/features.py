@@ -1,32 +1,27 @@
 """Building the feature tables of labelled and new users, and inspecting and scaling them."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
-from operator import call
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.domain import AGE_FILL, MODEL_NAMES, SESSION_MODEL
+from tripcast.domain import MODEL_NAMES, SESSION_MODEL
 from tripcast.functions.vectors import pick_slots, to_dense
 from tripcast.operators import scaling
-from tripcast.operators.activity import cell_timings, user_profiles
-from tripcast.operators.encoding import CategoryVocabulary, CellVocabulary, count_cells
+from tripcast.operators.activity import cell_timings
+from tripcast.operators.encoding import CellVocabulary, count_cells
 from tripcast.operators.features import (
-    LAYOUT_FILE,
     FeatureLayout,
-    activity_block,
     activity_outline,
-    feature_table,
     feature_values,
     is_served_by,
     route,
     with_missing_counts,
 )
-from tripcast.operators.skew import prefilter_by
 from tripcast.operators.users import clean_user_records
 from tripcast.plans.activity import read_usable_events
-from tripcast.session import run_concurrently
+from tripcast.plans.builder import FeatureBuilder
 from tripcast.sources import storage
 from tripcast.sources.tables import read_table
 
@@ -37,97 +32,6 @@ ROBUST_RANGES = {"scaled": (0.001, 0.009), "scaled_wide": (0.1, 0.9)}
 SCALING_FRACTIONS = (0.001, 0.009, 0.1, 0.5, 0.9)
 
 
-class FeatureBuilder:
-    """Builds feature tables from one data folder into ``folder``, reducing the event log once.
-
-    Without ``with_activity`` the activity block stays empty, which is cheaper and all that the
-    all-users model needs.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        folder: str | None = None,
-        with_activity: bool = True,
-    ):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.folder = storage.run_folder(spark, folder)
-        self.with_activity = with_activity
-        self._whole_log: DataFrame | None = None
-
-    def users(self, cohort: str) -> DataFrame:
-        """The raw users of the cohort "train" or "test"."""
-        return read_table(self.spark, self.data_dir, f"{cohort}_users")
-
-    def fit_layout(
-        self, users: DataFrame, age_fill: float = AGE_FILL, group_providers: bool = False
-    ) -> FeatureLayout:
-        """Fit categories on ``users`` and activity columns on the whole log, and save them."""
-        fits = [partial(CategoryVocabulary.from_users, users, group_providers), self._fit_cells]
-        layout = FeatureLayout(*run_concurrently(self.spark, call, fits), age_fill)
-        layout.save(self.spark, self.folder)
-        return layout
-
-    def saved_layout(self) -> FeatureLayout:
-        """Load the folder's layout, after fitting it on all labelled users if it is missing."""
-        if not storage.has_document(self.spark, f"{self.folder}/{LAYOUT_FILE}"):
-            self.fit_layout(self.users("train"))
-        return FeatureLayout.load(self.spark, self.folder)
-
-    def activity(self, layout: FeatureLayout, users: DataFrame | None = None) -> DataFrame:
-        """What the event log contributes to the features of at least ``users``, or of anybody."""
-        reduced = self._whole_log
-        if reduced is None:
-            events = read_usable_events(self.spark, self.data_dir)
-            if users is not None:
-                ids = users.selectExpr("id AS user_id")
-                events = events.transform(prefilter_by(ids, "user_id"))
-            reduced = self._reduce(events)
-        return activity_block(reduced, layout) if self.with_activity else activity_outline(reduced)
-
-    def write(self, cohort: str, users: DataFrame, layout: FeatureLayout) -> DataFrame:
-        """Write the feature table of ``users`` as that of ``cohort``, and return it."""
-        table = feature_table(users, self.activity(layout, users), layout)
-        stamped = table.withMetadata("features", self._stamp(layout))
-        return storage.write_table(stamped, self._table_path(cohort))
-
-    def reuse_or_write(self, cohort: str, layout: FeatureLayout) -> DataFrame:
-        """A cohort's stored table if it is complete and in ``layout``, otherwise a new one."""
-        if storage.is_complete(self.spark, self._table_path(cohort)):
-            stored = self.spark.read.parquet(self._table_path(cohort))
-            if stored.schema["features"].metadata == self._stamp(layout):
-                return stored
-        return self.write(cohort, self.users(cohort), layout)
-
-    def training_table(self, **carried: Column) -> tuple[FeatureLayout, DataFrame]:
-        """Fit the layout on all labelled users and write their table, with any extra columns."""
-        users = self.users("train")
-        layout = self.fit_layout(users)
-        return layout, self.write("train", users.withColumns(carried), layout)
-
-    def _fit_cells(self) -> CellVocabulary:
-        """The activity columns of the whole log, whether its users are known or not."""
-        if self._whole_log is None:
-            events = read_usable_events(self.spark, self.data_dir)
-            self._whole_log = storage.materialize(self._reduce(events))
-        if self.with_activity:
-            return CellVocabulary.from_profiles(self._whole_log)
-        return CellVocabulary.from_counts(count_cells(self._whole_log))
-
-    def _reduce(self, events: DataFrame) -> DataFrame:
-        if self.with_activity:
-            return user_profiles(events)
-        return cell_timings(events).drop("mean_secs", "std_secs")
-
-    def _table_path(self, cohort: str) -> str:
-        return f"{self.folder}/{cohort}_features"
-
-    def _stamp(self, layout: FeatureLayout) -> dict:
-        return {"layout": layout.fingerprint, "with_activity": self.with_activity}
-
-
 def user_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many attributes and activity columns each labelled user lacks; a feature in itself."""
     events = read_usable_events(spark, data_dir)
@@ -192,7 +96,7 @@ def variance_filter(spark: SparkSession, data_dir: str, output_dir: str | None =
     layout, table = builder.training_table()
     listed = feature_values(table).select("slot").distinct()
 
-    def judge(model: str) -> DataFrame:
+    def measure(model: str) -> DataFrame:
         slots, users = layout.model_slots(model), route(table, layout, model)
         return (
             listed.where(f"slot BETWEEN {slots[0]} AND {slots[-1]} AND {not users.isEmpty()}")
@@ -205,7 +109,7 @@ def variance_filter(spark: SparkSession, data_dir: str, output_dir: str | None =
             )
         )
 
-    report = storage.write_table(_union(map(judge, MODEL_NAMES)), f"{builder.folder}/variances")
+    report = storage.write_table(_union(map(measure, MODEL_NAMES)), f"{builder.folder}/variances")
     kept = report.where("kept").collect()
     for model in MODEL_NAMES:
         names = layout.names_by_block([row.slot for row in kept if row.model_name == model])
