@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Training and streaming repeat their plans, which should not be compiled again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than many small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
