@@ -31,9 +31,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     """The smallest generated tables, with hand-made odd rows added to each."""
-    small = shared_data("sf0.001")
-    tables = {name: read_rows(small, name) + odd_rows.TABLES[name] for name in TABLE_SCHEMAS}
-    return write_data(tmp_path_factory.mktemp("odd"), **tables)
+    return _with_odd_rows(shared_data("sf0.001"), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +41,11 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    """Generated tables with enough users for a model to learn from."""
-    return shared_data("sf0.01")
+def medium_data(tmp_path_factory) -> str:
+    """The same with enough users for a model to learn from."""
+    return _with_odd_rows(shared_data("sf0.01"), tmp_path_factory.mktemp("medium"))
+
+
+def _with_odd_rows(source, folder):
+    tables = {name: read_rows(source, name) + odd_rows.TABLES[name] for name in TABLE_SCHEMAS}
+    return write_data(folder, **tables)
