@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import by_key, event, frame, user, write_data
+from tests.support import assert_same_rows, by_key, event, frame, user, write_data
 from tripcast.operators import activity, features
 from tripcast.operators.features import FeatureLayout
 from tripcast.plans.activity import activity_profile, read_usable_events
@@ -56,13 +57,20 @@ def test_missing_counts_cover_every_absent_column(spark, data):
     assert [counts[id].nans for id in ("u1", "u2", "u3", "u4")] == [7, 16, 28, 28]
 
 
-def test_bitmaps_and_shuffling_count_alike(spark, odd_data):
-    events = read_usable_events(spark, odd_data)
-    of_cells = (f"cells.{name}" for name in ("cell", "n_events", *activity.CELL_VARIETIES))
-    exact = ["user_id", *activity.USER_STATISTICS, *of_cells]
-    in_bitmaps = activity.user_profiles(events).select(*exact)
-    by_shuffling = activity.user_profiles(events, max_bitmap_values=0).select(*exact)
-    assert sorted(in_bitmaps.collect()) == sorted(by_shuffling.collect())
+@pytest.mark.parametrize(
+    "reduce", [activity.cell_statistics, activity.user_totals, activity.user_profiles]
+)
+def test_bitmaps_and_shuffling_count_alike(spark, odd_data, monkeypatch, reduce):
+    def flat_result():
+        result = reduce(read_usable_events(spark, odd_data))
+        if "cells" in result.columns:
+            totals = F.to_json(F.struct(*activity.USER_STATISTICS)).alias("totals")
+            result = result.select("user_id", totals, F.inline("cells"))
+        return result.toArrow()
+
+    in_bitmaps = flat_result()
+    monkeypatch.setattr(activity, "MAX_BITMAP_VALUES", 0)
+    assert_same_rows(flat_result(), in_bitmaps)
 
 
 def test_a_saved_layout_ignores_what_training_never_saw(spark, data, tmp_path):

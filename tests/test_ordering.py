@@ -41,6 +41,12 @@ def test_quantiles_equal_numpy(spark):
         assert result[name][1:] == pytest.approx([weights[name].sum(), *expected], rel=1e-9, abs=0)
 
 
+def test_a_whole_position_takes_nothing_from_the_next_value(spark):
+    values = frame(spark, [("a", 0.0, 8), ("a", 1.0, 93)], "name string, value double, weight int")
+    assert 0.07 * 100 > 7
+    assert exact_quantiles(values, ["name"], {"low": 0.07}).first().low == 0
+
+
 @pytest.mark.parametrize("job", [holdout_split, stratified_folds, shuffle_training_rows])
 def test_a_draw_depends_on_the_seed_but_not_on_row_order(spark, odd_data, tmp_path, job):
     reversed_data = write_data(tmp_path, train_users=read_rows(odd_data, "train_users")[::-1])

@@ -5,7 +5,7 @@ shuffled, so a shared account with a large part of all events is down to one row
 other user, by the time rows are grouped by user alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,12 @@ def cell_timings(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "cell").agg(*_timings())
 
 
+def cell_statistics(events: DataFrame) -> DataFrame:
+    """``cell_timings`` together with the exact numbers of different actions and details."""
+    tallies, _ = _tally(events)
+    return tallies.where("kind IS NOT NULL").select("user_id", _cell(), *TIMINGS, *CELL_VARIETIES)
+
+
 def with_cell_shares(cells: DataFrame) -> DataFrame:
     """Add each cell's share of its user's events and time; the latter is null without time."""
     user = Window.partitionBy("user_id")
@@ -66,30 +72,24 @@ def with_cell_shares(cells: DataFrame) -> DataFrame:
     return cells.withColumns(shares)
 
 
-def user_profiles(events: DataFrame, max_bitmap_values: int = MAX_BITMAP_VALUES) -> DataFrame:
-    """One row per user: the ``USER_STATISTICS`` and ``cells``, each cell's statistics by name.
+def user_totals(events: DataFrame) -> DataFrame:
+    """The ``USER_STATISTICS`` of every user with an event."""
+    tallies, user_counts = _tally(events)
+    totals = tallies.groupBy("user_id").agg(*user_counts, *_rolled_up(F.count_distinct))
+    return totals.select("user_id", *USER_STATISTICS)
 
-    The list has one element per cell, however many events there are. Actions and details are
-    counted exactly: in bitmaps while the log has few enough of them, otherwise by shuffling them.
-    """
-    values = seen_values(events).limit(max_bitmap_values + 1).collect()
-    named = events.withColumns(
-        {"kind": spell_null(F.col("action_type")), "device": spell_null(F.col("device_class"))}
-    )
-    if len(values) <= max_bitmap_values:
-        cells, user_counts = _count_in_bitmaps(named, sorted(values))
-    else:
-        cells, user_counts = _count_by_shuffling(named)
 
-    name = cell_name(F.col("kind"), F.col("device")).alias("cell")
-    cell = F.when(F.isnotnull("kind"), F.struct(name, *TIMINGS, *CELL_VARIETIES))
+def user_profiles(events: DataFrame) -> DataFrame:
+    """``user_totals`` with ``cells``, the list of the user's ``cell_statistics`` sorted by cell.
+
+    The list has one element per cell, however many events there are.
+    """
+    tallies, user_counts = _tally(events)
+    cell = F.when(F.isnotnull("kind"), F.struct(_cell(), *TIMINGS, *CELL_VARIETIES))
     # A user's cells are scattered by now, so nothing could be combined ahead of this shuffle.
-    profiles = cells.repartition("user_id").groupBy("user_id").agg(
+    profiles = tallies.repartition("user_id").groupBy("user_id").agg(
         *user_counts,
-        F.expr("sum(n_events) FILTER (WHERE kind IS NOT NULL) AS n_events"),
-        F.expr("sum(total_secs) FILTER (WHERE kind IS NOT NULL) AS total_secs"),
-        F.expr("bigint(size(collect_set(IF(n_typed > 0, kind, NULL)))) AS n_action_types"),
-        F.expr(f"bigint(size(collect_set(nullif(device, '{NULL_NAME}')))) AS n_devices"),
+        *_rolled_up(lambda value: F.size(F.collect_set(value)).cast("bigint")),
         F.sort_array(F.collect_list(cell)).alias("cells"),
     )
     return profiles.select("user_id", *USER_STATISTICS, "cells")
@@ -138,12 +138,36 @@ def _timings() -> list[Column]:
     return [aggregate("secs_elapsed").alias(name) for aggregate, name in zip(aggregates, TIMINGS)]
 
 
-def _count_in_bitmaps(events: DataFrame, values: list[Row]) -> tuple[DataFrame, list[Column]]:
-    """Rows per cell, and the aggregates over them that give a user's distinct counts.
+def _cell() -> Column:
+    return cell_name(F.col("kind"), F.col("device")).alias("cell")
+
 
-    Each of the collected ``values`` gets a bit, so a cell's set of values is a few integers that
-    are combined before the shuffle like any sum.
+def _rolled_up(count_distinct: Callable[[Column], Column]) -> list[Column]:
+    """The statistics of a user that follow from the user's cells alone."""
+    return [
+        F.expr("sum(n_events) FILTER (WHERE kind IS NOT NULL) AS n_events"),
+        F.expr("sum(total_secs) FILTER (WHERE kind IS NOT NULL) AS total_secs"),
+        count_distinct(F.expr("IF(n_typed > 0, kind, NULL)")).alias("n_action_types"),
+        count_distinct(F.expr(f"nullif(device, '{NULL_NAME}')")).alias("n_devices"),
+    ]
+
+
+def _tally(events: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Rows per user and cell, and the aggregates over them that count a user's actions and details.
+
+    Counts are exact either way: in bitmaps while the log has few values, else by shuffling them.
     """
+    values = seen_values(events).limit(MAX_BITMAP_VALUES + 1).collect()
+    named = events.withColumns(
+        {"kind": spell_null(F.col("action_type")), "device": spell_null(F.col("device_class"))}
+    )
+    if len(values) <= MAX_BITMAP_VALUES:
+        return _count_in_bitmaps(named, sorted(values))
+    return _count_by_shuffling(named)
+
+
+def _count_in_bitmaps(events: DataFrame, values: list[Row]) -> tuple[DataFrame, list[Column]]:
+    """Give each value a bit, so that a set is a few integers and combines like any sum."""
     words = {}
     for variety, column in CELL_VARIETIES.items():
         listed = [row.value for row in values if row.variety == variety]
@@ -163,7 +187,7 @@ def _count_in_bitmaps(events: DataFrame, values: list[Row]) -> tuple[DataFrame,
 
 
 def _count_by_shuffling(events: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The same for any number of values. A further row without a cell has the user's counts."""
+    """Count at both grains; a further row without a cell holds the user's counts."""
     counts = (F.count_distinct(column).alias(name) for name, column in CELL_VARIETIES.items())
     grains = events.groupingSets([_CELL_GRAIN, ["user_id"]], *_CELL_GRAIN)
     greatest = [F.max(name).alias(name) for name in CELL_VARIETIES]

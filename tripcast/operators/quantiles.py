@@ -28,7 +28,8 @@ def exact_quantiles(
         .agg(F.sum("weight").alias("weight"))
         .select(F.struct(*keys).alias("key"), F.expr(_BAND).alias("band"), "value", "weight")
     )
-    positions = {name: F.expr(f"{q!r}D * (n_values - 1)") for name, q in fractions.items()}
+    # In decimals, a position that is a whole number comes out as one.
+    positions = {name: F.expr(f"{q}BD * (n_values - 1)") for name, q in fractions.items()}
     bands = _bands_holding(counts, list(positions.values()))
     in_band = Window.partitionBy("key", "band").orderBy("value")
     ranked = counts.join(bands, ["key", "band"]).withColumn(
