@@ -1,6 +1,9 @@
 """Column expressions, on cases worked out by hand."""
 
+import csv
 from datetime import date
+from io import StringIO
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +67,19 @@ def test_fields_are_split_and_unquoted(apply):
     assert apply(csv_fields.split_fields, "string", cases) == list(cases.values())
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_fields_survive_being_written_as_a_line(apply, quoting):
+    chance = Random(0)
+    records = [
+        ["".join(chance.choices('a ,"\\é\U0001f30d', k=chance.randrange(5))) for _ in range(4)]
+        for _ in range(500)
+    ]
+    records.append(['"' * 20_000, "," * 20_000])
+    text = StringIO()
+    csv.writer(text, quoting=quoting).writerows(records)
+    assert apply(csv_fields.split_fields, "string", text.getvalue().splitlines()) == records
+
+
 def test_predictions_and_rankings_break_ties_in_opposite_directions(apply):
     tied = [[0.1, 0.4, 0.4, 0.1]]
     assert apply(scores.top_class, "array<double>", tied) == [1]

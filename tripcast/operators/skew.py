@@ -31,13 +31,15 @@ def join_spreading_hot_keys(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` by an inner, left, semi or anti join, splitting hot keys.
 
-    One pass over the key column finds the frequent keys. Their facts are salted with the input
-    partition they come from, which a retried task repeats, and only their lookup rows are copied.
+    One pass over the key column finds the frequent keys. Their facts are salted by content and
+    input partition, which spreads even identical rows and is the same when a task is retried.
+    Only the lookup rows of frequent keys are copied.
     """
     frequent = facts.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
     is_hot = F.col(key).isin(frequent)
     salts = salt_count(facts)
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0)
+    origin = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    own_salt = F.when(is_hot, F.pmod(origin, salts).cast("int")).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(all_salts))
     return facts.withColumn("_salt", own_salt).join(copies, [key, "_salt"], how).drop("_salt")

@@ -1,5 +1,5 @@
 """The jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
 A job that writes also takes the folder to write to, and makes a new one in the session's shared
-folder if none is given. Beside each module, ``*_sql`` states its results in plain DuckDB SQL.
+folder if none is given. Where SQL can state a result, a ``*_sql`` module does so for DuckDB.
 """
