@@ -58,7 +58,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
-        split, known = self._splitter.findall, self._pieces
+        split, known = regex.compile(self.pattern).findall, self._pieces
         packed = [b"".join(map(known.__getitem__, split(text or ""))) for text in texts.to_pylist()]
         bounds = bounds_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
@@ -92,10 +92,6 @@ class Tokenizer:
             spellings[rank] = token
         return pa.array(spellings, pa.large_binary())
 
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
     @cached_property
     def _pieces(self) -> Memo:
         """The packed ids of pieces. Recent ones are remembered, within a number and a size."""
