@@ -95,7 +95,7 @@ def convert_columns(
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    work: Callable[[pa.RecordBatch], Sequence],
+    work: Callable[[pa.RecordBatch], Sequence | None],
     result: str,
     rows_at_once: int = 1,
 ) -> DataFrame:
@@ -107,8 +107,8 @@ def map_groups(
     schema = to_arrow_schema(StructType.fromDDL(result))
 
     def work_on_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = _whole_groups(batches, keys, rows_at_once)
-        return _gathered(pa.record_batch(list(work(group)), schema=schema) for group in groups)
+        results = filter(None, map(work, _whole_groups(batches, keys, rows_at_once)))
+        return _gathered(pa.record_batch(list(columns), schema=schema) for columns in results)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(work_on_groups, result)
 

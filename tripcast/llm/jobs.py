@@ -8,12 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import bpe, decontamination, repeats, token_counts
+from tripcast.llm.html_extraction import extract_main_text
+from tripcast.llm.jaccard_join import Similarity, similarity_components
+from tripcast.llm.labelled import is_held_out
+from tripcast.llm.nearest_neighbours import VectorIndex
+from tripcast.llm.quality import QualityModel
 from tripcast.llm.spans import between, cut_out, total_length
 from tripcast.llm.tables import read_corpus_table
+from tripcast.llm.toxicity import ToxicityModel
 
 REPORTED_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.999)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without menus, adverts and comments."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_length_histogram(
     spark: SparkSession, data_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
@@ -26,6 +38,26 @@ def token_length_histogram(
     return histogram.withColumn("quantiles", token_counts.quantiles_here(REPORTED_QUANTILES))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document, learning from the ratings of those that are not ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = QualityModel.fit(docs, _training_labels(spark, data_dir))
+    return model.score(docs.withColumn("held_out", is_held_out(F.col("doc_id")))).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles agree to 90% or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similarity_components(docs, Similarity(shingle_words=3, threshold=0.9))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from those that are not ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir))
+    return model.score(docs.withColumn("held_out", is_held_out(F.col("doc_id")))).drop("text")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
@@ -53,6 +85,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_step: int = 100) -> DataFrame:
+    """Find the ten nearest of all embeddings for each whose id is a multiple of ``query_step``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_step == 0))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what every document loses when all repeats of 400 bytes or more are removed."""
     marked = repeats.with_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
@@ -67,5 +105,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def _digest_of_joined(strings: Column, separator: str = "") -> Column:
     return F.sha2(F.array_join(strings, separator), 256)
