@@ -88,7 +88,8 @@ def fit_ordinal(
 
     def loss_and_gradient(values: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds, gap_slopes = unpack(values)
-        tails = tail_probabilities(np.hstack([block.times(weights) for block in blocks]), thresholds)
+        scores = np.hstack([block.times(weights) for block in blocks])
+        tails = tail_probabilities(scores, thresholds)
         own, above = tails[rows, ranks], tails[rows, ranks + 1]
         likelihood = np.maximum(own - above, 1e-15)
         by_border = np.bincount(ranks, own * (1 - own) / likelihood, tails.shape[1])

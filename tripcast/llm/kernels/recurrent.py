@@ -98,7 +98,7 @@ class Adam:
 
     def __init__(self, weights: Weights, rate: float, decay: float):
         self._weights, self._rate, self._decay, self._n_steps = weights, rate, decay, 0
-        self._moments = {name: np.zeros((2, *own.shape), own.dtype) for name, own in weights.items()}
+        self._moments = {name: np.zeros_like([own, own]) for name, own in weights.items()}
 
     def step(self, gradients: Weights) -> None:
         """Move against the gradients."""

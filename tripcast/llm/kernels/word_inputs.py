@@ -23,8 +23,7 @@ EVIDENCE_BITS = 22
 # Character n-grams are so many UTF-8 bytes of a word between two spaces.
 _GRAM_SIZES = (3, 5, 6, 8)
 _MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
-# A feature's evidence is weighed against so many imagined texts that say nothing.
-_PRIOR_TEXTS = 10
+_STANDARD_ERRORS = 3.0
 
 
 class Block(NamedTuple):
@@ -73,7 +72,7 @@ class Block(NamedTuple):
 
     def vocabulary(self, evidence: np.ndarray) -> "Vocabulary":
         """The different words, with their own evidence and that of their most telling n-gram."""
-        of_grams = evidence.take(self.gram_slots).max(axis=0)
+        of_grams = evidence.take(self.gram_slots).astype(np.float32).max(axis=0)
         strongest = np.maximum.reduceat(of_grams, self.gram_bounds[:-1])
         shift = EVIDENCE_BITS - EMBEDDING_BITS
         word_rows, gram_rows = self.word_slots >> shift, self.gram_slots[0] >> shift
@@ -122,10 +121,18 @@ class Vocabulary(NamedTuple):
 
 
 def weigh_evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """By how much the log odds of toxicity rise in texts with a feature, from counts of texts."""
-    as_toxic = np.log1p(toxic / np.float32(_PRIOR_TEXTS * toxic_share))
-    as_clean = np.log1p(clean / np.float32(_PRIOR_TEXTS * (1 - toxic_share)))
-    return np.maximum(as_toxic - as_clean, 0)
+    """By how much at least a feature raises the log odds of toxicity, from counts of texts.
+
+    Among millions of features many look toxic by chance, so the lower end of Wilson's interval
+    stands for the share of toxic texts.
+    """
+    evidence, seen = np.zeros(len(toxic), np.float16), np.flatnonzero(toxic > 0)
+    hits, total = toxic[seen].astype(float), toxic[seen] + clean[seen]
+    spread = _STANDARD_ERRORS * np.sqrt(hits * (1 - hits / total) + _STANDARD_ERRORS**2 / 4)
+    at_least = (hits + _STANDARD_ERRORS**2 / 2 - spread) / (total + _STANDARD_ERRORS**2)
+    odds_ratio = at_least / (1 - at_least) * (1 - toxic_share) / toxic_share
+    evidence[seen] = np.log(np.maximum(odds_ratio, 1))
+    return evidence
 
 
 class Windows(NamedTuple):

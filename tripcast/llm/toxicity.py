@@ -29,7 +29,11 @@ _WINDOWS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's shape and training. Worst windows are chosen anew for each of ``sweeps``."""
+    """The network's shape and training.
+
+    Worst windows are chosen anew for each of ``sweeps``. Embeddings learn slowly, or they would
+    memorise a small sample; with many more labels, raise their rate and the steps.
+    """
 
     window_words: int = 32
     stride: int = 24
@@ -38,6 +42,7 @@ class NetworkSettings:
     steps_per_sweep: int = 120
     batch_windows: int = 64
     learning_rate: float = 0.02
+    embedding_rate: float = 1e-4
     seed: int = 42
 
     def __post_init__(self):
@@ -72,7 +77,9 @@ class ToxicityModel:
         return cls.from_examples(texts, values > 0.5, settings)
 
     @classmethod
-    def from_examples(cls, texts: pa.Array, is_toxic: np.ndarray, settings: NetworkSettings) -> Self:
+    def from_examples(
+        cls, texts: pa.Array, is_toxic: np.ndarray, settings: NetworkSettings = NetworkSettings()
+    ) -> Self:
         """Train on texts at hand. The same examples and seed give the same model."""
         chance = np.random.default_rng(settings.seed)
         weights = initial_weights(word_inputs.N_INPUTS, settings.hidden_units, chance)
@@ -148,7 +155,7 @@ class ToxicityModel:
         has_words = np.diff(windows.bounds) > 0
         targets = is_toxic[has_words].astype(np.float32)
         network = Adam(self.weights, settings.learning_rate, decay=0.01)
-        embeddings = Adam(self.embeddings, settings.learning_rate / 20, decay=1.0)
+        embeddings = Adam(self.embeddings, settings.embedding_rate, decay=1.0)
 
         # Both classes fill half of each batch, and are weighed back to their true shares.
         class_share = np.where(targets, targets.mean(), 1 - targets.mean())
