@@ -40,8 +40,3 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def sum_by(group: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    """Sum the columns of ``values`` that belong to each group, for all of its rows."""
-    return np.stack([np.bincount(group, row, n_groups) for row in values])

@@ -1,27 +1,15 @@
-"""Growing one decision tree on a shard of rows, and sending rows down trees.
+"""Binary trees as arrays, and sending rows down them.
 
 Features are compared in single precision, so rounding noise in an upstream aggregate cannot
-change a tree.
+change a prediction.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from tripcast.kernels.blocks import SparseBlock, sum_by
-
-_TINY = 1e-9
-# Splits are rated for about so many entries at a time, which keeps the sums in cache.
-_SLICE = 4096
-
-
-class _Entries(NamedTuple):
-    node: np.ndarray
-    slot: np.ndarray
-    value: np.ndarray
-    row: np.ndarray
+from tripcast.kernels.blocks import SparseBlock
 
 
 class Tree(NamedTuple):
@@ -35,6 +23,18 @@ class Tree(NamedTuple):
     threshold: np.ndarray
     child: np.ndarray
 
+    @classmethod
+    def root(cls) -> Self:
+        """The tree of one leaf."""
+        return cls(np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int))
+
+    def split(self, leaves: np.ndarray, slots: np.ndarray, thresholds: np.ndarray) -> Self:
+        """The tree with two new leaves below each of ``leaves``, appended in that order."""
+        added = len(self.child) + np.arange(2 * len(leaves))
+        slot, threshold, child = map(np.append, self, (0 * added, added + np.inf, added))
+        slot[leaves], threshold[leaves], child[leaves] = slots, thresholds, added[::2]
+        return type(self)(slot, threshold, child)
+
     def splits_by_depth(self) -> list[np.ndarray]:
         """The inner nodes of each level, from the root down."""
         levels, nodes = [], np.zeros(1, int)
@@ -43,125 +43,21 @@ class Tree(NamedTuple):
             nodes = np.concatenate([self.child[nodes], self.child[nodes] + 1])
         return levels
 
+    def leaves_of(self, matrix: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each of ``rows`` ends in, by default all, with a column for every slot."""
+        row_start = (np.arange(len(matrix)) if rows is None else rows) * matrix.shape[1]
+        node, values = np.zeros(len(row_start), int), matrix.ravel()
+        while (threshold := self.threshold.take(node)).min(initial=np.inf) < np.inf:
+            compared = values.take(row_start + self.slot.take(node))
+            node = self.child.take(node) + (compared > threshold)
+        return node
+
 
 def find_leaves(trees: Sequence[Tree], block: SparseBlock) -> Iterator[np.ndarray]:
     """For one tree after another, the leaf that each row ends in."""
     if not trees:
         return
     slots = np.unique(np.concatenate([tree.slot for tree in trees]))
-    matrix = block.dense(slots, np.float32).ravel()
-    row_start = np.arange(block.n_rows) * len(slots)
+    matrix = block.dense(slots, np.float32)
     for tree in trees:
-        column = np.searchsorted(slots, tree.slot)
-        node = np.zeros(block.n_rows, int)
-        for _ in tree.splits_by_depth():
-            values = matrix.take(row_start + column.take(node))
-            node = tree.child.take(node) + (values > tree.threshold.take(node))
-        yield node
-
-
-class TreeGrower:
-    """Grows trees that reduce the weighted squared error of vector targets.
-
-    With one-hot targets that is Gini impurity, and with gradients it is a boosting step. Entries
-    are sorted once, by slot and from the outside in towards zero; every possible split then cuts
-    off the start of a sorted run, and the absent zeros are never touched.
-    """
-
-    def __init__(
-        self, block: SparseBlock, max_depth: int, min_leaf_weight: float, smoothing: float = 0.0
-    ):
-        value = block.value.astype(np.float32)
-        order = np.lexsort((-np.abs(value), value < 0, block.slot))
-        self.row, self.slot, self.value = block.row[order], block.slot[order], value[order]
-        self.max_depth, self.min_leaf_weight, self.smoothing = max_depth, min_leaf_weight, smoothing
-
-    def grow(
-        self, targets: np.ndarray, weights: np.ndarray, offer: Callable[[], np.ndarray]
-    ) -> tuple[Tree, np.ndarray]:
-        """Grow a tree level by level; also return by how much each node reduces the error.
-
-        ``targets`` has a column per row. ``offer`` names the slots that a level may split on.
-        """
-        moments = np.ascontiguousarray(np.vstack([targets * weights, weights]).T)
-        node_of = np.where(weights > 0, 0, -1)
-        levels, first_node, n_nodes = [], 0, 1
-        while n_nodes:
-            offered = offer() if len(levels) < self.max_depth else np.zeros(0, int)
-            entries = self._entries_by_node(offered, node_of, n_nodes)
-            is_open = node_of >= 0
-            totals = sum_by(node_of[is_open], moments[is_open].T, n_nodes).T.copy()
-            slot, threshold, gain = self._best_splits(entries, moments, totals)
-
-            splits = gain > 0
-            next_node = 2 * (np.cumsum(splits) - 1)
-            child = first_node + np.where(splits, n_nodes + next_node, np.arange(n_nodes))
-            levels.append((slot, threshold, child, gain))
-
-            decisive = entries.slot == slot[entries.node]
-            compared = np.bincount(entries.row[decisive], entries.value[decisive], len(weights))
-            moved = next_node[node_of] + (compared > threshold[node_of])
-            node_of = np.where(is_open & splits[node_of], moved, -1)
-            first_node, n_nodes = first_node + n_nodes, 2 * int(splits.sum())
-        *nodes, gains = map(np.concatenate, zip(*levels))
-        return Tree(*nodes), gains
-
-    def _entries_by_node(self, slots: np.ndarray, node_of: np.ndarray, n_nodes: int) -> _Entries:
-        """The entries in ``slots`` of the rows that are in no leaf yet, in runs."""
-        starts, ends = np.searchsorted(self.slot, np.array([slots, slots + 1], self.slot.dtype))
-        sizes = ends - starts
-        picked = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-        # Narrow integers sort in linear time; rows that are done come first.
-        key = (node_of + 1).astype(np.min_scalar_type(n_nodes)).take(self.row.take(picked))
-        picked = picked.take(np.argsort(key, stable=True)[len(key) - np.count_nonzero(key) :])
-        row = self.row.take(picked)
-        return _Entries(node_of.take(row), self.slot.take(picked), self.value.take(picked), row)
-
-    def _best_splits(
-        self, entries: _Entries, moments: np.ndarray, totals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's best slot, threshold and gain; the gain is 0 for a leaf."""
-        node, slot, value, row = entries
-        opens_run = _changes(node) | _changes(slot) | _changes(value < 0)
-        next_value = np.append(np.where(opens_run, 0, value), 0)[1:]
-
-        gain = np.zeros(len(node))
-        run_starts = np.flatnonzero(opens_run)
-        for start, stop in pairwise([*run_starts[_changes(run_starts // _SLICE)], len(node)]):
-            part = slice(start, stop)
-            cuts = np.flatnonzero(value[part] != next_value[part])
-            outer = _running_sums(moments.take(row[part], axis=0), opens_run[part], cuts)
-            inner = totals.take(node[part].take(cuts), axis=0) - outer
-            allowed = np.minimum(outer[:, -1], inner[:, -1]) >= self.min_leaf_weight
-            gain[start + cuts] = allowed * (self._explained(outer) + self._explained(inner))
-        gain -= self._explained(totals).take(node)
-        gain[gain < _TINY] = 0
-
-        best = np.zeros(len(totals))
-        np.maximum.at(best, node, gain)
-        winners = np.flatnonzero((gain > 0) & (gain == best.take(node)))
-        winners = winners[_changes(node[winners])]
-        best_slot, threshold = np.zeros(len(totals), int), np.full(len(totals), np.inf)
-        best_slot[node[winners]] = slot[winners]
-        threshold[node[winners]] = (value[winners].astype(float) + next_value[winners]) / 2
-        return best_slot, threshold, best
-
-    def _explained(self, sums: np.ndarray) -> np.ndarray:
-        """The squared error saved by predicting the mean, from summed targets and weight."""
-        weight = np.maximum(sums[:, -1] + self.smoothing, _TINY)
-        return np.einsum("ij,ij->i", sums[:, :-1], sums[:, :-1]) / weight
-
-
-def _running_sums(values: np.ndarray, opens_run: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The sums of rows from the start of their run through each position in ``at``."""
-    sums = np.zeros((len(values) + 1, values.shape[1]))
-    np.cumsum(values, axis=0, out=sums[1:])
-    run_start = np.flatnonzero(opens_run).take(np.cumsum(opens_run).take(at) - 1)
-    return sums.take(at + 1, axis=0) - sums.take(run_start, axis=0)
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Where a value differs from the one before it, the first included."""
-    changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
-    return changed
+        yield tree._replace(slot=np.searchsorted(slots, tree.slot)).leaves_of(matrix)
