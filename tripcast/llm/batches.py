@@ -78,18 +78,20 @@ def convert_columns(
     """
     schema = StructType.fromDDL(added)
     given = rows.drop(*(name for name in schema.names if name not in columns))
-    result = StructType(given.drop(*columns).schema.fields + schema.fields)
+    read = [given.columns.index(name) for name in columns]
+    kept = [number for number in range(len(given.columns)) if number not in read]
     arrow_schema = to_arrow_schema(schema)
+    # Columns travel under plain names, since ``mapInArrow`` takes a dot for a field access.
+    plain = given.toDF(*(f"_{number}" for number in range(len(given.columns))))
+    result = StructType([plain.schema[number] for number in kept] + schema.fields)
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[columns[0]]):
-                made = convert(*(batch[name][part] for name in columns))
-                made = pa.record_batch(list(made), schema=arrow_schema)
-                kept = batch[part].drop_columns(columns)
-                yield pa.record_batch(kept.columns + made.columns, names=result.names)
-
-    return given.mapInArrow(convert_batches, result)
+        for part in (batch[own] for batch in batches for own in slices(batch[read[0]])):
+            made = pa.record_batch(list(convert(*part.select(read).columns)), schema=arrow_schema)
+            yield pa.record_batch(part.select(kept).columns + made.columns, names=result.names)
+
+    converted = plain.mapInArrow(convert_batches, result)
+    return converted.toDF(*(given.columns[number] for number in kept), *schema.names)
 
 
 def map_groups(

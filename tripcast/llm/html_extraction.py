@@ -8,7 +8,7 @@ from tripcast.llm.kernels.page_blocks import read_page
 from tripcast.llm.kernels.tag_paths import content_blocks
 
 # A path is content from this share of the page's best score on.
-SCORE_SHARE = 0.35
+SCORE_SHARE = 0.5
 
 
 def extract_main_text(

@@ -8,6 +8,7 @@ score, which is smoothed along the tree and held against a share of the page's b
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import compress
 
 from tripcast.llm.kernels.page_blocks import HEADINGS, Block, Element
 
@@ -26,19 +27,20 @@ _FURNITURE_WORDS = set(
 )
 # Class names that start so describe a layout or a subject, as "has-sidebar" and "tag-cookies" do.
 _DESCRIBING = ("category-", "has-", "has_", "no-", "tag-", "with-", "with_")
-# Elements that structure an article's own text, and those that hold such text.
-_STRUCTURE = set(
-    "blockquote dd details dl figure hgroup li ol table tbody td tfoot th thead tr ul".split()
+# Elements that hold or structure a text's own blocks. All others are boxes.
+_PROSE = HEADINGS | set(
+    "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
-_PROSE = HEADINGS | _STRUCTURE | set("caption dt figcaption p pre summary".split())
 
-# A path counts so many times more inside what the page declares to be its article or main part.
-_LANDMARK = 8.0
+# A path counts so many times more inside an article, and inside the page's main part: the element
+# that is declared so or that a headline opens.
+_IN_ARTICLE, _IN_MAIN = 6.0, 4.0
 # So much of a score spreads into a nested box outside an article.
 _PAST_A_WRAPPER = 0.2
 # A headline takes the best score among so many blocks, its own being the first.
 _HEADLINE_REACH = 4
-# A path with a larger share of link text is a menu, wherever it stands.
+# Sibling blocks with a larger share of link text are a menu, wherever they stand.
 _MAX_LINK_SHARE = 0.6
 
 
@@ -47,6 +49,7 @@ class _Place:
     """Where an element stands: its tag path, and what the page calls the parts that hold it."""
 
     path: int = 0
+    is_prose: bool = False
     is_furniture: bool = False
     in_article: bool = False
     in_main: bool = False
@@ -82,65 +85,82 @@ def content_blocks(elements: list[Element], blocks: list[Block], share: float) -
         own.parents.add(elements[block.element].parent)
 
     fused = {path: own.fused() for path, own in totals.items()}
-    own_places = [places[block.element] for block in blocks]
-    scores = [fused[at.path] * _LANDMARK ** (at.in_article or at.in_main) for at in own_places]
+    stands = (places[block.element] for block in blocks)
+    scores = [fused[at.path] * _IN_ARTICLE**at.in_article * _IN_MAIN**at.in_main for at in stands]
     least = share * max(scores, default=0)
-    menus = {path for path, own in totals.items() if own.link_chars > _MAX_LINK_SHARE * own.chars}
-    return [
-        block
-        for block, at, score in zip(blocks, own_places, _smooth(elements, places, blocks, scores))
-        if score >= least > 0 and (at.path not in menus or elements[block.element].tag == "h1")
-    ]
+    smoothed, in_menu = _smooth(elements, places, blocks, scores), _in_menus(elements, blocks)
+    chosen = (score >= least > 0 and not is_link for score, is_link in zip(smoothed, in_menu))
+    return list(compress(blocks, chosen))
 
 
 def _locate(elements: list[Element], blocks: list[Block]) -> list[_Place]:
-    chars, has_title = [0] * len(elements), [own.tag in ("h1", "main") for own in elements]
+    chars, n_blocks = [0] * len(elements), [0] * len(elements)
     for block in blocks:
-        chars[block.element] += len(block.text)
+        chars[block.element] += len(block.text) - block.link_chars
+        n_blocks[block.element] += 1
+    is_main = [own.tag == "main" or own.attributes.get("role") == "main" for own in elements]
+    has_title, headline_chars = [own.tag in ("h1", "main") for own in elements], {}
     for number in range(len(elements) - 1, 0, -1):
-        chars[elements[number].parent] += chars[number]
-        has_title[elements[number].parent] |= has_title[number]
+        parent = elements[number].parent
+        chars[parent] += chars[number]
+        n_blocks[parent] += n_blocks[number]
+        has_title[parent] |= has_title[number]
+        headline = chars[number] if elements[number].tag == "h1" else headline_chars.get(number)
+        if headline and chars[number] > 2 * headline:
+            is_main[number] = True
+        elif headline:
+            headline_chars[parent] = headline
 
     places, paths = [_Place()], {}
     for number, element in enumerate(elements[1:], 1):
-        outer, tag, given = places[element.parent], element.tag, element.attributes.get
-        names = f"{given('class', '')} {given('id', '')} {given('role', '')}".split()
-        words = _NAME_WORDS.findall(" ".join(n for n in names if not n.startswith(_DESCRIBING)))
-        is_named = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+        outer, tag = places[element.parent], element.tag
+        # A table cell with several blocks lays the page out, like any other box.
+        is_prose = tag in _PROSE and not (tag == "td" and n_blocks[number] > 2)
+        names = _names_of(element)
+        path = paths.setdefault((outer.path, tag, is_prose or tuple(names[:1])), len(paths) + 1)
+
+        is_named = tag == "form" or (tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(names))
         # Whatever it is called, what holds the title and most of the text wraps the content.
         wraps_content = has_title[number] and 2 * chars[number] > chars[0]
-        is_furniture = tag in _FURNITURE_TAGS or ((is_named or tag == "form") and not wraps_content)
-        is_article = tag == "article" or given("itemprop") == "articleBody"
-        is_main = tag == "main" or given("role") == "main"
-
-        kind = "" if tag in _PROSE else " ".join(_NAME_WORDS.findall(" ".join(names[:1])))
-        path = paths.setdefault((outer.path, tag, kind), len(paths) + 1)
         # An article's headline is content even inside the article's own header.
-        is_headline = tag == "h1" and (outer.in_article or outer.in_main)
-        around = places[elements[element.parent].parent] if is_headline else outer
-        is_furniture |= around.is_furniture
-        places.append(
-            _Place(path, is_furniture, is_article or outer.in_article, is_main or outer.in_main)
-        )
+        is_headline = tag == "h1" and elements[element.parent].tag == "header"
+        above = places[elements[element.parent].parent]
+        around = above if is_headline and (above.in_article or above.in_main) else outer
+        is_marked = tag in _FURNITURE_TAGS or (is_named and not wraps_content)
+
+        is_article = tag == "article" or element.attributes.get("itemprop") == "articleBody"
+        within = is_article or outer.in_article, is_main[number] or outer.in_main
+        places.append(_Place(path, is_prose, is_marked or around.is_furniture, *within))
     return places
 
 
+def _names_of(element: Element) -> list[str]:
+    """The words of an element's class names, id and role."""
+    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role")).split()
+    naming = " ".join(name for name in names if not name.startswith(_DESCRIBING))
+    return [word.lower() for word in _NAME_WORDS.findall(naming)]
+
+
 def _smooth(
     elements: list[Element], places: list[_Place], blocks: list[Block], scores: list[float]
 ) -> list[float]:
     """Let headings, lists, tables and quotes share the score of the paragraphs beside them."""
+    box = list(range(len(elements)))
+    for number, element in enumerate(elements):
+        if places[number].is_prose:
+            box[number] = box[element.parent]
     warmth = [0.0] * len(elements)
     for block, score in zip(blocks, scores):
-        element = elements[block.element]
-        holder = element.parent if element.tag in _PROSE else block.element
-        while elements[holder].tag in _STRUCTURE and places[holder].in_article:
-            holder = elements[holder].parent
-        warmth[holder] = max(warmth[holder], score)
+        warmth[box[block.element]] = max(warmth[box[block.element]], score)
 
-    bare_text = {block.element for block in blocks if elements[block.element].tag not in _PROSE}
+    # All sections of an article share its best score.
+    for number in range(len(elements) - 1, 0, -1):
+        if places[parent := elements[number].parent].in_article:
+            warmth[parent] = max(warmth[parent], warmth[number])
+    with_own_text = {block.element for block in blocks}
     for number, element in enumerate(elements):
-        is_section = places[element.parent].in_article and number not in bare_text
-        passed = 1 if element.tag in _PROSE or is_section else _PAST_A_WRAPPER
+        is_section = places[element.parent].in_article and number not in with_own_text
+        passed = 1 if places[number].is_prose or is_section else _PAST_A_WRAPPER
         warmth[number] = max(warmth[number], passed * warmth[element.parent])
 
     smoothed = [warmth[block.element] for block in blocks]
@@ -148,3 +168,15 @@ def _smooth(
         if elements[block.element].tag == "h1":
             smoothed[number] = max(smoothed[number : number + _HEADLINE_REACH])
     return smoothed
+
+
+def _in_menus(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Whether each block is one of siblings of a kind that are mostly links. No headline is."""
+    kinds = [(elements[block.element].tag, elements[block.element].parent) for block in blocks]
+    excess = defaultdict(float)
+    for kind, block in zip(kinds, blocks):
+        excess[kind] += block.link_chars - _MAX_LINK_SHARE * len(block.text)
+    return [
+        excess[kind] > 0 and block.link_chars > 0 and kind[0] != "h1"
+        for kind, block in zip(kinds, blocks)
+    ]
