@@ -107,7 +107,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
     lost = beyond_limit("tokens_at_least") - F.col("context_limit") * beyond_limit("docs_at_least")
     return (
-        histogram.withColumn("context_limit", F.explode(constant_array(limits, "bigint")))
+        histogram.withColumn("context_limit", F.explode(constant_array(set(limits), "bigint")))
         .groupBy("context_limit")
         .agg(
             beyond_limit("docs_at_least").alias("n_truncated"),
