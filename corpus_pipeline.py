@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
 which also holds the quality ratings and the benchmark.
+
+Stages read only ``doc_id`` and ``text``; other columns pass through whatever their names. Ids may
+be null or repeated, and of repeated rows one stays. Null text is treated as empty: the classifier
+judges it, no later stage drops it, and it has no tokens. Long texts are processed whole, and an
+empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +37,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long repeated passage, and drop the documents that held nothing else."""
-    was_cut = F.size("repeated_spans") > 0
-    cut = remove_repeats(docs, REPEAT_BYTES).where(~was_cut | F.col("text").rlike(r"\S"))
+    cut = remove_repeats(docs.selectExpr("struct(*) AS row", "doc_id", "text"), REPEAT_BYTES)
+    was_cut, shortened = F.size("repeated_spans") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(cut.n_chars))
-    return cut.drop("repeated_spans")
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        shortened = shortened.withField("n_chars", n_chars)
+    rows = cut.withColumn("row", F.when(was_cut, shortened).otherwise(F.col("row")))
+    return rows.where(~was_cut | F.col("text").rlike(r"\S")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
