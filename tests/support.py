@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -133,6 +134,18 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def with_read_counter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read so far."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 def by_key(result: DataFrame, *keys: str) -> dict:
     """A small result as a dictionary from key to row."""
     rows = result.collect()

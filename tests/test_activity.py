@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, event, frame, user, write_data
+from tests.support import by_key, event, frame, user, with_read_counter, write_data
 from tripcast.operators import activity, features
 from tripcast.operators.features import FeatureLayout
-from tripcast.plans.activity import activity_profile, read_usable_events
+from tripcast.plans.activity import activity_profile
 from tripcast.plans.builder import FeatureBuilder
-from tripcast.plans.features import complete_feature_tables, user_missing_counts
+from tripcast.plans.features import (
+    build_train_features,
+    complete_feature_tables,
+    user_missing_counts,
+)
 from tripcast.sources.schemas import EVENTS, NEW_USERS
 
 UNKNOWNS = {"action_type": "-unknown-", "action_detail": "untracked", "device_type": "-unknown-"}
@@ -57,20 +60,25 @@ def test_missing_counts_cover_every_absent_column(spark, data):
     assert [counts[id].nans for id in ("u1", "u2", "u3", "u4")] == [7, 16, 28, 28]
 
 
-@pytest.mark.parametrize(
-    "reduce", [activity.cell_statistics, activity.user_totals, activity.user_profiles]
-)
-def test_bitmaps_and_shuffling_count_alike(spark, odd_data, monkeypatch, reduce):
-    def flat_result():
-        result = reduce(read_usable_events(spark, odd_data))
-        if "cells" in result.columns:
-            totals = F.to_json(F.struct(*activity.USER_STATISTICS)).alias("totals")
-            result = result.select("user_id", totals, F.inline("cells"))
-        return result.toArrow()
-
-    in_bitmaps = flat_result()
-    monkeypatch.setattr(activity, "MAX_BITMAP_VALUES", 0)
-    assert_same_rows(flat_result(), in_bitmaps)
+@pytest.mark.parametrize("job", [activity_profile, build_train_features])
+def test_the_log_is_read_once_despite_many_actions_and_a_busy_account(
+    spark, data, monkeypatch, job
+):
+    log = spark.range(9000, numPartitions=4).selectExpr(
+        "IF(id % 3 = 0, 'u1', 'u' || (id % 500)) AS user_id",
+        "'action ' || (id % 7500) AS action",
+        "IF(id % 2 = 0, 'view', 'click') AS action_type",
+        "IF(id % 5 = 0, NULL, string(id % 7)) AS action_detail",
+        "'iPhone' AS device_type",
+        "double(id) AS secs_elapsed",
+    )
+    counted, rows_read = with_read_counter(log)
+    monkeypatch.setattr("tripcast.plans.activity.read_table", lambda *_: counted)
+    values = dict(job(spark, data).where("id = 'u1'").select("feature", "feature_value").collect())
+    own = log.where("user_id = 'u1'")
+    assert rows_read.value == 9000
+    assert values["n_actions"] == own.select("action").distinct().count() > 2048
+    assert values["n_details"] == values["n_details__view_Phone"] == 7
 
 
 def test_a_saved_layout_ignores_what_training_never_saw(spark, data, tmp_path):

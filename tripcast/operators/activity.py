@@ -1,18 +1,18 @@
 """From the event log to per-user activity statistics.
 
-A *cell* is an action type on a class of device. Every aggregate here is combined before it is
-shuffled, so a shared account with a large part of all events is down to one row per cell, like any
-other user, by the time rows are grouped by user alone.
+A *cell* is an action type on a class of device. The log is read once, and every aggregate is
+combined before it is shuffled. A shared account with a large part of all events is spread over the
+cluster by its actions and details, and is down to one row per cell, like any other user, by the
+time rows are grouped by user alone.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.domain import EVENT_PLACEHOLDERS, NULL_NAME
 from tripcast.functions.cleaning import null_placeholders, spell_null
-from tripcast.functions.constants import constant_array
 from tripcast.functions.recoding import cell_name, device_class
 
 # The distinct counts of a user, and the event column that each one counts.
@@ -27,10 +27,8 @@ CELL_VARIETIES = {name: VARIETIES[name] for name in ("n_actions", "n_details")}
 USER_STATISTICS = ("n_events", "total_secs", *VARIETIES)
 TIMINGS = ("n_events", "total_secs", "mean_secs", "std_secs")
 
-# Up to so many different actions and details together are collected and broadcast.
-MAX_BITMAP_VALUES = 2048
-
 _SHARES = {"event_share": "n_events", "secs_share": "total_secs"}
+_USER_GRAIN = ["user_id"]
 _CELL_GRAIN = ["user_id", "kind", "device"]
 
 
@@ -61,8 +59,7 @@ def cell_timings(events: DataFrame) -> DataFrame:
 
 def cell_statistics(events: DataFrame) -> DataFrame:
     """``cell_timings`` together with the exact numbers of different actions and details."""
-    tallies, _ = _tally(events)
-    return tallies.where("kind IS NOT NULL").select("user_id", _cell(), *TIMINGS, *CELL_VARIETIES)
+    return _tally(events, [_CELL_GRAIN]).select("user_id", _cell(), *TIMINGS, *CELL_VARIETIES)
 
 
 def with_cell_shares(cells: DataFrame) -> DataFrame:
@@ -74,8 +71,7 @@ def with_cell_shares(cells: DataFrame) -> DataFrame:
 
 def user_totals(events: DataFrame) -> DataFrame:
     """The ``USER_STATISTICS`` of every user with an event."""
-    tallies, user_counts = _tally(events)
-    totals = tallies.groupBy("user_id").agg(*user_counts, *_rolled_up(F.count_distinct))
+    totals = _tally(events, [_USER_GRAIN]).groupBy("user_id").agg(*_rolled_up(F.count_distinct))
     return totals.select("user_id", *USER_STATISTICS)
 
 
@@ -84,11 +80,10 @@ def user_profiles(events: DataFrame) -> DataFrame:
 
     The list has one element per cell, however many events there are.
     """
-    tallies, user_counts = _tally(events)
+    tallies = _tally(events, [_CELL_GRAIN, _USER_GRAIN])
     cell = F.when(F.isnotnull("kind"), F.struct(_cell(), *TIMINGS, *CELL_VARIETIES))
     # A user's cells are scattered by now, so nothing could be combined ahead of this shuffle.
     profiles = tallies.repartition("user_id").groupBy("user_id").agg(
-        *user_counts,
         *_rolled_up(lambda value: F.size(F.collect_set(value)).cast("bigint")),
         F.sort_array(F.collect_list(cell)).alias("cells"),
     )
@@ -143,57 +138,41 @@ def _cell() -> Column:
 
 
 def _rolled_up(count_distinct: Callable[[Column], Column]) -> list[Column]:
-    """The statistics of a user that follow from the user's cells alone."""
+    """The statistics of a user, from the user's rows of ``_tally``."""
     return [
-        F.expr("sum(n_events) FILTER (WHERE kind IS NOT NULL) AS n_events"),
-        F.expr("sum(total_secs) FILTER (WHERE kind IS NOT NULL) AS total_secs"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("total_secs").alias("total_secs"),
+        *(F.max(name).alias(name) for name in CELL_VARIETIES),
         count_distinct(F.expr("IF(n_typed > 0, kind, NULL)")).alias("n_action_types"),
         count_distinct(F.expr(f"nullif(device, '{NULL_NAME}')")).alias("n_devices"),
     ]
 
 
-def _tally(events: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Rows per user and cell, and the aggregates over them that count a user's actions and details.
+def _tally(events: DataFrame, grains: list[list[str]]) -> DataFrame:
+    """The timings per user and cell, and the numbers of different values at each of ``grains``.
 
-    Counts are exact either way: in bitmaps while the log has few values, else by shuffling them.
+    Those of the user grain stand in a further row, without a cell. Values travel as 64-bit hashes,
+    since a detail can be thousands of characters long.
     """
-    values = seen_values(events).limit(MAX_BITMAP_VALUES + 1).collect()
-    named = events.withColumns(
-        {"kind": spell_null(F.col("action_type")), "device": spell_null(F.col("device_class"))}
+    named = events.select(
+        "user_id",
+        spell_null(F.col("action_type")).alias("kind"),
+        spell_null(F.col("device_class")).alias("device"),
+        "secs_elapsed",
+        # A missing action type and the text "nan" share a cell, but only the latter is a type.
+        F.isnotnull("action_type").alias("is_typed"),
+        *(F.when(F.isnotnull(own), F.xxhash64(own)).alias(own) for own in CELL_VARIETIES.values()),
+    )
+    with_a_value = [[*grain, column] for grain in grains for column in CELL_VARIETIES.values()]
+    grouped = named.groupingSets(
+        [_CELL_GRAIN, *with_a_value], *_CELL_GRAIN, *CELL_VARIETIES.values()
+    ).agg(
+        *_timings(),
+        F.count_if("is_typed").alias("n_typed"),
+        (F.least(*map(F.grouping, CELL_VARIETIES.values())) == 1).alias("is_whole_cell"),
+    )
+    of_the_cell = "max({0}) FILTER (WHERE is_whole_cell) AS {0}".format
+    return grouped.groupBy(*_CELL_GRAIN).agg(
+        *(F.expr(of_the_cell(name)) for name in (*TIMINGS, "n_typed")),
+        *(F.count(column).alias(name) for name, column in CELL_VARIETIES.items()),
     )
-    if len(values) <= MAX_BITMAP_VALUES:
-        return _count_in_bitmaps(named, sorted(values))
-    return _count_by_shuffling(named)
-
-
-def _count_in_bitmaps(events: DataFrame, values: list[Row]) -> tuple[DataFrame, list[Column]]:
-    """Give each value a bit, so that a set is a few integers and combines like any sum."""
-    words = {}
-    for variety, column in CELL_VARIETIES.items():
-        listed = [row.value for row in values if row.variety == variety]
-        words[variety] = [f"{variety}_{number}" for number in range(len(listed) // 64 + 1)]
-        numbered = events.sparkSession.tvf.posexplode(constant_array(listed, "string"))
-        bits = (
-            f"IF(pos DIV 64 = {number}, shiftleft(1L, pos & 63), 0) AS {word}"
-            for number, word in enumerate(words[variety])
-        )
-        codes = numbered.selectExpr(f"col AS {column}", *bits)
-        events = events.join(F.broadcast(codes), column, "left")
-
-    unions = (F.bit_or(word).alias(word) for names in words.values() for word in names)
-    n_bits = "bigint(nvl(bit_count(bit_or({})), 0))".format
-    counts = [F.expr(" + ".join(map(n_bits, names))).alias(name) for name, names in words.items()]
-    return events.groupBy(*_CELL_GRAIN).agg(*_cell_aggregates(), *unions, *counts), counts
-
-
-def _count_by_shuffling(events: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Count at both grains; a further row without a cell holds the user's counts."""
-    counts = (F.count_distinct(column).alias(name) for name, column in CELL_VARIETIES.items())
-    grains = events.groupingSets([_CELL_GRAIN, ["user_id"]], *_CELL_GRAIN)
-    greatest = [F.max(name).alias(name) for name in CELL_VARIETIES]
-    return grains.agg(*_cell_aggregates(), *counts), greatest
-
-
-def _cell_aggregates() -> list[Column]:
-    # A missing action type and the text "nan" share a cell, but only the latter is a type.
-    return [*_timings(), F.count("action_type").alias("n_typed")]

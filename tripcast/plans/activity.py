@@ -10,6 +10,7 @@ from tripcast.functions.constants import constant_array, index_in, name_at
 from tripcast.functions.vectors import VECTOR_TYPE, entry, to_dense
 from tripcast.operators import activity
 from tripcast.operators.encoding import CellVocabulary, count_cells
+from tripcast.operators.features import feature_values
 from tripcast.sources.storage import materialize, run_folder, write_document, write_table
 from tripcast.sources.tables import read_all_users, read_table
 
@@ -73,10 +74,10 @@ def activity_profile(
     vector = F.concat(flag, F.coalesce("activity", F.array().cast(VECTOR_TYPE)))
     ids = read_all_users(spark, data_dir).select("id").distinct()
     joined = ids.join(active.hint("merge"), "id", "left")
-    table = materialize(joined.select("id", vector.alias("features")))
+    table = joined.select("id", vector.alias("features"))
 
     _write_wide(table, names, run_folder(spark, output_dir))
-    return table.select("id", F.inline("features")).select(
+    return feature_values(table, "id").select(
         "id", name_at(names, F.col("slot")).alias("feature"), F.col("value").alias("feature_value")
     )
 
