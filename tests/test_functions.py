@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, sparse
-from tripcast.functions import cleaning, csv_fields, dates, recoding, scores, vectors
+from tripcast.functions import cleaning, constants, csv_fields, dates, recoding, scores, vectors
 
 
 @pytest.fixture
@@ -119,3 +119,10 @@ def test_picked_slots_keep_the_given_order(apply):
         return vectors.to_dense(F.sort_array(vectors.pick_slots(vector, [3, 1, 0])), 3)
 
     assert apply(pick, vectors.VECTOR_TYPE, [sparse([5, 0, 6, 7, 8])]) == [[7, 0, 5]]
+
+
+def test_names_are_found_in_a_long_list(apply):
+    names = ["", "é", "É", 'a "b"', *map(str, range(5000))]
+    wanted = ["4999", "", "É", 'a "b"', "unlisted", None]
+    positions = apply(lambda name: constants.index_in(names, name), "string", wanted)
+    assert positions == [5003, 0, 2, 3, None, None]

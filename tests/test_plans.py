@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of
+from tests.support import frame, plan_of, with_read_counter
 from tripcast.operators import skew
 from tripcast.operators.quantiles import exact_medians
 from tripcast.plans import activity, evaluation, exploration, users
@@ -26,11 +26,22 @@ def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, odd_data, job):
     assert "Python" not in plan
 
 
-def test_profiles_shuffle_cells_rather_than_events(spark, odd_data):
+def test_profiles_combine_events_before_a_shuffle_and_gather_no_values(spark, odd_data):
     plan = plan_of(activity.user_cell_statistics(spark, odd_data))
-    assert (plan.count("FileScan"), shuffles(plan)) == (1, 2)
-    assert plan.rindex("partial_bit_or") > plan.rindex("Exchange hashpartitioning")
-    assert "Expand" not in plan
+    assert plan.count("FileScan") == 1
+    assert plan.rindex("partial_count") > plan.rindex("Exchange hashpartitioning")
+    assert "collect_" not in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("job", [exploration.label_session_events, exploration.semi_join_sessions])
+def test_event_joins_read_only_the_wanted_columns(
+    spark, odd_data, monkeypatch, job, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    plan = plan_of(job(spark, odd_data).select("user_id", "action"))
+    assert "PushedFilters: [IsNotNull(user_id)]" in plan
+    assert "ReadSchema: struct<user_id:string,action:string>" in plan
 
 
 def test_analyses_read_only_their_columns_and_reduce_events_before_joining(spark, odd_data):
@@ -42,14 +53,7 @@ def test_analyses_read_only_their_columns_and_reduce_events_before_joining(spark
 
 
 def test_exact_medians_read_their_input_once_and_buffer_no_group(spark):
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    rows = spark.range(101).mapInArrow(counted, "id bigint").withColumn("team", F.lit("a"))
+    rows, rows_read = with_read_counter(spark.range(101).withColumn("team", F.lit("a")))
     medians = exact_medians(rows, ["team"], {"median": "id"})
     assert medians.collect() == [("a", 101, 50)]
     assert rows_read.value == 101
@@ -57,13 +61,14 @@ def test_exact_medians_read_their_input_once_and_buffer_no_group(spark):
 
 
 def test_keys_are_broadcast_only_within_their_bound(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 150)
     rows = spark.range(10)
     assert skew.prefilter_by(spark.range(3), "id")(rows).count() == 3
     assert skew.prefilter_by(spark.range(4), "id")(rows) is rows
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")

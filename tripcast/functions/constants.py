@@ -2,10 +2,13 @@
 
 import json
 from collections.abc import Iterable
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NAMES_PER_BUCKET = 8
+
 
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal that costs one call to the JVM, however long it is."""
@@ -23,9 +26,16 @@ def is_among(names: Iterable[str], name: Column) -> Column:
 
 
 def index_in(names: Iterable[str], name: Column) -> Column:
-    """The zero-based position of ``name`` in ``names``; null if it is not there."""
-    position = F.array_position(constant_array(names, "string"), name)
-    return F.nullif(position, F.lit(0)).cast("int") - 1
+    """The zero-based position of ``name`` in ``names``; null if it is not there.
+
+    Spark searches a literal from end to end, so the names are dealt into small hash buckets.
+    """
+    names = list(names)
+    buckets = [{} for _ in range(1 + len(names) // _NAMES_PER_BUCKET)]
+    for position, listed in enumerate(names):
+        buckets[crc32(listed.encode()) % len(buckets)].setdefault(listed, position)
+    own = (F.crc32(name) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant_array(buckets, "map<string, int>"), own), name)
 
 
 def name_at(names: Iterable[str], index: Column) -> Column:

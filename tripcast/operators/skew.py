@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A key is hot from this share of the rows on, so at most 1 / HOT_SHARE keys are ever collected.
 HOT_SHARE = 0.005
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -15,13 +15,20 @@ def salt_count(rows: DataFrame) -> int:
     return 4 * rows.sparkSession.sparkContext.defaultParallelism
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, measured as text with a generous allowance per row, may be broadcast."""
+    texts = (F.col(name).cast("string") for name in rows.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(rows.columns) + 2)
+    return rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def prefilter_by(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A step that drops rows whose ``key`` is not in ``wanted``, ahead of a join that would.
 
     It pays only if it needs no shuffle, so with too many keys to broadcast it drops nothing.
     """
     keys = wanted.select(key).distinct()
-    if keys.count() > MAX_BROADCAST_KEYS:
+    if not fits_broadcast(keys):
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(keys), key, "left_semi")
 
@@ -29,17 +36,19 @@ def prefilter_by(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
 def join_spreading_hot_keys(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup`` by an inner, left, semi or anti join, splitting hot keys.
+    """Join ``facts`` to ``lookup`` by an inner or semi join that no hot key can overload.
 
-    One pass over the key column finds the frequent keys. Their facts are salted by content and
-    input partition, which spreads even identical rows and is the same when a task is retried.
-    Only the lookup rows of frequent keys are copied.
+    A small lookup is broadcast, and the facts are read once and not shuffled. Otherwise a pass
+    over the key column finds the frequent keys. Their facts are salted by input partition, which
+    reads no other column and is the same when a task is retried, and only their lookup rows are
+    copied.
     """
-    frequent = facts.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
-    is_hot = F.col(key).isin(frequent)
+    facts = facts.where(F.isnotnull(key))
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    is_hot = F.col(key).isin(facts.freqItems([key], HOT_SHARE).first()[0])
     salts = salt_count(facts)
-    origin = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    own_salt = F.when(is_hot, F.pmod(origin, salts).cast("int")).otherwise(0)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(all_salts))
     return facts.withColumn("_salt", own_salt).join(copies, [key, "_salt"], how).drop("_salt")
