@@ -21,9 +21,9 @@ _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a file whose lines end in LF or CRLF."""
-    return F.split(text, r"\r?\n")
+def without_return(line: Column) -> Column:
+    """A line that was cut off at LF, without the CR of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

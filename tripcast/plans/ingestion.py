@@ -13,6 +13,7 @@ from tripcast.sources.deliveries import (
     EVENT_FEED,
     USER_FEED,
     Feed,
+    file_digests,
     judge_lines,
     load_deliveries,
     read_deliveries,
@@ -51,8 +52,8 @@ def merge_user_deliveries(
     store = UserStore(spark, run_folder(spark, output_dir))
     if not store.exists():
         store.create(read_table(spark, data_dir, "train_users"))
-    for files in _in_batches(read_deliveries(spark, data_dir, USER_FEED), runs):
-        store.apply(files)
+    for pieces in _in_batches(read_deliveries(spark, data_dir, USER_FEED), runs):
+        store.apply(pieces)
     return store.read()
 
 
@@ -66,24 +67,24 @@ def merge_activity_deliveries(
     store = ActivityStore(spark, run_folder(spark, output_dir))
     if not store.exists():
         store.create(read_table(spark, data_dir, "sessions"))
-    for files in _in_batches(read_deliveries(spark, data_dir, EVENT_FEED), runs):
-        store.apply(files)
+    for pieces in _in_batches(read_deliveries(spark, data_dir, EVENT_FEED), runs):
+        store.apply(pieces)
     return store.read()
 
 
 def _load(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
-    files = read_deliveries(spark, data_dir, feed)
-    accepted = load_deliveries(files, feed, run_folder(spark, output_dir))
+    pieces = read_deliveries(spark, data_dir, feed)
+    accepted = load_deliveries(pieces, feed, run_folder(spark, output_dir))
     return accepted.select("file_name", *feed.schema.names)
 
 
-def _in_batches(files: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+def _in_batches(pieces: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     """Every file in exactly one batch, so that a failure costs only part of a backlog."""
     batch_no = F.pmod(F.xxhash64("file_name"), n_batches)
-    return (files.where(batch_no == number) for number in range(n_batches))
+    return (pieces.where(batch_no == number) for number in range(n_batches))
 
 
-def _account_for(files: DataFrame, feed: Feed, title: str) -> DataFrame:
+def _account_for(pieces: DataFrame, feed: Feed, title: str) -> DataFrame:
     tallies = {
         "n_lines": "true",
         "n_accepted": "problem IS NULL",
@@ -91,15 +92,11 @@ def _account_for(files: DataFrame, feed: Feed, title: str) -> DataFrame:
         "n_bad_value": f"problem = '{BAD_VALUE}'",
     }
     counts = (
-        judge_lines(files, feed)
+        judge_lines(pieces, feed)
         .groupBy("file_name")
         .agg(*(F.expr(f"count_if({holds}) AS {name}") for name, holds in tallies.items()))
     )
-    digests = files.selectExpr(
-        "file_name",
-        "struct(delivered_at, file_name) AS arrival",
-        "sha2(nvl(csv_text, ''), 256) AS digest",
-    )
+    digests = file_digests(pieces).withColumn("arrival", F.struct("delivered_at", "file_name"))
     copy_of = "IF(n_lines > 0, nullif(leader.file_name, file_name), NULL) AS copy_of"
     return (
         with_group_leader(digests, ["digest"], "arrival")

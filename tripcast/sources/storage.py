@@ -6,13 +6,21 @@ Paths go through Hadoop's file system layer, so they may name any store the clus
 import json
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class StoredFile(NamedTuple):
+    """A file in a folder; ``modified`` is in milliseconds since 1970."""
+
+    name: str
+    n_bytes: int
+    modified: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also takes Spark's checkpoints.
 
@@ -105,6 +113,35 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """The files directly in a folder, including those that Spark's readers pass over."""
+    files, location = _locate(spark, path)
+    return [
+        StoredFile(status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in files.listStatus(location)
+        if status.isFile()
+    ]
+
+
+def copy_file(spark: SparkSession, source: str, folder: str, name: str) -> None:
+    """Copy a file with its modification time. The copy gets its name only once it is whole."""
+    from_files, origin = _locate(spark, source)
+    files, unfinished = _locate(spark, f"{folder}/_{uuid.uuid4().hex}")
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        from_files, origin, files, unfinished, False, settings
+    )
+    files.setTimes(unfinished, from_files.getFileStatus(origin).getModificationTime(), -1)
+    rename(spark, unfinished.toString(), f"{folder}/{name}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    files, location = _locate(spark, path)
+    if exists(spark, new_path) or not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     files, location = _locate(spark, path)

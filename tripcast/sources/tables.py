@@ -1,14 +1,15 @@
 """The input tables of a data folder, and the prediction file that leaves it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tripcast.domain import NO_BOOKING
 from tripcast.functions.cleaning import without_placeholders
 from tripcast.functions.csv_fields import NULL_SPELLINGS, parse_field
 from tripcast.sources.schemas import TABLE_SCHEMAS, conform
-from tripcast.sources.storage import exists, make_folder
+from tripcast.sources.storage import exists
 
 # Standard CSV: a header, doubled quotes, and white space that belongs to the value.
 CSV_OPTIONS = {
@@ -18,8 +19,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark would otherwise skip files dated a week before the newest, and take any backlog at once.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000}
+FILES_PER_BATCH = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,12 +40,24 @@ def read_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.unionByName(new.withColumn("country_destination", F.lit(NO_BOOKING)))
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stream of Parquet files that lie or land below ``folder``, in the schema of a table."""
-    schema = TABLE_SCHEMAS[name]
-    make_folder(spark, folder)
-    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
-    return conform(reader.parquet(folder, recursiveFileLookup=True), schema, name)
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes a backlog in batches and skips no file as too old."""
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
+def read_table_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the table that ``read_table`` reads, in place, with the parts that land later."""
+    schema, reader = TABLE_SCHEMAS[name], file_stream(spark, files_per_batch)
+    # A pattern lets a stream start from a single file as well as from a folder.
+    if exists(spark, f"{data_dir}/{name}.parquet"):
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
+        return conform(reader.schema(stored).parquet(f"{data_dir}/{name}[.]parquet"), schema, name)
+    if exists(spark, f"{data_dir}/{name}.csv"):
+        header = spark.read.csv(f"{data_dir}/{name}.csv", **CSV_OPTIONS).schema
+        return _read_csv(reader.schema(header), f"{data_dir}/{name}[.]csv", schema)
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -54,9 +66,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     An export is expected to be sound, so a value that does not fit its type stops the job.
     Files that may hold bad lines go through ``tripcast.sources.deliveries`` instead.
     """
-    text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    return conform(text, as_text, path).select(*map(_parse_or_fail, schema))
+    return _read_csv(spark.read, path, schema)
 
 
 def write_predictions(predictions: DataFrame, output_dir: str, one_file: bool = False) -> DataFrame:
@@ -71,6 +81,14 @@ def write_predictions(predictions: DataFrame, output_dir: str, one_file: bool =
     return published.fillna("", "id")
 
 
+def _read_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: T.StructType
+) -> DataFrame:
+    text = reader.csv(path, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    return conform(text, as_text, path).select(*map(_parse_or_fail, schema))
+
+
 def _parse_or_fail(field: T.StructField) -> Column:
     text = without_placeholders(F.col(field.name), NULL_SPELLINGS)
     complaint = F.lit(f"{field.name} should be {field.dataType.simpleString()}, but holds ")
