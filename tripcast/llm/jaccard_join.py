@@ -5,7 +5,8 @@ et al. (2013), the first order routes candidates across the cluster, and a candi
 the prefix filter of every further order before its overlap is counted.
 
 1. Words and shingles are counted in a fixed number of hashed counters, to put rare tokens first.
-2. Equal texts become one node. Nodes that share a prefix token form that token's bucket.
+2. Equal texts become one node. Nodes that share a prefix token form that token's bucket. Sizes,
+   positions and the number of shared tokens bound any overlap, which rules out chance meetings.
 3. Each member is compared with its bucket's pivot, which unites a group of near copies in linear
    time. Then all pairs that still lie in different components are compared, so none is missed.
 
@@ -41,6 +42,8 @@ from tripcast.llm.staging import Workspace
 from tripcast.llm.tiles import deal_into_tiles, map_tiles
 
 _COUNTERS_PER_ROW = 1 << 13
+_SMALL_BUCKET = 64
+_MEMBER = ("node", "size", "rest", "reach")
 _SEATS = "home long, node long, size long, component long, is_visitor boolean"
 
 
@@ -114,14 +117,16 @@ def _classify(
     docs = docs.select(F.col("doc_id").cast("long"), _digest(), F.col("text").cast("string"))
     order = broadcast(docs.sparkSession, _fit_order(docs, similarity))
     rows = workspace.stage(_with_prefixes(docs, order, similarity))
+    of_copies = ["min(node) AS node", "min(doc_id) AS doc_id", "count(*) AS n_rows"]
     nodes = workspace.stage(
         rows.where("size > 0")
-        .groupBy("digest")
-        .agg(*map(F.expr, ["min(node) AS node", "min(doc_id) AS doc_id", "count(*) AS n_rows"]))
+        .groupBy("digest", "size")
+        .agg(*map(F.expr, of_copies), F.first("prefix").alias("prefix"))
     )
-    buckets = workspace.stage(_shared_postings(rows.join(nodes, "node", "semi")))
-    members = workspace.stage(_with_pivots_and_homes(buckets))
-    texts = workspace.stage(_texts_of(docs, nodes.join(members.select("node"), "node", "semi")))
+    postings = workspace.stage(_shared_postings(nodes))
+    plausible = workspace.stage(_with_a_possible_partner(postings, similarity))
+    members = workspace.stage(_with_pivots_and_homes(plausible))
+    texts = workspace.stage(_texts_of(docs, nodes.join(plausible.select("node"), "node", "semi")))
 
     def link(seats: DataFrame) -> DataFrame:
         seats = workspace.stage(seats.distinct())
@@ -205,29 +210,52 @@ def _with_prefixes(docs: DataFrame, order: Broadcast, similarity: Similarity) ->
 
 
 def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """The ``position`` of each ``token`` that stands in several prefixes, with bucket totals."""
-    postings = nodes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
-    shared = (
-        postings.groupBy("token")
-        .agg(F.count("*").alias("n_members"), F.exp(F.avg(F.log("size"))).alias("usual_size"))
-        .where("n_members > 1")
+    """The ``position`` of each ``token`` that stands in several prefixes, and in how many."""
+    postings = nodes.selectExpr(
+        "node", "size", "size - size(prefix) AS suffix", "posexplode(prefix) AS (position, token)"
     )
-    return postings.join(shared, "token")
+    buckets = postings.groupBy("token").agg(F.count("*").alias("n_members"))
+    return postings.join(buckets.where("n_members > 1"), "token")
 
 
-def _with_pivots_and_homes(buckets: DataFrame) -> DataFrame:
-    """A pivot is of the bucket's usual size and has few rarer tokens, like a group's original.
+def _with_a_possible_partner(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add two bounds on a node's overlaps, and drop those of small buckets that can have no link.
 
-    ``rest`` counts a set's tokens from the bucket's on, which bounds any overlap that starts there.
+    ``rest`` counts the tokens from the bucket's on, and bounds an overlap that starts there.
+    ``reach`` counts all but the prefix tokens that no other prefix has. It bounds the overlap for
+    whichever of two sets has the prefix that ends first in the order.
     """
-    members = buckets.withColumn("rest", F.expr("size - position"))
-    oddness = F.struct(F.expr("position + abs(size - usual_size)"), "node")
-    pivot = F.min_by(F.struct("node", "size", "rest"), oddness)
-    pivots = members.groupBy("token").agg(pivot.alias("pivot"))
+    reaches = postings.groupBy("node").agg(F.expr("max(suffix) + count(*) AS reach"))
+    member = F.expr("struct(node, size, size - position AS rest, reach)")
+    is_large = F.col("n_members") > _SMALL_BUCKET
+
+    def has_partner(own: Column) -> Column:
+        return is_large | F.exists("members", lambda other: _may_link(own, other, similarity))
+
+    return (
+        postings.join(reaches, "node")
+        .groupBy("token", "n_members", F.when(is_large, F.col("node")))
+        .agg(F.collect_list(member).alias("members"))
+        .select("token", "n_members", F.inline(F.filter("members", has_partner)))
+    )
+
+
+def _may_link(own: Column, other: Column, similarity: Similarity) -> Column:
+    at_most = F.least(own["rest"], other["rest"], F.greatest(own["reach"], other["reach"]))
+    is_enough = enough_overlap(at_most, own["size"], other["size"], similarity.ratio)
+    return is_enough & (own["node"] != other["node"])
+
+
+def _with_pivots_and_homes(members: DataFrame) -> DataFrame:
+    """A pivot is of the bucket's usual size and has few rarer tokens, like a group's original."""
+    usual = members.groupBy("token").agg(F.exp(F.avg(F.log("size"))).alias("usual_size"))
+    oddness = F.struct(F.expr("size - rest + abs(size - usual_size)"), "node")
+    pivot = F.min_by(F.struct(*_MEMBER), oddness).alias("pivot")
+    pivots = members.join(usual, "token").groupBy("token").agg(pivot)
     largest = F.max_by("token", F.struct("n_members", "token"))
     homes = members.groupBy("node").agg(largest.alias("home"))
-    columns = ["token", "node", "size", "rest", "home", "pivot"]
-    return members.join(pivots, "token").join(homes, "node").select(*columns)
+    joined = members.join(pivots, "token").join(homes, "node")
+    return joined.select("token", *_MEMBER, "home", "pivot")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -237,10 +265,9 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _seat_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each pivot to the homes of the members that it could be similar to."""
-    at_most = F.least("rest", "pivot.rest")
-    may_link = enough_overlap(at_most, F.col("size"), F.col("pivot.size"), similarity.ratio)
+    may_link = _may_link(F.struct(*_MEMBER), F.col("pivot"), similarity)
     both = "stack(2, node, size, false, pivot.node, pivot.size, true) AS (node, size, is_visitor)"
-    seats = members.where(may_link & F.expr("node != pivot.node")).selectExpr("home", both)
+    seats = members.where(may_link).selectExpr("home", both)
     return seats.withColumn("component", F.col("node"))
 
 
@@ -251,7 +278,7 @@ def _seat_the_rest(
     others = (
         members.where("node != pivot.node")
         .join(roots, "node", "left")
-        .selectExpr("token", "node", "size", "rest", "home", "nvl(root, node) AS component")
+        .selectExpr("token", *_MEMBER, "home", "nvl(root, node) AS component")
     )
     largest = F.max_by("component", F.struct("count", "component"))
     mixed = (
@@ -274,10 +301,11 @@ def _seat_the_rest(
 def _seat_candidates(visitors: pa.RecordBatch, residents: pa.RecordBatch, ratio: Fraction) -> list:
     """Seat residents that have a candidate at home, and visitors once in each such home."""
     residents = residents.sort_by("home")
-    guest = {name: visitors[name].to_numpy()[:, None] for name in ("size", "rest", "component")}
+    guest = {name: visitors[name].to_numpy()[:, None] for name in (*_MEMBER, "component")}
     host = {name: residents[name].to_numpy() for name in (*guest, "largest", "home")}
     is_due = (guest["component"] < host["component"]) | (host["component"] == host["largest"])
-    at_most = np.minimum(guest["rest"], host["rest"])
+    reach = np.maximum(guest["reach"], host["reach"])
+    at_most = np.minimum(np.minimum(guest["rest"], host["rest"]), reach)
     candidates = is_due & enough_overlap(at_most, guest["size"], host["size"], ratio)
 
     home_starts = run_bounds(host["home"])[:-1]
