@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, sparse
 from tripcast.domain import CLASSES
-from tripcast.functions.vectors import VECTOR_TYPE
+from tripcast.functions.vectors import VECTOR_TYPE, to_sparse
 from tripcast.kernels.blocks import SparseBlock
-from tripcast.kernels.trees import TreeGrower, find_leaves
-from tripcast.models import boosting, selection, validation
+from tripcast.kernels.histograms import Splits, entry_keys, stripe_histograms
+from tripcast.kernels.trees import find_leaves
+from tripcast.models import boosting, selection, split_search, validation
 from tripcast.models.boosting import BoostedTrees, BoostingParams
 from tripcast.models.destinations import NoFeaturesError, TrainingSet
 from tripcast.operators.scaling import FeatureRanges
@@ -57,23 +58,53 @@ def model(rows):
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
-    matrix=arrays(float, (12, 3), elements=st.integers(-2, 2)),
+    bins=arrays(np.uint8, (12, 3), elements=st.integers(0, 4)),
     targets=arrays(float, (2, 12), elements=st.integers(-3, 3)),
-    depth=st.integers(1, 4),
+    node=arrays(int, 12, elements=st.integers(-1, 1)),
 )
-def test_a_tree_takes_the_best_split_and_reports_its_gains(matrix, targets, depth):
-    def error(groups):
-        parts = (targets[:, groups == group] for group in set(groups))
-        return sum(part.var(axis=1).sum() * part.shape[1] for part in parts)
-
-    block = block_of(matrix)
-    grower = TreeGrower(block, depth, min_leaf_weight=1)
-    tree, gains = grower.grow(targets, np.ones(12), lambda: np.array([2, 0, 1]))
-    unsplit = error(np.zeros(12))
-    best = min(error(column > value) for column in matrix.T for value in column)
-    assert len(tree.splits_by_depth()) <= depth
-    assert gains[0] == pytest.approx(unsplit - best, abs=1e-8)
-    assert gains.sum() == pytest.approx(unsplit - error(next(find_leaves([tree], block))), abs=1e-8)
+def test_summed_histograms_give_each_node_its_best_split(bins, targets, node):
+    def gain(own, goes_right):
+        sides = [targets[:, own], targets[:, own & goes_right], targets[:, own & ~goes_right]]
+        whole, *parts = (side.size and side.var(axis=1).sum() * side.shape[1] for side in sides)
+        return whole - sum(parts)
+
+    def histograms(rows):
+        slot, row = np.nonzero((bins[rows] != zero_bins).T)
+        keys = entry_keys(row, slot, bins[rows][row, slot], zero_bins)
+        measures = np.vstack([targets, np.ones((3, 12))])[:, rows]
+        return stripe_histograms(keys, node[rows], 2, measures, first_slots=np.array([0, 2]))
+
+    zero_bins = np.array([0, 2, 4], np.uint8)
+    stripes = zip(histograms(slice(5)), histograms(slice(5, 12)))
+    splits = Splits.best_of([first.plus(second).best_splits(0, 1) for first, second in stripes])
+    achieved = [0, 0]
+    for own, slot, last_left_bin, reported in zip(*splits):
+        achieved[own] = gain(node == own, bins[:, slot] > last_left_bin)
+        assert reported == pytest.approx(achieved[own], abs=1e-4)
+    cuts = [column > value for column in bins.T for value in range(5)]
+    best = [max(gain(node == own, cut) for cut in cuts) for own in range(2)]
+    assert achieved == pytest.approx(best, abs=1e-4)
+
+
+def test_bins_are_exact_for_few_values_and_even_for_many(spark):
+    matrix = np.column_stack([np.resize([-1, 0, 2, 3], 1000), np.arange(-300, 700) / 7])
+    bins = split_search.Bins.fit(as_rows(spark, matrix, [7] * 1000), 1000, 3, max_bins=12)
+    sizes = np.bincount(bins.of(np.ones(1000, int), matrix[:, 1]))
+    assert bins.cut[bins.slot == 0].tolist() == [-0.5, 1, 2.5]
+    assert len(sizes) <= 12 and sizes.max() < 120 and sizes[bins.of_zero()[1]] == 1
+
+
+def test_twelve_flagged_users_among_200_000_get_their_own_destination(spark):
+    flagged = "id % 17000 = 0"
+    values = ", ".join([f"int({flagged})", *(f"pmod(xxhash64(id, {n}), 20)" for n in range(2))])
+    rows = spark.range(200_000).selectExpr(
+        "string(id)",
+        f"IF({flagged}, 9, array(7, 7, 7, 7, 7, 10, 10, 11, 4)[int(pmod(hash(id), 9))]) AS label",
+        f"array({values}) AS dense",
+    ).withColumn("features", to_sparse(F.col("dense")))
+    model = BoostedTrees.fit(rows, 3, BoostingParams(rounds=24))
+    predicted = predict(model.probabilities, rows.where(flagged)).argmax(axis=1)
+    assert [CLASSES[index] for index in predicted] == ["PT"] * 12
 
 
 def test_boosting_learns_a_rule_and_leaves_absent_classes_impossible(spark, model):
@@ -104,26 +135,31 @@ def test_a_leaf_holds_the_newton_step_of_all_its_users(rows):
         assert ensemble.values[0][7, leaf] == pytest.approx(params.learning_rate * step, abs=1e-5)
 
 
-def test_a_fit_is_the_same_in_any_order_and_partitioning(rows, monkeypatch):
-    monkeypatch.setattr(boosting, "SHARD_ROWS", 150)
-    params = BoostingParams(rounds=9)
-    plain = BoostedTrees.fit(rows, N_FEATURES, params).ensemble
-    for name, value in {"PARTITION_ROWS": 150, "TASK_ROWS": 500, "MAX_PARTIAL_SUMS": 2}.items():
-        monkeypatch.setattr(boosting, name, value)
-    scattered = BoostedTrees.fit(rows.orderBy(F.desc("id")), N_FEATURES, params).ensemble
-    np.testing.assert_equal(scattered, plain)
+def test_a_step_limit_and_a_subsample_take_effect(rows):
+    plain = BoostingParams(rounds=1, max_depth=1)
+
+    def steps(**changes):
+        return BoostedTrees.fit(rows, N_FEATURES, plain.updated(changes)).ensemble.values[0]
 
+    assert np.abs(steps(max_delta_step=0.25)).max() == 0.25 * plain.learning_rate
+    at_the_root = (steps(subsample=0.5) - steps())[:, 0]
+    assert 0 < np.abs(at_the_root).max() < 0.02
 
-def test_a_fit_survives_the_loss_of_everything_cached(spark, rows, model, monkeypatch):
-    leaf_values = boosting._leaf_values
 
-    def with_caches_lost(*arguments):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return leaf_values(*arguments)
+def test_a_fit_is_the_same_in_any_order_stripes_and_lanes(rows, monkeypatch):
+    def fit(users):
+        params = BoostingParams(rounds=4, max_depth=3, subsample=0.8)
+        forest = selection.forest_importances(users, list("abcdefgh"), n_trees=6, max_depth=3)
+        return BoostedTrees.fit(users, N_FEATURES, params).ensemble, dict(forest.collect())
 
-    monkeypatch.setattr(boosting, "_leaf_values", with_caches_lost)
-    np.testing.assert_equal(BoostedTrees.fit(rows, N_FEATURES, PARAMS).ensemble, model.ensemble)
+    ensemble, importances = fit(rows)
+    for name, value in {"STRIPE_ROWS": 700, "_GROUP_VALUES": 600, "_TASK_VALUES": 1}.items():
+        monkeypatch.setattr(split_search, name, value)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(selection, "MAX_GROWING_NODES", 64)
+    scattered_ensemble, scattered_importances = fit(rows.orderBy(F.desc("id")))
+    np.testing.assert_equal(scattered_ensemble, ensemble)
+    assert scattered_importances == pytest.approx(importances)
 
 
 def test_a_handful_of_users_without_features_gives_their_frequencies(spark):
@@ -147,6 +183,23 @@ def test_the_forest_ranks_the_deciding_features_first(rows):
     assert set(sorted(names, key=importances.get)[-3:]) == {"x0", "x1", "x2"}
 
 
+@pytest.mark.parametrize("n_users", [16, 40, 4000])
+def test_a_copy_of_the_label_ranks_clearly_first(spark, n_users):
+    chance = np.random.default_rng(n_users)
+    labels = chance.choice([4, 7, 10, 11], n_users, p=[0.15, 0.45, 0.25, 0.15])
+    users = as_rows(spark, np.column_stack([labels, chance.random((n_users, 3))]), labels)
+    importances = dict(selection.forest_importances(users, list("yabc"), n_trees=100).collect())
+    assert importances.pop("y") > 2 * max(importances.values())
+
+
+def test_the_forest_has_exactly_as_many_trees_as_asked(rows):
+    for n_trees in (1, 7):
+        stumps = selection.forest_importances(rows, list("abcdefgh"), n_trees, max_depth=1)
+        votes = [row.importance * n_trees for row in stumps.collect()]
+        assert votes == pytest.approx(np.rint(votes))
+        assert (np.count_nonzero(votes) > 1) == (n_trees > 1)
+
+
 def test_the_feature_that_crosses_the_threshold_is_left_out(spark):
     shares = list(zip("abcde", [0.125, 0.5, 0.0625, 0.25, 0.0625]))
     importances = frame(spark, shares, "feature string, importance double")
@@ -170,6 +223,7 @@ def test_grids_expand_to_every_combination_once():
     "grid, complaint",
     [
         ({"max_dept": [3]}, "unknown boosting parameters"),
+        ({"subsample": [0]}, "subsample cannot be"),
         ({"max_depth": []}, "no candidates"),
         ({"feature_share": [1.5]}, "feature_share cannot be"),
     ],
