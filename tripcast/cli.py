@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,9 @@ from tripcast.plans import (
     exploration,
     features,
     ingestion,
+    retraining,
     scoring,
+    screening,
     training,
     users,
 )
@@ -26,10 +29,12 @@ JOB_MODULES = (
     ingestion,
     audits,
     exploration,
+    screening,
     users,
     activity,
     features,
     training,
+    retraining,
     backtests,
     scoring,
     evaluation,
@@ -37,10 +42,10 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need only a session and a data folder."""
     jobs = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [item.name for item in parameters if item.default is item.empty]
@@ -49,13 +54,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         prog="tripcast", description="Predict where new users will book first."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -72,9 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_dir, n_shown = (options.pop(name) for name in ("job", "result", "show"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     result = job(build_session(settings), **options)
@@ -87,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _reading(default: object) -> dict:
     """How to read an option, going by its default."""
     if default is None:
-        return {"metavar": "FOLDER", "help": "default: a new folder in the shared folder"}
+        return {"metavar": "PATH", "help": "optional; output otherwise goes to the shared folder"}
     described = {"help": "default: %(default)s"}
     if isinstance(default, bool):
         return described | {"action": argparse.BooleanOptionalAction}

@@ -31,7 +31,7 @@ def top_class(scores: Column) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int") - 1
 
 
-def top_classes(scores: Column, k: int) -> Column:
+def top_classes(scores: Column, k: int | Column) -> Column:
     """The ``k`` best classes as an array of (score, index), best first."""
     pairs = F.transform(scores, lambda score, i: F.struct(score.alias("score"), i.alias("index")))
     return F.slice(F.sort_array(pairs, asc=False), 1, k)
@@ -49,7 +49,7 @@ def gain_at(rank: Column, k: int | Column) -> Column:
     return F.when(rank <= k, 1 / F.log2(rank + 1)).otherwise(0.0)
 
 
-def dcg_at(relevance: Column, scores: Column, k: int = 4) -> Column:
+def dcg_at(relevance: Column, scores: Column, k: int | Column = 4) -> Column:
     """DCG at ``k`` for graded relevance, given as an array with one grade per class."""
     gains = F.transform(
         top_classes(scores, k),

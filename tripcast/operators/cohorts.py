@@ -7,7 +7,7 @@ no more than any other.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.domain import CLASSES, NULL_NAME
@@ -60,10 +60,20 @@ def usage_per_user(events: DataFrame, users: DataFrame, by: Sequence[str]) -> Da
     return usage.join(outcomes(users), "user_id")
 
 
-def category_usage(sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """``usage_per_user`` by ``dimension`` and ``category``, null included, from one scan."""
-    classed = sessions.withColumn("device_type", device_class(F.col("device_type")))
-    events = classed.unpivot(["user_id", "secs_elapsed"], list(DIMENSIONS), "dimension", "category")
+def category_usage(
+    sessions: DataFrame,
+    users: DataFrame,
+    dimensions: Sequence[str] = DIMENSIONS,
+    class_devices: bool = True,
+) -> DataFrame:
+    """``usage_per_user`` by ``dimension`` and ``category``, null included, from one scan.
+
+    Any event column can be a dimension; its values as text are the categories.
+    """
+    if class_devices:
+        sessions = sessions.withColumn("device_type", device_class(F.col("device_type")))
+    values = _as_texts(sessions, dimensions)
+    events = sessions.unpivot(["user_id", "secs_elapsed"], values, "dimension", "category")
     return usage_per_user(events, users, ["dimension", "category"])
 
 
@@ -114,10 +124,8 @@ def count_attribute_values(
 
     ``hidden`` names a value to leave out of an attribute; its users still count in the others.
     """
-    texts = [F.col(name).cast("string") for name in attributes]
-    values = users.select("country_destination", *texts).unpivot(
-        "country_destination", list(attributes), "attribute", "category"
-    )
+    texts = _as_texts(users, attributes)
+    values = users.unpivot("country_destination", texts, "attribute", "category")
     for attribute, value in (hidden or {}).items():
         is_hidden = (F.col("attribute") == attribute) & F.col("category").eqNullSafe(value)
         values = values.where(~is_hidden)
@@ -151,3 +159,14 @@ def with_share(
     """Add each aggregated row's share of its group's ``count``; null if that total is 0."""
     total = F.sum(count).over(Window.partitionBy(*within))
     return counts.withColumn(name, F.try_divide(count, total))
+
+
+def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+    """Stop with a clear error unless ``rows`` has all the columns that a caller named."""
+    if unknown := [name for name in names if name not in rows.columns]:
+        raise ValueError(f"unknown columns {unknown}; the known ones are {rows.columns}")
+
+
+def _as_texts(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    require_columns(rows, names)
+    return [F.col(name).cast("string").alias(name) for name in dict.fromkeys(names)]

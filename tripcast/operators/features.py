@@ -75,6 +75,15 @@ class FeatureLayout:
         edges = pairwise(accumulate(map(len, self.blocks.values()), initial=0))
         return {block: range(*edge) for block, edge in zip(self.blocks, edges)}
 
+    @cached_property
+    def input_slots(self) -> dict[str, range]:
+        """The slots of each input: a date or numeric feature, an attribute, or all activity."""
+        widths = dict.fromkeys((*DATE_FEATURES, *NUMERIC_FEATURES), 1)
+        widths |= {name: len(values) for name, values in self.categories.categories.items()}
+        widths["activity"] = len(self.cells.names)
+        edges = pairwise(accumulate(widths.values(), initial=0))
+        return {name: range(*edge) for name, edge in zip(widths, edges)}
+
     def model_slots(self, model_name: str) -> range:
         """The slots that a model may read."""
         first, *_, last = MODEL_BLOCKS[model_name]

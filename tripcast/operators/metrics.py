@@ -4,16 +4,21 @@ Rows are counted per true and predicted class first, and every accuracy is read
 counts, so evaluation is one pass with a tiny shuffle.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from math import log2
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.domain import ALL_USERS_MODEL, CLASSES, SESSION_MODEL
+from tripcast.functions.constants import constant_array
 from tripcast.functions.scores import (
     are_valid_scores,
     blend,
     class_name,
+    dcg_at,
     gain_at,
     rank_of,
     top_class,
@@ -23,6 +28,20 @@ from tripcast.functions.scores import (
 _K = len(CLASSES)
 
 
+class RankingQuality(NamedTuple):
+    """How many users were ranked, and their mean gain; None without users."""
+
+    n_users: int = 0
+    ndcg: float | None = None
+
+
+def checked_depths(depths: Sequence[int]) -> list[int]:
+    """The different depths at which a caller wants rankings cut off; all must be positive."""
+    if not all(isinstance(k, int) and k > 0 for k in depths):
+        raise ValueError(f"depths must be positive integers, not {list(depths)}")
+    return list(dict.fromkeys(depths))
+
+
 def with_valid_scores(scored: DataFrame) -> DataFrame:
     """The rows that hold one number for every class."""
     return scored.where(are_valid_scores(F.col("scores")))
@@ -146,3 +165,34 @@ def class_quality(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .withColumn("recall", F.expr("n_correct / n_users"))
         .select(*keys, "country", "n_users", "n_correct", "recall", "ndcg_5")
     )
+
+
+def with_graded_dcg(
+    rows: DataFrame, relevance: str, scores: str, depths: Sequence[int] = (4,)
+) -> DataFrame:
+    """Repeat each row per depth ``k``, adding ``dcg``, ``ideal_dcg`` and their ratio ``ndcg``.
+
+    ``relevance`` and ``scores`` name arrays of equal length. The ratio is null if the ideal is 0.
+    """
+    grades, k = F.col(relevance), F.col("k")
+    gains = {"dcg": dcg_at(grades, F.col(scores), k), "ideal_dcg": dcg_at(grades, grades, k)}
+    return (
+        rows.withColumn("k", F.explode(constant_array(checked_depths(depths), "int")))
+        .withColumns(gains)
+        .withColumn("ndcg", F.try_divide("dcg", "ideal_dcg"))
+    )
+
+
+def ranking_quality(scored: DataFrame, variant: str, k: int = 5) -> dict[Any, RankingQuality]:
+    """NDCG at ``k`` of rows with ``label`` and ``scores``, for each of a few ``variant`` values.
+
+    Users are counted per rank, so equal rankings give equal figures to the last digit.
+    """
+    users = defaultdict(Counter)
+    for name, rank, n_users in graded(scored).groupBy(variant, "true_rank").count().collect():
+        users[name][rank] = n_users
+    quality = defaultdict(RankingQuality)
+    for name, by_rank in users.items():
+        gain = sum(by_rank[rank] / log2(rank + 1) for rank in range(1, k + 1))
+        quality[name] = RankingQuality(by_rank.total(), gain / by_rank.total())
+    return quality

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripcast.sources.storage import materialize
 
 # Order-preserving bands about 1% wide. The offset lifts the logarithm of every double above 0.
-_BAND = "coalesce(signum(value) * rint((log2(abs(value)) + 1100) * 64), 0)"
+VALUE_BAND = "coalesce(signum(value) * rint((log2(abs(value)) + 1100) * 64), 0)"
 
 
 def exact_quantiles(
@@ -26,7 +26,7 @@ def exact_quantiles(
     counts = materialize(
         values.groupBy(*keys, "value")
         .agg(F.sum("weight").alias("weight"))
-        .select(F.struct(*keys).alias("key"), F.expr(_BAND).alias("band"), "value", "weight")
+        .select(F.struct(*keys).alias("key"), F.expr(VALUE_BAND).alias("band"), "value", "weight")
     )
     # In decimals, a position that is a whole number comes out as one.
     positions = {name: F.expr(f"{q}BD * (n_values - 1)") for name, q in fractions.items()}

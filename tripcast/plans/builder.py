@@ -6,7 +6,7 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.domain import AGE_FILL
-from tripcast.operators.activity import cell_timings, user_profiles
+from tripcast.operators.activity import cell_timings, usable_events, user_profiles
 from tripcast.operators.encoding import CategoryVocabulary, CellVocabulary, count_cells
 from tripcast.operators.features import (
     LAYOUT_FILE,
@@ -26,7 +26,7 @@ class FeatureBuilder:
     """Builds feature tables from one data folder into ``folder``, reducing the event log once.
 
     Without ``with_activity`` the activity block stays empty, which is cheaper and all that the
-    all-users model needs.
+    all-users model needs. ``sessions`` replaces the data folder's event log.
     """
 
     def __init__(
@@ -35,11 +35,13 @@ class FeatureBuilder:
         data_dir: str,
         folder: str | None = None,
         with_activity: bool = True,
+        sessions: DataFrame | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = storage.run_folder(spark, folder)
         self.with_activity = with_activity
+        self._sessions = sessions
         self._reduced_log: DataFrame | None = None
 
     def users(self, cohort: str) -> DataFrame:
@@ -81,7 +83,7 @@ class FeatureBuilder:
         """What the event log contributes to the features of at least ``users``, or of anybody."""
         reduced = self._reduced_log
         if reduced is None:
-            events = read_usable_events(self.spark, self.data_dir)
+            events = self._events()
             if users is not None:
                 ids = users.selectExpr("id AS user_id")
                 events = events.transform(prefilter_by(ids, "user_id"))
@@ -104,12 +106,16 @@ class FeatureBuilder:
 
     def _fit_cells(self) -> CellVocabulary:
         if self._reduced_log is None:
-            events = read_usable_events(self.spark, self.data_dir)
-            self._reduced_log = storage.materialize(self._reduce(events))
+            self._reduced_log = storage.materialize(self._reduce(self._events()))
         if self.with_activity:
             return CellVocabulary.from_profiles(self._reduced_log)
         return CellVocabulary.from_counts(count_cells(self._reduced_log))
 
+    def _events(self) -> DataFrame:
+        if self._sessions is None:
+            return read_usable_events(self.spark, self.data_dir)
+        return usable_events(self._sessions)
+
     def _reduce(self, events: DataFrame) -> DataFrame:
         if self.with_activity:
             return user_profiles(events)

@@ -1,5 +1,7 @@
 """Blending, ranking and judging the class probabilities that models gave to users."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tripcast.operators import metrics
 from tripcast.sources.storage import run_folder
 from tripcast.sources.tables import read_table, write_predictions
 
-NDCG_CUTOFFS = (4, 5)
+NDCG_DEPTHS = (4, 5)
+GRADED_DEPTHS = (1, 4, 10, 20)
 
 
 def blend_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +39,40 @@ def rank_destinations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     )
 
 
-def user_dcg(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_dcg(spark: SparkSession, data_dir: str, depths: Sequence[int] = NDCG_DEPTHS) -> DataFrame:
     """Where each model ranks each user's true destination, and the discounted gain of that."""
-    gains = (gain_at(F.col("true_rank"), k).alias(f"dcg_{k}") for k in NDCG_CUTOFFS)
+    depths = metrics.checked_depths(depths)
+    gains = (gain_at(F.col("true_rank"), k).alias(f"dcg_{k}") for k in depths)
     return _graded(spark, data_dir).select("id", "model_name", "true_rank", *gains)
 
 
-def ndcg_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's mean NDCG at 4 and at 5."""
+def ndcg_score(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = NDCG_DEPTHS
+) -> DataFrame:
+    """Each model's mean NDCG at each depth."""
     gain = gain_at(F.col("true_rank"), F.col("k"))
     return (
         _graded(spark, data_dir)
-        .withColumn("k", F.explode(constant_array(NDCG_CUTOFFS, "int")))
+        .withColumn("k", F.explode(constant_array(metrics.checked_depths(depths), "int")))
         .groupBy("model_name", "k")
         .agg(F.count("*").alias("n_users"), F.avg(gain).alias("ndcg"))
     )
 
 
+def graded_dcg(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = GRADED_DEPTHS
+) -> DataFrame:
+    """Per user, how well the all-users model's order reproduces the session model's preferences.
+
+    The session model's scores serve as graded relevance. ``metrics.with_graded_dcg`` takes any
+    other two columns.
+    """
+    pairs = metrics.pair_models(read_table(spark, data_dir, "class_scores"))
+    both = pairs.where("session_scores IS NOT NULL")
+    gains = metrics.with_graded_dcg(both, "session_scores", "base_scores", depths)
+    return gains.select("id", "k", "dcg", "ideal_dcg", "ndcg")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted destinations for each model, zeros included."""
     confusions = metrics.confusion_counts(_graded(spark, data_dir), ["model_name"])

@@ -68,6 +68,19 @@ NDCG = f"""
     GROUP BY ALL
 """
 
+GRADED_DCG = f"""
+    SELECT id, k, sum(if(place <= k, gain / log2(place + 1), 0)) AS dcg,
+           sum(if(best_place <= k, gain / log2(best_place + 1), 0)) AS ideal_dcg,
+           dcg / nullif(ideal_dcg, 0) AS ndcg
+    FROM (
+        SELECT id, unnest([1, 4, 10, 20]) AS k, pow(2, extra) - 1 AS gain,
+               row_number() OVER (PARTITION BY id ORDER BY base DESC, class_index DESC) AS place,
+               row_number() OVER (PARTITION BY id ORDER BY extra DESC) AS best_place
+        FROM ({_PAIRS}) WHERE extra IS NOT NULL
+    )
+    GROUP BY id, k
+"""
+
 
 def _confusion(models: str) -> str:
     return f"""

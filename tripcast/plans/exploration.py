@@ -1,6 +1,6 @@
 """Exploratory analysis: the tables that show which signals tell destinations apart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,44 +84,60 @@ def label_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.label_events(*_log_and_users(spark, data_dir))
 
 
-def user_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_totals(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """Each labelled user's events and minutes per action type and per device class."""
-    usage = _category_usage(spark, data_dir).where("category IS NOT NULL")
+    usage = _category_usage(spark, data_dir, dimensions).where("category IS NOT NULL")
     keys = ["user_id", "dimension", "category"]
     minutes = to_minutes(F.col("total_secs")).alias("total_minutes")
     return usage.select(*keys, "country_destination", "n_events", minutes)
 
 
-def category_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_domain(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """The action types and device classes of labelled users, in the order of a chart's axis."""
     category = spell_null(F.col("category")).alias("category")
-    values = _category_usage(spark, data_dir).select("dimension", category).distinct()
+    values = _category_usage(spark, data_dir, dimensions).select("dimension", category).distinct()
     return values.orderBy("dimension", "category")
 
 
-def user_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_heterogeneity(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """How many action types and device classes each labelled user touches."""
-    return cohorts.count_touched(_category_usage(spark, data_dir), "country_destination")
+    usage = _category_usage(spark, data_dir, dimensions)
+    return cohorts.count_touched(usage, "country_destination")
 
 
-def activity_medians_by_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_medians_by_booked(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """Median time and events per action type and device class, for bookers and the others."""
-    return cohorts.medians_by_booked(_category_usage(spark, data_dir))
+    return cohorts.medians_by_booked(_category_usage(spark, data_dir, dimensions))
 
 
-def activity_medians_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_medians_by_destination(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """The same medians per destination, on a complete grid that is 0 where nobody took part."""
-    return cohorts.medians_by_destination(_category_usage(spark, data_dir))
+    return cohorts.medians_by_destination(_category_usage(spark, data_dir, dimensions))
 
 
-def heterogeneity_by_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+def heterogeneity_by_booked(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """How many action types and device classes users touch, for bookers and the others."""
-    return cohorts.heterogeneity(_category_usage(spark, data_dir), "booked")
+    return cohorts.heterogeneity(_category_usage(spark, data_dir, dimensions), "booked")
 
 
-def heterogeneity_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def heterogeneity_by_destination(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = cohorts.DIMENSIONS
+) -> DataFrame:
     """How many action types and device classes users touch, destination by destination."""
-    return cohorts.heterogeneity(_category_usage(spark, data_dir), "country_destination")
+    usage = _category_usage(spark, data_dir, dimensions)
+    return cohorts.heterogeneity(usage, "country_destination")
 
 
 def action_usage_by_booked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +217,15 @@ def cell_profile_by_destination(spark: SparkSession, data_dir: str) -> DataFrame
     return cohorts.on_destination_grid(materialize(means), "cell")
 
 
-def attribute_shares_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_shares_by_destination(
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = USER_ATTRIBUTES,
+    hidden: Mapping[str, str] = HIDDEN_VALUES,
+) -> DataFrame:
     """How each attribute's values divide a destination's users, with the bounds of stacked bars."""
     users = read_table(spark, data_dir, "train_users")
-    counts = cohorts.count_attribute_values(users, USER_ATTRIBUTES, HIDDEN_VALUES)
+    counts = cohorts.count_attribute_values(users, attributes, hidden)
     counts = materialize(counts.where("category IS NOT NULL"))
     bar = ["attribute", "country_destination"]
     flow_number = F.expr("IF(attribute = 'signup_flow', try_cast(category AS int), NULL)")
@@ -273,7 +294,7 @@ def exploration_report(
     rows and, as a check figure, the total of one column.
     """
     folder = run_folder(spark, output_dir)
-    usage = materialize(_category_usage(spark, data_dir))
+    usage = materialize(_category_usage(spark, data_dir, cohorts.DIMENSIONS))
     analyses = {
         "population_by_age_and_gender": (
             lambda: population_by_age_and_gender(spark, data_dir),
@@ -309,8 +330,8 @@ def _log_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, data_dir, "sessions"), read_table(spark, data_dir, "train_users")
 
 
-def _category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.category_usage(*_log_and_users(spark, data_dir))
+def _category_usage(spark: SparkSession, data_dir: str, dimensions: Sequence[str]) -> DataFrame:
+    return cohorts.category_usage(*_log_and_users(spark, data_dir), dimensions)
 
 
 def _signup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
