@@ -40,6 +40,12 @@ PAGES = {
         <div class=c>{PARAGRAPHS}<div class=d>Buy now!</div></div>
         <div class=e>{f"<div class=f><b>Reader</b><p>{REMARK}</p></div>" * 3}</div>
         <div class=g><p>All rights reserved.</p></div>""",
+    "generated names": f"""
+        <div class=c1><p>{REMARK}</p></div>
+        <div class="c2 3ad7f"><h2>Late</h2>{PARAGRAPHS.replace("p>", "div>")}</div>
+        <div class=c3><div>{REMARK}</div></div>""",
+    "more comments than article": f"""
+        <div><h1>Late</h1>{PARAGRAPHS}</div><div>{f"<div><p>{REMARK * 3}</p></div>" * 9}</div>""",
     "a layout table": f"""
         <table><tr><td>{MENU}<td><h1>Late</h1>{"<br> <br>".join(STORY)}<td>Buy now!
         <tr><td colspan=3>All rights reserved.</table>""",

@@ -6,14 +6,15 @@ score, which is smoothed along the tree and held against a share of the page's b
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from itertools import compress
 
 from tripcast.llm.kernels.page_blocks import HEADINGS, Block, Element
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The words of a name such as "top-navBar2", but not the letters of a generated one such as "3ad7f".
+_NAME_WORDS = re.compile(r"(?:[A-Z]|(?<![^\W_]))[a-z]++(?!\d[^\W_])")
 
 # Elements, and words of class names, ids and roles, by which pages mark what is not content.
 _FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
@@ -116,10 +117,10 @@ def _locate(elements: list[Element], blocks: list[Block]) -> list[_Place]:
         outer, tag = places[element.parent], element.tag
         # A table cell with several blocks lays the page out, like any other box.
         is_prose = tag in _PROSE and not (tag == "td" and n_blocks[number] > 2)
-        names = _names_of(element)
+        names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role")).split()
         path = paths.setdefault((outer.path, tag, is_prose or tuple(names[:1])), len(paths) + 1)
 
-        is_named = tag == "form" or (tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(names))
+        is_named = tag == "form" or (tag not in HEADINGS and any(map(_names_furniture, names)))
         # Whatever it is called, what holds the title and most of the text wraps the content.
         wraps_content = has_title[number] and 2 * chars[number] > chars[0]
         # An article's headline is content even inside the article's own header.
@@ -134,20 +135,21 @@ def _locate(elements: list[Element], blocks: list[Block]) -> list[_Place]:
     return places
 
 
-def _names_of(element: Element) -> list[str]:
-    """The words of an element's class names, id and role."""
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role")).split()
-    naming = " ".join(name for name in names if not name.startswith(_DESCRIBING))
-    return [word.lower() for word in _NAME_WORDS.findall(naming)]
+def _names_furniture(name: str) -> bool:
+    words = map(str.lower, _NAME_WORDS.findall(name))
+    return not name.startswith(_DESCRIBING) and not _FURNITURE_WORDS.isdisjoint(words)
 
 
 def _smooth(
     elements: list[Element], places: list[_Place], blocks: list[Block], scores: list[float]
 ) -> list[float]:
     """Let headings, lists, tables and quotes share the score of the paragraphs beside them."""
+    with_own_text = {block.element for block in blocks}
+    alike = Counter((elements[number].parent, places[number].path) for number in with_own_text)
     box = list(range(len(elements)))
     for number, element in enumerate(elements):
-        if places[number].is_prose:
+        # Boxes of one kind that stand side by side, each with text of its own, are paragraphs too.
+        if places[number].is_prose or alike[element.parent, places[number].path] > 1:
             box[number] = box[element.parent]
     warmth = [0.0] * len(elements)
     for block, score in zip(blocks, scores):
@@ -157,10 +159,9 @@ def _smooth(
     for number in range(len(elements) - 1, 0, -1):
         if places[parent := elements[number].parent].in_article:
             warmth[parent] = max(warmth[parent], warmth[number])
-    with_own_text = {block.element for block in blocks}
     for number, element in enumerate(elements):
         is_section = places[element.parent].in_article and number not in with_own_text
-        passed = 1 if places[number].is_prose or is_section else _PAST_A_WRAPPER
+        passed = 1 if box[number] != number or is_section else _PAST_A_WRAPPER
         warmth[number] = max(warmth[number], passed * warmth[element.parent])
 
     smoothed = [warmth[block.element] for block in blocks]
