@@ -69,13 +69,13 @@ def test_summed_histograms_give_each_node_its_best_split(bins, targets, node):
         return whole - sum(parts)
 
     def histograms(rows):
-        slot, row = np.nonzero((bins[rows] != zero_bins).T)
-        keys = entry_keys(row, slot, bins[rows][row, slot], zero_bins)
+        slot, row = np.nonzero((bins[rows] != usual_bins).T)
+        keys = entry_keys(row, slot, bins[rows][row, slot], usual_bins)
         measures = np.vstack([targets, np.ones((3, 12))]).T[rows]
         totals = np.array([measures[node[rows] == own].sum(axis=0) for own in range(2)])
         return stripe_histograms(keys, node[rows], measures[:, :3], totals, np.array([0, 2]))
 
-    zero_bins = np.array([0, 2, 4], np.uint8)
+    usual_bins = np.array([0, 2, 4], np.uint8)
     stripes = zip(histograms(slice(5)), histograms(slice(5, 12)))
     splits = Splits.best_of([first.plus(second).best_splits(0, 1) for first, second in stripes])
     achieved = [0, 0]
