@@ -28,7 +28,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How that vocabulary splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 200_000
+_REMEMBERED_PIECES = 340_000
 _REMEMBERED_BYTES = 1 << 23
 
 
@@ -103,7 +103,7 @@ class Tokenizer:
             if (n_bytes := n_bytes + len(data)) > _REMEMBERED_BYTES:
                 n_bytes = 0
                 pieces.clear()
-            return pack((ranks[data],)) if data in ranks else transducer.encode(data)
+            return pack(ranks[data]) if data in ranks else transducer.encode(data)
 
         pieces = Memo(encode_piece, _REMEMBERED_PIECES)
         return pieces

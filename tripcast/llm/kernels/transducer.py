@@ -4,18 +4,19 @@ A sequence of tokens is the encoding of its bytes exactly if every two neighbour
 of theirs (Berglund, Martens and van der Merwe, 2024). A nondeterministic transducer can therefore
 walk a trie of the vocabulary and guess where tokens end. It is determinised by the subset
 construction, one transition at a time as the input asks for it.
+
+A set of guesses follows from the bytes whose tokens are still pending, so those name a state. There
+is a guess for each of their suffixes that begins some token, holding the encoding of what precedes.
 """
 
 from array import array
 from collections.abc import Callable, Hashable, Mapping
-from itertools import pairwise
+from itertools import repeat
 from math import inf
-from os.path import commonprefix
-
-# A guess: the tokens that it has not emitted yet, and the bytes read of the token after them.
-Guess = tuple[tuple[int, ...], bytes]
+from operator import add
 
-MAX_TRANSITIONS = 150_000
+MAX_TRANSITIONS = 600_000
+_ID_BYTES = 4
 _BYTES = [bytes([value]) for value in range(256)]
 
 
@@ -32,9 +33,9 @@ class Memo(dict):
         return value
 
 
-def pack(tokens: tuple[int, ...]) -> bytes:
-    """Token ids as 32-bit integers."""
-    return array("i", tokens).tobytes()
+def pack(token: int) -> bytes:
+    """A token id as a 32-bit integer."""
+    return array("i", [token]).tobytes()
 
 
 class MergeTransducer:
@@ -46,9 +47,10 @@ class MergeTransducer:
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
         self._ranks, self._max_transitions = ranks, max_transitions
-        self._spelling = {rank: token for token, rank in ranks.items()}
+        self._ids = {token: pack(rank) for token, rank in ranks.items()}
+        self._spelling = {packed: token for token, packed in self._ids.items()}
         self._trie = {token[: end + 1] for token in ranks for end in range(len(token))}
-        self._is_encoding = Memo(self._survives_merging, max_transitions)
+        self._is_encoding = Memo(self._survives_merging, max_transitions // 2)
         self._transitions: dict[int, tuple[int, bytes]] = {}
         self._forget_states()
 
@@ -67,47 +69,54 @@ class MergeTransducer:
 
     def flush(self, state: int) -> bytes:
         """The packed ids still owed if the input ends in ``state``."""
-        return pack(self._guesses[state][-1][0])
+        return self._encodings[self._pending[state >> 8]]
 
     def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
-        alive = [
-            (held, longer)
-            for held, partial in self._guesses[state]
-            if (longer := partial + _BYTES[byte]) in self._trie
-        ]
-        # Exactly one guess can end a token here; it goes last.
-        for held, partial in alive:
-            if partial in self._ranks and self._is_encoding[*held[-1:], self._ranks[partial]]:
-                alive.append(((*held, self._ranks[partial]), b""))
+        read = self._pending[state >> 8] + _BYTES[byte]
+        starts = [start for start in range(len(read)) if read[start:] in self._trie]
+        guesses = {start: self._encodings[read[:start]] for start in starts}
+        # Exactly one guess can end a token here, which opens a new guess.
+        for start in starts:
+            token = self._ids.get(read[start:])
+            if token and self._is_encoding[guesses[start][-_ID_BYTES:] + token]:
+                guesses[len(read)] = guesses[start] + token
+                break
+
+        least, greatest = min(guesses.values()), max(guesses.values())
+        certain, n_settled = b"", 0
+        while token := least[len(certain) : len(certain) + _ID_BYTES]:
+            if not greatest.startswith(token, len(certain)):
                 break
-        certain = commonprefix([held for held, _ in alive])
-        guesses = tuple((held[len(certain) :], partial) for held, partial in alive)
+            certain, n_settled = certain + token, n_settled + len(self._spelling[token])
 
-        if len(self._transitions) >= self._max_transitions:
+        if is_full := len(self._transitions) >= self._max_transitions:
             self._forget_states()
-            return self._state_of(guesses), pack(certain)
-        transition = self._transitions[state | byte] = self._state_of(guesses), pack(certain)
+        for start, held in guesses.items():
+            self._encodings.setdefault(read[n_settled:start], held[len(certain) :])
+        transition = self._state_of(read[n_settled:]), certain
+        if not is_full:
+            self._transitions[state | byte] = transition
         return transition
 
-    def _state_of(self, guesses: tuple[Guess, ...]) -> int:
+    def _state_of(self, pending: bytes) -> int:
         """States are multiples of 256, so that a state and a byte make one key."""
-        state = self._states.setdefault(guesses, len(self._states) << 8)
-        self._guesses.setdefault(state, guesses)
-        return state
+        if pending not in self._states:
+            self._states[pending] = len(self._pending) << 8
+            self._pending.append(pending)
+        return self._states[pending]
 
     def _forget_states(self) -> None:
         self._transitions.clear()
-        self._states, self._guesses = {}, {}
-        self._state_of((((), b""),))
+        self._pending, self._states, self._encodings = [b""], {b"": 0}, {b"": b""}
 
-    def _survives_merging(self, tokens: tuple[int, ...]) -> bool:
-        """Whether merging the tokens' bytes, lowest rank and leftmost first, gives them back."""
-        wanted = [self._spelling[token] for token in tokens]
+    def _survives_merging(self, tokens: bytes) -> bool:
+        """Whether merging the bytes of one or two tokens, lowest rank first, gives them back."""
+        wanted = [self._spelling[own] for own in (tokens[:_ID_BYTES], tokens[_ID_BYTES:]) if own]
         parts = [_BYTES[byte] for byte in b"".join(wanted)]
         while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
+            ranks = list(map(self._ranks.get, map(add, parts, parts[1:]), repeat(inf)))
             if (best := min(ranks)) == inf:
                 break
             at = ranks.index(best)
-            parts[at : at + 2] = [self._spelling[best]]
+            parts[at] += parts.pop(at + 1)
         return parts == wanted
