@@ -249,13 +249,13 @@ def _may_link(own: Column, other: Column, similarity: Similarity) -> Column:
 def _with_pivots_and_homes(members: DataFrame) -> DataFrame:
     """A pivot is of the bucket's usual size and has few rarer tokens, like a group's original."""
     usual = members.groupBy("token").agg(F.exp(F.avg(F.log("size"))).alias("usual_size"))
-    oddness = F.struct(F.expr("size - rest + abs(size - usual_size)"), "node")
-    pivot = F.min_by(F.struct(*_MEMBER), oddness).alias("pivot")
-    pivots = members.join(usual, "token").groupBy("token").agg(pivot)
     largest = F.max_by("token", F.struct("n_members", "token"))
     homes = members.groupBy("node").agg(largest.alias("home"))
-    joined = members.join(pivots, "token").join(homes, "node")
-    return joined.select("token", *_MEMBER, "home", "pivot")
+    # With the join by node in between, nothing needs a whole bucket in one task.
+    placed = members.join(usual, "token").join(homes, "node")
+    oddness = F.struct(F.expr("size - rest + abs(size - usual_size)"), "node")
+    pivots = placed.groupBy("token").agg(F.min_by(F.struct(*_MEMBER), oddness).alias("pivot"))
+    return placed.join(pivots, "token").select("token", *_MEMBER, "home", "pivot")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
