@@ -102,12 +102,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     The row with the least ``doc_id`` stays; null ids come last. Rows without words all stay.
     """
     with Workspace(docs.sparkSession) as workspace:
-        _, texts = _classify(docs, similarity, workspace)
-        grouped = texts.where("component_size > 1").select("digest", "component_id", "leads")
-        grouped = workspace.keep(grouped)
-    rows = docs.select(F.struct("*").alias("row"), _digest()).join(grouped, "digest", "left")
-    leaders = rows.where("leads AND row.doc_id <=> component_id").dropDuplicates(["digest"])
-    return rows.where("leads IS NULL").select("row.*").union(leaders.select("row.*"))
+        rows, texts = _classify(docs, similarity, workspace)
+        alike = rows.groupBy("digest", "doc_id").agg(F.count("*").alias("n_alike"))
+        surplus = workspace.keep(
+            alike.join(texts.where("component_size > 1"), "digest")
+            .withColumn("leads", F.expr("leads AND doc_id <=> component_id"))
+            .where("NOT leads OR n_alike > 1")
+            .select(F.struct("digest", "doc_id").alias("key"), "leads")
+        )
+    key = F.struct(_digest(), F.col("doc_id").cast("long").alias("doc_id"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    kept = keyed.join(surplus, "key", "anti")
+    # A leader whose row is repeated has gone with its copies, and one of them must come back.
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.union(keyed.join(repeated, "key", "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _classify(
