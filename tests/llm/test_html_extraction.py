@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.page_layouts import PageMaker
 from tests.llm.support import with_clutter
 from tests.support import by_key, frame, read_rows, shared_data
 from tripcast.llm import jobs
@@ -22,6 +23,7 @@ STORY = [
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)
 MENU = "<ul>" + "<li><a href='/'>Timetables and fares</a>" * 8 + "</ul>"
 REMARK = "I was there too, and frankly, the singing was the worst part of it."
+SIGNED_REMARKS = f"<div><b>Reader</b><p>{REMARK * 3}</p></div>" * 9
 
 
 def main_text(page):
@@ -55,6 +57,43 @@ PAGES = {
     "things unread": f"""
         <title>Tab</title><style>p{{}}</style><script>a = "</p><p>{REMARK}";</script><h1>Late</h1>
         <!-- <p>{REMARK}</p> -->{PARAGRAPHS}<p hidden>{REMARK}<p style="display: none">{REMARK}""",
+    "nameless comments inside the article": f"""
+        <article><h1>Late</h1>{PARAGRAPHS}<section><h3>Your say</h3>{SIGNED_REMARKS}""",
+    "nameless comments inside the main part": f"""
+        <main><div class=a><h1>Late</h1>{PARAGRAPHS}</div><div class=b>{SIGNED_REMARKS}</div>""",
+    "comments as nested articles": f"""
+        <article><h1>Late</h1>{PARAGRAPHS}{f"<article><p>{REMARK}</p></article>" * 3}</article>""",
+    "comments under their heading": f"""
+        <div><h1>Late</h1>{PARAGRAPHS}<h3>2 Comments</h3><ol>{f"<li><p>{REMARK}" * 2}</ol></div>""",
+    "teasers as articles": f"""
+        <div class=a><h1>Late</h1>{PARAGRAPHS}</div>
+        <div class=b>{f"<article><h3><a href=x>More</a></h3><p>{REMARK * 2}</article>" * 6}""",
+    "a heading over links": f"""
+        <article><h1>Late</h1>{PARAGRAPHS}<div><h3>Other crossings</h3>{MENU}</div></article>""",
+    "inline adverts": f"""
+        <article><h1>Late<span class=ad> Buy!</span></h1>{PARAGRAPHS}<ins class=adsbygoogle>Buy!""",
+    "custom elements": f"""
+        <cookie-banner>{REMARK}</cookie-banner><story-body><h1>Late</h1>{PARAGRAPHS}</story-body>
+        <site-footer><p>{REMARK}</p></site-footer>""",
+    "roles and labels": f"""
+        <article><h1>Late</h1>{PARAGRAPHS}<div aria-label=Advertisement><p>{REMARK}</div>
+        <div itemprop=comment><p>{REMARK}</div><div role=dialog><p>{REMARK}</div></article>""",
+    "a headline deep in a header": f"""
+        <article><header><div class=entry-header><h1>Late</h1></div></header>{PARAGRAPHS}""",
+    "a lesser headline under the site's name": f"""
+        <div id=page><header><h1>Ferry News</h1>{MENU}</header>
+        <article><header><h2>Late</h2></header>{PARAGRAPHS}</article></div>""",
+    "the site's name as a headline": f"""
+        <div class=t><h1><a href=/>Ferry News</a></h1></div><div><h1>Late</h1>{PARAGRAPHS}</div>""",
+    "a misleading wrapper without a headline": f"""
+        <div class=content-sidebar-wrap><div><h2>Late</h2>{PARAGRAPHS}</div>
+        <div class=sidebar>{REMARK}</div></div>""",
+    "a misleading name and many comments": f"""
+        <article class="post comments-open"><h1>Late</h1>{PARAGRAPHS}</article>
+        <div id=comments>{SIGNED_REMARKS}</div>""",
+    "an unclosed menu": f"<header><nav>{MENU}<main><article><h1>Late</h1>{PARAGRAPHS}</main>",
+    "an unclosed bookmark": f"<div><a name=top><h1>Late</h1>{PARAGRAPHS}</div>",
+    "a marked and hidden body": f"<body class='ads sidebar' hidden><h1>Late</h1>{PARAGRAPHS}",
 }
 
 
@@ -69,6 +108,35 @@ def test_short_blocks_among_the_paragraphs_stay():
     assert main_text(page) == [*STORY, "Why", "Fog", "Wind", "9", "10", "x = 1", "Oh"]
 
 
+@pytest.mark.parametrize(
+    ("inserted", "texts"),
+    [
+        ("<div class=h><h2>Why</h2></div>", ["Why"]),
+        ("<h2><a href=#why>Why</a></h2>", ["Why"]),
+        ("<div><table><tr><td>9<td>10</table></div>", ["9", "10"]),
+        ("<div><pre>x <span class=comment># one</span></pre></div>", ["x # one"]),
+        ("<section id=social-life><h2>Social life</h2><p>None</section>", ["Social life", "None"]),
+        ("<h2>Comments</h2><p>The captain had none.", ["Comments", "The captain had none."]),
+        ("<p>It left <time-ago>an hour</time-ago> late.", ["It left an hour late."]),
+        (f"<div class=x><p>{REMARK}</p></div>", []),
+    ],
+)
+def test_parts_of_a_story_are_told_from_insertions(inserted, texts):
+    page = f"{MENU}<div><h1>Late</h1>{PARAGRAPHS}{inserted}{PARAGRAPHS}</div>"
+    assert main_text(page) == ["Late", *STORY, *texts, *STORY]
+
+
+def test_a_short_lead_outside_the_body_stays():
+    page = f"{MENU}<div><h1>Late</h1><p>Again.</p><div class=a><p>Alas.</div><div>{PARAGRAPHS}"
+    assert main_text(page) == ["Late", "Again.", "Alas.", *STORY]
+
+
+@pytest.mark.parametrize("marking", ["landmarks", "names", "nothing"])
+def test_nearly_all_random_layouts_give_exactly_their_article(marking):
+    makers = [PageMaker(seed, marking) for seed in range(5000, 5500)]
+    assert sum(main_text(maker.page()) == maker.article for maker in makers) >= 0.98 * len(makers)
+
+
 def test_references_are_decoded_and_inline_markup_leaves_no_trace():
     page = "<p> Fish&nbsp;&amp;\n ch<b>ips<br>&#8364;5 <a href=x>&lt;b&gt;</a><p>Next, please."
     assert main_text(page) == ["Fish & chips €5 <b>", "Next, please."]
@@ -79,7 +147,8 @@ def test_references_are_decoded_and_inline_markup_leaves_no_trace():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <br> <hr> <h1> <article> <svg> </svg> "
-            "<script> </script> <![x <!-- --> <? < > &# &#xD800; text, <p/> <nav> </>".split()
+            "<script> </script> <![x <!-- --> <? < > &# &#xD800; text, <p/> <nav> </> <x-y> </x-y> "
+            "<top-ad> </article> <header> <form> <main> <section> <h3> </h3> Comments".split()
         )
     )
 )

@@ -4,6 +4,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
+
+from tripcast.llm.kernels.page_marks import ADVERT_WORDS, FURNITURE_WORDS, naming_words
+
+# Text with a larger share of links is part of a menu.
+MAX_LINK_SHARE = 0.6
 
 # Elements that hold nothing for a reader.
 _UNREAD = set(
@@ -13,11 +19,15 @@ _UNREAD = set(
 # Elements that have no content and no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-# Elements that begin a new block of text.
-_BLOCKS = HEADINGS | set(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
-    "summary table tbody td tfoot th thead tr ul".split()
+# Elements that hold or structure a text's own blocks.
+PROSE = HEADINGS | set(
+    "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table "
+    "tbody td tfoot th thead tr ul".split()
+)
+# Elements that begin a new block of text: those, and boxes.
+_BLOCKS = PROSE | set(
+    "address article aside center dialog div fieldset footer form header hr legend main menu nav "
+    "section".split()
 )
 # A start tag ends these elements, if they are the innermost open blocks. Any block ends a "p".
 _IMPLIED_ENDS = {
@@ -34,21 +44,38 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Element:
-    """A block element. Elements are listed in page order, so a parent precedes its children."""
+    """A block element with the ``words`` of its names, around the blocks from ``start`` to ``end``.
+
+    Elements are listed in page order, so a parent precedes its children.
+    """
 
     tag: str
     attributes: dict[str, str]
+    words: frozenset[str]
     parent: int
+    start: int = 0
+    end: int = 0
 
 
 @dataclass(slots=True)
 class Block:
     """A run of text directly inside a block element, and how many of its characters are links."""
 
+    number: int
     element: int
     text: str
     link_chars: int
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside links."""
+        return len(self.text) - self.link_chars
+
+    @property
+    def is_link(self) -> bool:
+        """Whether the text is mostly links."""
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
+
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, the page itself first, and its visible blocks of text."""
@@ -56,70 +83,101 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     # Browsers take marked sections for comments, whereas the parser may reject them.
     reader.feed(html.replace("<![", "<!_"))
     reader.close()
-    reader.end_block()
     return reader.elements, reader.blocks
 
 
+class _OpenTag(NamedTuple):
+    """A tag that has not ended, the innermost block element there, and what its content is."""
+
+    tag: str
+    element: int
+    is_unread: bool
+    is_link: bool
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("", {}, 0)], []
-        # Per open tag: its name, the innermost block element, and whether its content is unread.
-        self._open, self._n_open = [("", 0, False)], Counter()
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+        self.elements, self.blocks = [Element("", {}, frozenset(), 0)], []
+        self._open, self._n_open = [_OpenTag("", 0, False, False)], Counter()
+        self._pieces, self._link_chars, self._after_break, self._has_text = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        is_unread = self._open[-1][2]
-        if tag == "br" and not is_unread:
+        if tag == "br" and not self._open[-1].is_unread:
             # One line break is white space; two in a row part paragraphs.
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self._pieces.append(" ")
             self._after_break = True
-        if tag == self._open[-1][0] == "a":
+        if tag == self._open[-1].tag == "a":
             self.handle_endtag("a")
         if tag in _BLOCKS:
             self._end_implied(tag)
-        if tag in _VOID:
-            return
-        attributes = {name: value or "" for name, value in attrs}
-        _, element, is_unread = self._open[-1]
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        if tag in _BLOCKS or tag in _UNREAD:
-            self.elements.append(Element(tag, attributes, element))
-            element = len(self.elements) - 1
-        self._open.append((tag, element, is_unread or tag in _UNREAD or bool(is_hidden)))
-        self._n_open[tag] += 1
+        if tag not in _VOID:
+            self._enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while closed != tag and self._n_open[tag]:
-            if self._open[-1][0] in _BLOCKS:
-                self.end_block()
-            closed = self._open.pop()[0]
-            self._n_open[closed] -= 1
+        while self._n_open[tag] and self._leave() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].is_unread:
             self._pieces.append(data)
-            self._after_break &= data.isspace()
-            if self._n_open["a"]:
+            if not data.isspace():
+                self._after_break, self._has_text = False, True
+            if self._open[-1].is_link:
                 self._link_chars += len(data.strip())
 
-    def end_block(self) -> None:
-        _, element, is_unread = self._open[-1]
-        if not is_unread:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
-            self._pieces, self._link_chars = [], 0
-
     def close(self) -> None:
         super().close()
-        while self._open[-1][2]:
-            self._open.pop()
+        while len(self._open) > 1:
+            self._leave()
+        self._end_block()
+        self.elements[0].end = len(self.blocks)
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        _, element, is_unread, is_link = self._open[-1]
+        words, around = naming_words(tag, attributes), self.elements[element].tag
+        # Outside running text, a custom element or a marked inline one is a box like any other.
+        is_apart = not self._has_text and around not in PROSE
+        is_named = "-" in tag or not FURNITURE_WORDS.isdisjoint(words)
+        is_page = tag in ("html", "body")
+        if tag in _BLOCKS or tag in _UNREAD or (is_apart and is_named and not is_page):
+            self.elements.append(Element(tag, attributes, words, element, len(self.blocks)))
+            element = len(self.elements) - 1
+        elif not is_page:
+            is_unread |= not ADVERT_WORDS.isdisjoint(words)
+        # Scripts reveal a page that is hidden as a whole.
+        is_unread |= tag in _UNREAD or (_is_hidden(attributes) and not is_page)
+        if tag == "a":
+            is_bookmark = around in HEADINGS and attributes.get("href", "").startswith("#")
+            is_link = "name" not in attributes if "href" not in attributes else not is_bookmark
+        self._open.append(_OpenTag(tag, element, is_unread, is_link))
+        self._n_open[tag] += 1
+
+    def _leave(self) -> str:
+        tag, element, *_ = self._open[-1]
+        if element != self._open[-2].element:
+            self._end_block()
+            self.elements[element].end = len(self.blocks)
+        self._open.pop()
+        self._n_open[tag] -= 1
+        return tag
+
+    def _end_block(self) -> None:
+        _, element, is_unread, _ = self._open[-1]
+        if not is_unread:
+            if text := " ".join("".join(self._pieces).split()):
+                link_chars = min(self._link_chars, len(text))
+                self.blocks.append(Block(len(self.blocks), element, text, link_chars))
+            self._pieces, self._link_chars, self._has_text = [], 0, False
 
     def _end_implied(self, tag: str) -> None:
-        self.end_block()
+        self._end_block()
         ended = _IMPLIED_ENDS.get(tag, ())
-        while (innermost := self.elements[self._open[-1][1]].tag) == "p" or innermost in ended:
+        while (innermost := self.elements[self._open[-1].element].tag) == "p" or innermost in ended:
             self.handle_endtag(innermost)
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

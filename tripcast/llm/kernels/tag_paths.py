@@ -2,58 +2,26 @@
 
 Content is long, punctuated text that shares a path from the root; the rest of a page is short and
 scattered over many paths. Text length and punctuation are summed per path and fused into one
-score, which is smoothed along the tree and held against a share of the page's best.
+score, which is smoothed along the tree and in page order, and held against a share of the best.
 """
 
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import compress, takewhile
 
-from tripcast.llm.kernels.page_blocks import HEADINGS, Block, Element
+from tripcast.llm.kernels.page_blocks import HEADINGS, MAX_LINK_SHARE, Block, Element
+from tripcast.llm.kernels.page_parts import Place, locate, without_furniture
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
-# The words of a name such as "top-navBar2", but not the letters of a generated one such as "3ad7f".
-_NAME_WORDS = re.compile(r"(?:[A-Z]|(?<![^\W_]))[a-z]++(?!\d[^\W_])")
-
-# Elements, and words of class names, ids and roles, by which pages mark what is not content.
-_FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "byline comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-# Class names that start so describe a layout or a subject, as "has-sidebar" and "tag-cookies" do.
-_DESCRIBING = ("category-", "has-", "has_", "no-", "tag-", "with-", "with_")
-# Elements that hold or structure a text's own blocks. All others are boxes.
-_PROSE = HEADINGS | set(
-    "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table "
-    "tbody td tfoot th thead tr ul".split()
-)
-
-# A path counts so many times more inside an article, and inside the page's main part: the element
-# that is declared so or that a headline opens.
-_IN_ARTICLE, _IN_MAIN = 6.0, 4.0
+
+# A path counts so many times inside an article, a box that a headline opens, and the declared main
+# part of the page; and so little if it precedes the first such box.
+_IN_ARTICLE, _IN_STORY, _IN_MAIN, _BEFORE_STORY = 6.0, 4.0, 4.0, 0.1
 # So much of a score spreads into a nested box outside an article.
 _PAST_A_WRAPPER = 0.2
-# A headline takes the best score among so many blocks, its own being the first.
-_HEADLINE_REACH = 4
-# Sibling blocks with a larger share of link text are a menu, wherever they stand.
-_MAX_LINK_SHARE = 0.6
-
-
-@dataclass(slots=True)
-class _Place:
-    """Where an element stands: its tag path, and what the page calls the parts that hold it."""
-
-    path: int = 0
-    is_prose: bool = False
-    is_furniture: bool = False
-    in_article: bool = False
-    in_main: bool = False
+# A headline takes the best score among so many blocks after it.
+_HEADLINE_REACH = 3
 
 
 @dataclass(slots=True)
@@ -75,83 +43,60 @@ class _PathTotals:
 
 def content_blocks(elements: list[Element], blocks: list[Block], share: float) -> list[Block]:
     """The blocks whose smoothed path score is at least ``share`` of the best."""
-    places = _locate(elements, blocks)
-    blocks = [block for block in blocks if not places[block.element].is_furniture]
-    totals = defaultdict(_PathTotals)
-    for block in blocks:
-        own = totals[places[block.element].path]
+    places = locate(elements, blocks)
+    blocks = without_furniture(elements, places, blocks)
+    scores = _path_scores(elements, places, blocks)
+    if not any(scores):
+        return []
+    box, least = _boxes(elements, places, blocks), share * max(scores)
+    smoothed = _smooth_along_tree(elements, places, box, blocks, scores)
+    _smooth_in_page_order(elements, places, box, blocks, scores, smoothed)
+    in_menu = _in_menus(elements, blocks)
+    chosen = [own for own, score, no in zip(blocks, smoothed, in_menu) if score >= least and not no]
+    while len(chosen) > 1 and _heads_something(elements, chosen[-1]):
+        chosen.pop()
+    return chosen
+
+
+def _path_scores(elements: list[Element], places: list[Place], blocks: list[Block]) -> list[float]:
+    """The fused score of each block's path, weighed by the part of the page that it stands in."""
+    stands, totals = [places[block.element] for block in blocks], defaultdict(_PathTotals)
+    for block, at in zip(blocks, stands):
+        own = totals[at.path]
         own.chars += len(block.text)
         own.link_chars += block.link_chars
         own.marks += len(_PUNCTUATION.findall(block.text))
         own.parents.add(elements[block.element].parent)
-
     fused = {path: own.fused() for path, own in totals.items()}
-    stands = (places[block.element] for block in blocks)
-    scores = [fused[at.path] * _IN_ARTICLE**at.in_article * _IN_MAIN**at.in_main for at in stands]
-    least = share * max(scores, default=0)
-    smoothed, in_menu = _smooth(elements, places, blocks, scores), _in_menus(elements, blocks)
-    chosen = (score >= least > 0 and not is_link for score, is_link in zip(smoothed, in_menu))
-    return list(compress(blocks, chosen))
-
-
-def _locate(elements: list[Element], blocks: list[Block]) -> list[_Place]:
-    chars, n_blocks = [0] * len(elements), [0] * len(elements)
-    for block in blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-        n_blocks[block.element] += 1
-    is_main = [own.tag == "main" or own.attributes.get("role") == "main" for own in elements]
-    has_title, headline_chars = [own.tag in ("h1", "main") for own in elements], {}
-    for number in range(len(elements) - 1, 0, -1):
-        parent = elements[number].parent
-        chars[parent] += chars[number]
-        n_blocks[parent] += n_blocks[number]
-        has_title[parent] |= has_title[number]
-        headline = chars[number] if elements[number].tag == "h1" else headline_chars.get(number)
-        if headline and chars[number] > 2 * headline:
-            is_main[number] = True
-        elif headline:
-            headline_chars[parent] = headline
-
-    places, paths = [_Place()], {}
-    for number, element in enumerate(elements[1:], 1):
-        outer, tag = places[element.parent], element.tag
-        # A table cell with several blocks lays the page out, like any other box.
-        is_prose = tag in _PROSE and not (tag == "td" and n_blocks[number] > 2)
-        names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role")).split()
-        path = paths.setdefault((outer.path, tag, is_prose or tuple(names[:1])), len(paths) + 1)
-
-        is_named = tag == "form" or (tag not in HEADINGS and any(map(_names_furniture, names)))
-        # Whatever it is called, what holds the title and most of the text wraps the content.
-        wraps_content = has_title[number] and 2 * chars[number] > chars[0]
-        # An article's headline is content even inside the article's own header.
-        is_headline = tag == "h1" and elements[element.parent].tag == "header"
-        above = places[elements[element.parent].parent]
-        around = above if is_headline and (above.in_article or above.in_main) else outer
-        is_marked = tag in _FURNITURE_TAGS or (is_named and not wraps_content)
-
-        is_article = tag == "article" or element.attributes.get("itemprop") == "articleBody"
-        within = is_article or outer.in_article, is_main[number] or outer.in_main
-        places.append(_Place(path, is_prose, is_marked or around.is_furniture, *within))
-    return places
-
-
-def _names_furniture(name: str) -> bool:
-    words = map(str.lower, _NAME_WORDS.findall(name))
-    return not name.startswith(_DESCRIBING) and not _FURNITURE_WORDS.isdisjoint(words)
-
-
-def _smooth(
-    elements: list[Element], places: list[_Place], blocks: list[Block], scores: list[float]
-) -> list[float]:
-    """Let headings, lists, tables and quotes share the score of the paragraphs beside them."""
+
+    weights = [_IN_ARTICLE**at.in_article * _IN_MAIN**at.in_main for at in stands]
+    opening = next((number for number, at in enumerate(stands) if at.story), 0)
+    weights[:opening] = [own if own > 1 else _BEFORE_STORY for own in weights[:opening]]
+    return [fused[at.path] * own * _IN_STORY ** bool(at.story) for at, own in zip(stands, weights)]
+
+
+def _boxes(elements: list[Element], places: list[Place], blocks: list[Block]) -> list[int]:
+    """For each element, the box in which it is a paragraph or the like; else the element itself."""
     with_own_text = {block.element for block in blocks}
     alike = Counter((elements[number].parent, places[number].path) for number in with_own_text)
     box = list(range(len(elements)))
-    for number, element in enumerate(elements):
+    for number, (element, place) in enumerate(zip(elements, places)):
+        is_chapter = element.tag == "section" and places[element.parent].story
         # Boxes of one kind that stand side by side, each with text of its own, are paragraphs too.
-        if places[number].is_prose or alike[element.parent, places[number].path] > 1:
+        if place.is_prose or is_chapter or alike[element.parent, place.path] > 1:
             box[number] = box[element.parent]
-    warmth = [0.0] * len(elements)
+    return box
+
+
+def _smooth_along_tree(
+    elements: list[Element],
+    places: list[Place],
+    box: list[int],
+    blocks: list[Block],
+    scores: list[float],
+) -> list[float]:
+    """Let headings, lists, tables and quotes share the score of the paragraphs beside them."""
+    with_own_text, warmth = {block.element for block in blocks}, [0.0] * len(elements)
     for block, score in zip(blocks, scores):
         warmth[box[block.element]] = max(warmth[box[block.element]], score)
 
@@ -163,12 +108,36 @@ def _smooth(
         is_section = places[element.parent].in_article and number not in with_own_text
         passed = 1 if box[number] != number or is_section else _PAST_A_WRAPPER
         warmth[number] = max(warmth[number], passed * warmth[element.parent])
-
-    smoothed = [warmth[block.element] for block in blocks]
+    return [warmth[block.element] for block in blocks]
+
+
+def _smooth_in_page_order(
+    elements: list[Element],
+    places: list[Place],
+    box: list[int],
+    blocks: list[Block],
+    scores: list[float],
+    smoothed: list[float],
+) -> None:
+    """Raise ``smoothed`` for headlines, and for the prose from there to the best path's last box.
+
+    Paragraphs that lie deeper in boxes than the best ones, or are no sentences, are insertions.
+    """
+    best, tags = max(scores), [elements[block.element].tag for block in blocks]
+    body = list(compress(blocks, (score == best for score in scores)))
+    lead = places[body[0].element]
+    start = elements[lead.story or box[body[0].element]].start
+    end = elements[box[body[-1].element]].end
     for number, block in enumerate(blocks):
-        if elements[block.element].tag == "h1":
-            smoothed[number] = max(smoothed[number : number + _HEADLINE_REACH])
-    return smoothed
+        at = places[block.element]
+        is_running_text = at.depth <= lead.depth and _PUNCTUATION.search(block.text[-2:])
+        if start <= block.number < end and at.is_prose and (tags[number] != "p" or is_running_text):
+            smoothed[number] = best
+
+    for number in (number for number, tag in enumerate(tags) if tag == "h1"):
+        ahead = range(len(blocks))[number + 1 : number + 1 + _HEADLINE_REACH]
+        reached = takewhile(lambda other: tags[other] != "h1", ahead)
+        smoothed[number] = max(smoothed[other] for other in (number, *reached))
 
 
 def _in_menus(elements: list[Element], blocks: list[Block]) -> list[bool]:
@@ -176,8 +145,14 @@ def _in_menus(elements: list[Element], blocks: list[Block]) -> list[bool]:
     kinds = [(elements[block.element].tag, elements[block.element].parent) for block in blocks]
     excess = defaultdict(float)
     for kind, block in zip(kinds, blocks):
-        excess[kind] += block.link_chars - _MAX_LINK_SHARE * len(block.text)
+        excess[kind] += block.link_chars - MAX_LINK_SHARE * len(block.text)
     return [
         excess[kind] > 0 and block.link_chars > 0 and kind[0] != "h1"
         for kind, block in zip(kinds, blocks)
     ]
+
+
+def _heads_something(elements: list[Element], block: Block) -> bool:
+    """Whether a block is a heading with more after it in its box."""
+    element = elements[block.element]
+    return element.tag in HEADINGS and element.end < elements[element.parent].end
