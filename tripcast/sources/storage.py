@@ -57,9 +57,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **parquet_options: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return what was written."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**parquet_options).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
