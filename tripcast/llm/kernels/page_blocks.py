@@ -18,6 +18,8 @@ _UNREAD = set(
 )
 # Elements that have no content and no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that only style text. Pages often end them in another block than they start in.
+_STYLING = set("b big em font i s small strong u".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold or structure a text's own blocks.
 PROSE = HEADINGS | set(
@@ -113,7 +115,7 @@ class _Reader(HTMLParser):
             self.handle_endtag("a")
         if tag in _BLOCKS:
             self._end_implied(tag)
-        if tag not in _VOID:
+        if tag not in _VOID and (attrs or tag not in _STYLING):
             self._enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:

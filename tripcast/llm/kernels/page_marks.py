@@ -27,6 +27,8 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORDS = re.compile(r"(?:[A-Z]|(?<![^\W_]))[a-z]++(?!\d[^\W_])")
 # Class names that start so describe a layout or a subject, as "has-sidebar" and "tag-cookies" do.
 _DESCRIBING = ("category-", "has-", "has_", "long-", "no-", "tag-", "with-", "with_")
+# Those that end so state a setting, as "share-enabled" does.
+_SETTINGS = ("-disabled", "-enabled", "-free")
 
 
 def naming_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
@@ -41,5 +43,6 @@ def naming_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
 
 @lru_cache(maxsize=4096)
 def _words_of(name: str) -> frozenset[str]:
-    words = () if name.startswith(_DESCRIBING) else _NAME_WORDS.findall(name)
-    return frozenset(map(str.lower, words))
+    if name.startswith(_DESCRIBING) or name.endswith(_SETTINGS):
+        return frozenset()
+    return frozenset(map(str.lower, _NAME_WORDS.findall(name.lower() if name.isupper() else name)))

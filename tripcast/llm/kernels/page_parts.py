@@ -1,7 +1,7 @@
 """Where each element of a page stands: on which tag path, and in which part of the page."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress, pairwise
 
@@ -67,46 +67,63 @@ def without_furniture(
 ) -> list[Block]:
     """The blocks outside marked furniture, and outside the comments and teasers after a text."""
     stays = [not places[block.element].is_furniture for block in blocks]
-    before = [0, *accumulate(block.plain_chars * own for block, own in zip(blocks, stays))]
-    appendices = []
+    unmarked = list(compress(blocks, stays))
+    headline = next((own.number for own in unmarked if elements[own.element].tag == "h1"), 0)
+    paragraphs = (
+        own.number
+        for own in unmarked
+        if own.plain_chars > _LABEL_CHARS and elements[own.element].tag not in HEADINGS
+    )
+    first_paragraph = next((number for number in paragraphs if number >= headline), len(blocks))
+    appendices = [*_listed_entries(elements, places, blocks, stays), *_announced(elements, blocks)]
+    for start, end in appendices:
+        if start > first_paragraph:
+            stays[start:end] = [False] * (end - start)
+    return list(compress(blocks, stays))
+
+
+def _listed_entries(
+    elements: list[Element], places: list[Place], blocks: list[Block], stays: list[bool]
+) -> Iterator[tuple[int, int]]:
+    """The block ranges of sibling boxes that are all lesser articles, or text under a name."""
+    chars = _totals(elements, (block.plain_chars * own for block, own in zip(blocks, stays)))
+    n_headlines = _totals(elements, (elements[block.element].tag == "h1" for block in blocks))
+
+    def is_entry(number: int) -> bool:
+        box, at = elements[number], places[number]
+        if box.tag == "article" or box.end - box.start < 2:
+            return box.tag == "article"
+        first, second = blocks[box.start : box.start + 2]
+        label, body = elements[first.element], elements[second.element]
+        if at.story or at.in_article:
+            # A story's own parts may open with a short paragraph or a linked heading.
+            is_like_body = (label.tag, label.attributes) == (body.tag, body.attributes)
+            if is_like_body or box.tag == "section":
+                return False
+        is_short = len(first.text) <= _LABEL_CHARS and not first.text.endswith((".", "!", "?"))
+        return not first.plain_chars or (is_short and (label.tag == "p" or label.tag not in PROSE))
 
     alike = defaultdict(list)
-    for element, place in zip(elements[1:], places[1:]):
-        if not place.is_prose and before[element.end] > before[element.start]:
-            alike[element.parent, element.tag].append(element)
+    for number, element in enumerate(elements[1:], 1):
+        if chars[number] and not places[number].is_prose and not n_headlines[number]:
+            alike[element.parent, element.tag].append(number)
     for (parent, tag), boxes in alike.items():
-        if len(boxes) > 1 and all(_is_entry(box, elements, blocks) for box in boxes):
-            chars = sum(before[box.end] - before[box.start] for box in boxes)
-            around = before[elements[parent].end] - before[elements[parent].start]
-            follows_text = 2 * before[boxes[0].start] >= chars / len(boxes)
-            if follows_text and (tag == "article" or chars >= _LIST_SHARE * around):
-                appendices += [(box.start, box.end) for box in boxes]
+        fill_parent = sum(chars[box] for box in boxes) >= _LIST_SHARE * chars[parent]
+        if len(boxes) > 1 and (fill_parent or tag == "article") and all(map(is_entry, boxes)):
+            yield from ((elements[box].start, elements[box].end) for box in boxes)
+
 
+def _announced(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int]]:
+    """The block ranges of headings such as "3 comments", each with the box or list after it."""
     for block, following in pairwise(blocks):
         heading, below = elements[block.element], elements[following.element]
+        if heading.tag not in HEADINGS or not page_marks.APPENDIX_HEADING.fullmatch(block.text):
+            continue
+        while below.parent > heading.parent:
+            below = elements[below.parent]
         # Plain paragraphs under such a heading are a chapter of the text.
-        is_chapter = below.tag == "p" and below.parent == heading.parent
-        if heading.tag in HEADINGS and before[block.number] and not is_chapter:
-            if page_marks.APPENDIX_HEADING.fullmatch(block.text):
-                while below.parent > heading.parent:
-                    below = elements[below.parent]
-                is_beside = below.parent == heading.parent
-                appendices.append((block.number, below.end if is_beside else following.number))
-
-    for start, end in appendices:
-        stays[start:end] = [False] * (end - start)
-    return list(compress(blocks, stays))
-
-
-def _is_entry(box: Element, elements: list[Element], blocks: list[Block]) -> bool:
-    """Whether a box is like a comment or teaser: a lesser article, or text under a name or link."""
-    first = blocks[box.start]
-    tag = elements[first.element].tag
-    if box.tag == "article":
-        return tag != "h1"
-    is_label = len(first.text) <= _LABEL_CHARS and not first.text.endswith((".", "!", "?"))
-    is_name = is_label and (tag == "p" or tag not in PROSE)
-    return box.end - box.start > 1 and (is_name or not first.plain_chars)
+        if below.parent == heading.parent and below.tag != "p":
+            yield block.number, below.end
 
 
 def _marks(elements: list[Element], blocks: list[Block]) -> list[frozenset[str]]:
