@@ -6,7 +6,7 @@ its texts need them and keeps from one task to the next.
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -15,28 +15,27 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import broadcast, convert_columns, valid_text, with_measures
 from tripcast.llm.kernels.arrays import as_bytes, bounds_of
-from tripcast.llm.kernels.transducer import Memo, MergeTransducer, pack
+from tripcast.llm.kernels.pieces import SPLIT_PATTERN, splitter
+from tripcast.llm.kernels.transducer import MergeTransducer
 from tripcast.llm.kernels.utf8 import Utf8Stream
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# How that vocabulary splits a text into the pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 340_000
-_REMEMBERED_BYTES = 1 << 23
+# Pieces of up to so many bytes pass through the transducer side by side, so many at a time.
+_SHORT_PIECE, _PIECES_AT_ONCE = 32, 1 << 15
 
 
 @dataclass(frozen=True)
 class Tokenizer:
     """A vocabulary, whose ranks are both ids and merge priorities, and its split pattern.
 
-    There are no special tokens: their spellings are ordinary text.
+    There are no special tokens: their spellings are ordinary text. The pattern's letters and
+    numbers are those of the Unicode version that the installed ``regex`` knows.
     """
 
     ranks: Mapping[bytes, int]
@@ -58,10 +57,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
-        split, known = regex.compile(self.pattern).findall, self._pieces
-        packed = [b"".join(map(known.__getitem__, split(text or ""))) for text in texts.to_pylist()]
-        bounds = bounds_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        pieces = self._split(texts)
+        different = pieces.flatten().dictionary_encode()
+        ids = self._encode_pieces(different.dictionary).take(different.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode_stream(self, chunks: Iterable[Sequence[int] | pa.Array]) -> Iterator[str]:
         """The text that each arriving chunk of ids completes, and then whatever was left open.
@@ -80,6 +79,24 @@ class Tokenizer:
         stream = Utf8Stream()
         return [stream.feed(row.tobytes()) + stream.finish() for row in np.split(data, ends)[1:-1]]
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is itself a token is taken whole; the transducer reads all others."""
+        tokens, token_ids = self._whole_tokens
+        token_of = pc.index_in(pieces, tokens)
+        is_whole = np.asarray(token_of.is_valid())
+        is_long = pc.binary_length(pieces).to_numpy() > _SHORT_PIECE
+        kinds = is_whole, ~is_whole & is_long, ~is_whole & ~is_long
+        whole, long, short = map(np.flatnonzero, kinds)
+
+        packed = map(self._transducer.encode, pieces.take(long).to_pylist())
+        parts = [
+            token_ids.take(token_of.take(whole)),
+            pa.array([np.frombuffer(ids, np.int32) for ids in packed], token_ids.type),
+        ]
+        for block in np.array_split(short, 1 + len(short) // _PIECES_AT_ONCE):
+            parts.append(self._transducer.encode_together(pieces.take(block)))
+        return pa.concat_arrays(parts).take(np.concatenate([whole, long, short]).argsort())
+
     def _spell(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         unknown = len(self._spellings) - 1
         ids = ids.fill_null(unknown).to_numpy()
@@ -93,20 +110,17 @@ class Tokenizer:
         return pa.array(spellings, pa.large_binary())
 
     @cached_property
-    def _pieces(self) -> Memo:
-        """The packed ids of pieces. Recent ones are remembered, within a number and a size."""
-        ranks, transducer, n_bytes = self.ranks, MergeTransducer(self.ranks), 0
-
-        def encode_piece(piece: str) -> bytes:
-            nonlocal n_bytes
-            data = piece.encode()
-            if (n_bytes := n_bytes + len(data)) > _REMEMBERED_BYTES:
-                n_bytes = 0
-                pieces.clear()
-            return pack(ranks[data]) if data in ranks else transducer.encode(data)
-
-        pieces = Memo(encode_piece, _REMEMBERED_PIECES)
-        return pieces
+    def _split(self) -> Callable[[pa.Array], pa.ListArray]:
+        return splitter(self.pattern)
+
+    @cached_property
+    def _whole_tokens(self) -> tuple[pa.Array, pa.ListArray]:
+        ids = pa.array([[rank] for rank in self.ranks.values()], pa.list_(pa.int32()))
+        return pa.array(list(self.ranks), pa.large_binary()), ids
+
+    @cached_property
+    def _transducer(self) -> MergeTransducer:
+        return MergeTransducer(self.ranks)
 
 
 def encode_texts(

@@ -15,15 +15,24 @@ from itertools import repeat
 from math import inf
 from operator import add
 
-MAX_TRANSITIONS = 600_000
+import numpy as np
+import pyarrow as pa
+
+from tripcast.llm.kernels.arrays import as_bytes, bounds_of, ranges
+from tripcast.llm.kernels.hashing import GOLDEN
+
+MAX_TRANSITIONS = 900_000
 _ID_BYTES = 4
 _BYTES = [bytes([value]) for value in range(256)]
+# A symbol is a byte or the end of a piece. A state leaves room for one, so that both make one key.
+_END, _SYMBOL_BITS = 256, 9
+_SLOT_BITS = 21
 
 
 class Memo(dict):
     """The values of a function, computed on demand and forgotten when there are too many."""
 
-    def __init__(self, function: Callable, limit: int):
+    def __init__(self, function: Callable, limit: float = inf):
         self._function, self._limit = function, limit
 
     def __missing__(self, key: Hashable):
@@ -50,8 +59,8 @@ class MergeTransducer:
         self._ids = {token: pack(rank) for token, rank in ranks.items()}
         self._spelling = {packed: token for token, packed in self._ids.items()}
         self._trie = {token[: end + 1] for token in ranks for end in range(len(token))}
-        self._is_encoding = Memo(self._survives_merging, max_transitions // 2)
-        self._transitions: dict[int, tuple[int, bytes]] = {}
+        self._is_encoding = Memo(self._survives_merging, max_transitions // 3)
+        self._transitions = Memo(self._add_transition)
         self._forget_states()
 
     def encode(self, piece: bytes) -> bytes:
@@ -59,20 +68,64 @@ class MergeTransducer:
         state, output = self.feed(piece)
         return output + self.flush(state)
 
+    def encode_together(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of a bounded number of short pieces, which all advance by one symbol per step."""
+        if len(self._transitions) >= self._max_transitions:
+            self._forget_states()
+        if self._recent is None:
+            self._recent = np.full((1 << _SLOT_BITS, 2), -1)
+        data, bounds = as_bytes(pieces)
+        symbols = np.insert(data.astype(np.int16), bounds[1:], _END)
+        bounds = bounds + np.arange(len(bounds))
+
+        taken = np.empty(len(symbols), np.int64)
+        positions, states = bounds[:-1], np.zeros(len(pieces), np.int64)
+        while len(positions):
+            taken[positions] = self._look_up(states | symbols[positions])
+            positions = positions[symbols[positions] != _END]
+            positions, states = positions + 1, np.asarray(self._targets)[taken[positions]]
+
+        starts, ends = np.asarray(self._output_bounds)[[taken, taken + 1]]
+        ids = np.asarray(self._outputs)[ranges(starts, ends - starts)]
+        return pa.ListArray.from_arrays(bounds_of(ends - starts)[bounds], ids)
+
     def feed(self, data: bytes, state: int = 0) -> tuple[int, bytes]:
         """Go on from the latest state; give the next one and the packed ids now certain."""
-        transitions, output = self._transitions, []
+        output = array("i")
         for byte in data:
-            state, emitted = transitions.get(state | byte) or self._determinise(state, byte)
-            output.append(emitted)
-        return state, b"".join(output)
+            if len(self._transitions) >= self._max_transitions:
+                state = self._forget_all_but(state)
+            number = self._transitions[state | byte]
+            output += self._outputs[self._output_bounds[number] : self._output_bounds[number + 1]]
+            state = self._targets[number]
+        return state, output.tobytes()
 
     def flush(self, state: int) -> bytes:
         """The packed ids still owed if the input ends in ``state``."""
-        return self._encodings[self._pending[state >> 8]]
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
-        read = self._pending[state >> 8] + _BYTES[byte]
+        return self._encodings[self._pending[state >> _SYMBOL_BITS]]
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of many transitions. A table of the last one in each hash slot has most."""
+        slots = (keys.view(np.uint64) * np.uint64(GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64)
+        stored_keys, numbers = self._recent.take(slots, axis=0).T
+        missed = np.flatnonzero(stored_keys != keys)
+        numbers[missed] = [self._transitions[key] for key in keys[missed].tolist()]
+        self._recent[slots[missed]] = np.column_stack([keys[missed], numbers[missed]])
+        return numbers
+
+    def _add_transition(self, key: int) -> int:
+        """Build the transition of a state and a symbol, and give its number."""
+        state, symbol = divmod(key, 1 << _SYMBOL_BITS)
+        if symbol == _END:
+            target, emitted = 0, self._encodings[self._pending[state]]
+        else:
+            target, emitted = self._determinise(self._pending[state] + _BYTES[symbol])
+        self._targets.append(target)
+        self._outputs.frombytes(emitted)
+        self._output_bounds.append(len(self._outputs))
+        return len(self._targets) - 1
+
+    def _determinise(self, read: bytes) -> tuple[int, bytes]:
         starts = [start for start in range(len(read)) if read[start:] in self._trie]
         guesses = {start: self._encodings[read[:start]] for start in starts}
         # Exactly one guess can end a token here, which opens a new guess.
@@ -89,26 +142,30 @@ class MergeTransducer:
                 break
             certain, n_settled = certain + token, n_settled + len(self._spelling[token])
 
-        if is_full := len(self._transitions) >= self._max_transitions:
-            self._forget_states()
         for start, held in guesses.items():
             self._encodings.setdefault(read[n_settled:start], held[len(certain) :])
-        transition = self._state_of(read[n_settled:]), certain
-        if not is_full:
-            self._transitions[state | byte] = transition
-        return transition
+        return self._state_of(read[n_settled:]), certain
 
     def _state_of(self, pending: bytes) -> int:
-        """States are multiples of 256, so that a state and a byte make one key."""
         if pending not in self._states:
-            self._states[pending] = len(self._pending) << 8
+            self._states[pending] = len(self._pending) << _SYMBOL_BITS
             self._pending.append(pending)
         return self._states[pending]
 
     def _forget_states(self) -> None:
         self._transitions.clear()
+        self._recent = None
+        self._targets, self._outputs, self._output_bounds = array("q"), array("i"), array("q", [0])
         self._pending, self._states, self._encodings = [b""], {b"": 0}, {b"": b""}
 
+    def _forget_all_but(self, state: int) -> int:
+        """Keep one state with its guesses, and give its new name."""
+        pending, known = self._pending[state >> _SYMBOL_BITS], self._encodings
+        self._forget_states()
+        heads = (pending[:end] for end in range(len(pending) + 1))
+        self._encodings |= {head: known[head] for head in heads if head in known}
+        return self._state_of(pending)
+
     def _survives_merging(self, tokens: bytes) -> bool:
         """Whether merging the bytes of one or two tokens, lowest rank first, gives them back."""
         wanted = [self._spelling[own] for own in (tokens[:_ID_BYTES], tokens[_ID_BYTES:]) if own]
