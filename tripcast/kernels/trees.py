@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from tripcast.kernels.blocks import SparseBlock
+from tripcast.kernels.blocks import SparseBlock, gather
 
 
 class Tree(NamedTuple):
@@ -47,9 +47,9 @@ class Tree(NamedTuple):
         """The leaf that each of ``rows`` ends in, by default all, with a column for every slot."""
         row_start = (np.arange(len(matrix)) if rows is None else rows) * matrix.shape[1]
         node, values = np.zeros(len(row_start), int), matrix.ravel()
-        while (threshold := self.threshold.take(node)).min(initial=np.inf) < np.inf:
-            compared = values.take(row_start + self.slot.take(node))
-            node = self.child.take(node) + (compared > threshold)
+        for _ in self.splits_by_depth():
+            compared = gather(values, row_start + gather(self.slot, node))
+            node = gather(self.child, node) + (compared > gather(self.threshold, node))
         return node
 
 

@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than many small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers reuse the memory of NumPy's temporaries instead of mapping it anew each time.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),
 }
 
 
