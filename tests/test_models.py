@@ -1,5 +1,7 @@
 """Trees, boosting, feature selection and grids, on made-up data with a known rule."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from tests.support import frame, sparse
 from tripcast.domain import CLASSES
 from tripcast.functions.vectors import VECTOR_TYPE, to_sparse
 from tripcast.kernels.blocks import SparseBlock
-from tripcast.kernels.histograms import Splits, entry_keys, stripe_histograms
+from tripcast.kernels.histograms import GRAIN, Histogram, Splits, entry_keys, stripe_histograms
 from tripcast.kernels.trees import find_leaves
 from tripcast.models import boosting, selection, split_search, validation
 from tripcast.models.boosting import BoostedTrees, BoostingParams
@@ -87,6 +89,20 @@ def test_summed_histograms_give_each_node_its_best_split(bins, targets, node):
     assert achieved == pytest.approx(best, abs=1e-4)
 
 
+@pytest.mark.parametrize("n_rows", [0, 5000])
+def test_a_histogram_travels_in_a_fraction_of_its_size_and_loses_nothing(n_rows):
+    chance = np.random.default_rng(n_rows)
+    bins = chance.integers(1, 64, n_rows, np.uint8)
+    keys = entry_keys(np.arange(n_rows), np.zeros(n_rows, int), bins, np.zeros(1, np.uint8))
+    amounts = chance.integers(-2000, 2000, (n_rows, 13)) * GRAIN
+    amounts[:1] = -(2.0**20)
+    node, totals = chance.integers(32, size=n_rows), np.full((32, 25), 3 * GRAIN)
+    (histogram,) = stripe_histograms(keys, node, amounts, totals, np.array([0]))
+    sent = pickle.dumps(histogram.packed())
+    np.testing.assert_equal(Histogram.unpacked(pickle.loads(sent)), histogram)
+    assert len(sent) < sum(part.nbytes for part in histogram) / 4
+
+
 def test_bins_are_exact_for_few_values_and_even_for_many(spark):
     matrix = np.column_stack([np.resize([-1, 0, 2, 3], 1000), np.arange(-300, 700) / 7])
     bins = split_search.Bins.fit(as_rows(spark, matrix, [7] * 1000), 1000, 3, max_bins=12)
