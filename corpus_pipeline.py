@@ -9,6 +9,8 @@ judges it, no later stage drops it, and it has no tokens. Long texts are process
 empty table stays empty.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tripcast.sources.storage import run_folder, write_table
 NEAR_DUPLICATE = Similarity(shingle_words=5, threshold=0.8)
 # Short enough to catch fifty short words, long enough to spare a sentence that recurs.
 REPEAT_BYTES = 200
+# The earlier stages leave the executors' heaps full grown, so the tokeniser's cache must be small.
+CACHED_TRANSITIONS = 60_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and their number."""
-    encoded = encode_texts(docs, Tokenizer.load())
+    encoded = encode_texts(docs, replace(Tokenizer.load(), max_transitions=CACHED_TRANSITIONS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
