@@ -149,6 +149,23 @@ def rows_scanned(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Collect a result, and tell how many rows its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        earlier = sum(below(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            return earlier + node.metrics().apply("shuffleRecordsWritten").value()
+        return earlier
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def with_read_counter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count of how many of them have been read so far."""
     rows_read = rows.sparkSession.sparkContext.accumulator(0)
