@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_shuffled
-from tripcast.operators import activity, slices
+from tripcast.operators import activity, cohorts, skew, slices
 
 N_EVENTS = 60_000
 
@@ -34,3 +34,15 @@ def test_profiles_shuffle_cells_rather_than_values_and_merge_slices_exactly(log,
     assert rows_shuffled(profiles) < N_EVENTS / 20
     cells = profiles.select("user_id", F.inline("cells"))
     assert_same_rows(cells.toArrow(), plain_statistics(events))
+
+
+def test_events_of_strangers_and_busy_accounts_are_labelled_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    events = session.range(20_000).selectExpr("string(id % 2 * id) AS user_id", "6D secs_elapsed")
+    users = session.range(1000).selectExpr("string(id) AS id", "'US' AS country_destination")
+    labelled = cohorts.label_events(events, users)
+    assert rows_shuffled(labelled) < 3000
+    assert labelled.where("min_elapsed = 0.1 AND booked = 1").count() == 10_500
+    assert cohorts.label_events(events.limit(0), users).isEmpty()

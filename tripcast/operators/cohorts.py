@@ -46,8 +46,9 @@ def events_of(sessions: DataFrame, users: DataFrame) -> DataFrame:
 
 def label_events(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """The events of labelled users, each with the user's outcome and its duration in minutes."""
-    events = sessions.withColumn("min_elapsed", to_minutes(F.col("secs_elapsed")))
-    return join_spreading_hot_keys(events.drop("secs_elapsed"), outcomes(users), "user_id")
+    events = join_spreading_hot_keys(sessions, outcomes(users), "user_id")
+    in_minutes = events.withColumn("secs_elapsed", to_minutes(F.col("secs_elapsed")))
+    return in_minutes.withColumnRenamed("secs_elapsed", "min_elapsed")
 
 
 def usage_per_user(events: DataFrame, users: DataFrame, by: Sequence[str]) -> DataFrame:
