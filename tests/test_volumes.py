@@ -46,3 +46,12 @@ def test_events_of_strangers_and_busy_accounts_are_labelled_without_a_shuffle(sp
     assert rows_shuffled(labelled) < 3000
     assert labelled.where("min_elapsed = 0.1 AND booked = 1").count() == 10_500
     assert cohorts.label_events(events.limit(0), users).isEmpty()
+
+
+def test_totals_shuffle_users_rather_than_values(log):
+    events = activity.usable_events(log)
+    totals = activity.user_totals(events)
+    assert rows_shuffled(totals) < N_EVENTS / 20
+    counts = (F.count_distinct(own).alias(name) for name, own in activity.VARIETIES.items())
+    expected = events.groupBy("user_id").agg(F.count("*"), F.sum("secs_elapsed"), *counts)
+    assert_same_rows(totals.toArrow(), expected.toDF(*totals.columns).toArrow())
