@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_shuffled
+from tests.support import assert_same_rows, plan_of, rows_shuffled
 from tripcast.operators import activity, cohorts, skew, slices
 
 N_EVENTS = 60_000
@@ -55,3 +55,11 @@ def test_totals_shuffle_users_rather_than_values(log):
     counts = (F.count_distinct(own).alias(name) for name, own in activity.VARIETIES.items())
     expected = events.groupBy("user_id").agg(F.count("*"), F.sum("secs_elapsed"), *counts)
     assert_same_rows(totals.toArrow(), expected.toDF(*totals.columns).toArrow())
+
+
+def test_cell_statistics_do_not_copy_an_event_for_each_count(log):
+    events = activity.usable_events(log)
+    statistics = activity.cell_statistics(events)
+    assert "Expand" not in plan_of(statistics)
+    assert rows_shuffled(statistics) <= 2 * N_EVENTS
+    assert_same_rows(statistics.toArrow(), plain_statistics(events))
