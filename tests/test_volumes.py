@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_shuffled
+from tests.support import assert_same_rows, event, plan_of, rows_shuffled, user, write_data
 from tripcast.operators import activity, cohorts, skew, slices
+from tripcast.plans import screening
 
 N_EVENTS = 60_000
 
@@ -63,3 +64,16 @@ def test_cell_statistics_do_not_copy_an_event_for_each_count(log):
     assert "Expand" not in plan_of(statistics)
     assert rows_shuffled(statistics) <= 2 * N_EVENTS
     assert_same_rows(statistics.toArrow(), plain_statistics(events))
+
+
+def test_screening_reduces_only_the_events_of_labelled_users(spark, tmp_path, monkeypatch):
+    def watched(events, *arguments, **options):
+        reduced.extend(row.user_id for row in events.collect())
+        return category_usage(events, *arguments, **options)
+
+    reduced, category_usage = [], cohorts.category_usage
+    monkeypatch.setattr(cohorts, "category_usage", watched)
+    data = write_data(tmp_path, train_users=[user("u")], sessions=[event("u"), event("stranger")])
+    report = screening.screen_chosen_columns(spark, data, user_columns=[], event_columns=["action"])
+    assert [row.n_observations for row in report.collect()] == [1, 1]
+    assert reduced == ["u"]

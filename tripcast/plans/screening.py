@@ -12,6 +12,7 @@ from tripcast.functions.constants import constant_array
 from tripcast.operators import cohorts
 from tripcast.operators.comparisons import association, compare_samples
 from tripcast.operators.features import feature_values, route
+from tripcast.operators.skew import sieve
 from tripcast.plans.builder import FeatureBuilder
 from tripcast.session import run_concurrently
 from tripcast.sources.storage import materialize, run_folder, write_table
@@ -45,8 +46,9 @@ def screen_chosen_columns(
         counted.append(materialize(values.where("category IS NOT NULL")))
         analyses["shares_by_destination"] = partial(_shares_by_destination, counted[0])
     if event_columns:
-        usage = cohorts.category_usage(sessions, users, event_columns, class_devices=False)
-        usage = materialize(usage)
+        events = sieve(sessions, cohorts.outcomes(users), "user_id")
+        usage = cohorts.category_usage(events, users, event_columns, class_devices=False)
+        usage = write_table(usage, f"{run_folder(spark)}/category_usage")
         values = usage.where("category IS NOT NULL")
         counted.append(values.groupBy("dimension", "country_destination", "category").count())
         spread = partial(cohorts.heterogeneity, usage)
