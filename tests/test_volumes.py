@@ -77,3 +77,12 @@ def test_screening_reduces_only_the_events_of_labelled_users(spark, tmp_path, mo
     report = screening.screen_chosen_columns(spark, data, user_columns=[], event_columns=["action"])
     assert [row.n_observations for row in report.collect()] == [1, 1]
     assert reduced == ["u"]
+
+
+def test_seen_values_are_shuffled_in_lists(log):
+    values = activity.seen_values(activity.usable_events(log), ["user_id"])
+    assert rows_shuffled(values) < N_EVENTS / 20
+    for variety, column in activity.CELL_VARIETIES.items():
+        own = values.where(F.col("variety") == variety).drop("variety")
+        expected = log.select("user_id", F.col(column).alias("value")).dropna().distinct()
+        assert_same_rows(own.toArrow(), expected.toArrow())
