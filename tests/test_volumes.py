@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, event, plan_of, rows_shuffled, user, write_data
 from tripcast.operators import activity, cohorts, skew, slices
-from tripcast.plans import screening
+from tripcast.plans import audits, screening
 
 N_EVENTS = 60_000
 
@@ -86,3 +86,12 @@ def test_seen_values_are_shuffled_in_lists(log):
         own = values.where(F.col("variety") == variety).drop("variety")
         expected = log.select("user_id", F.col(column).alias("value")).dropna().distinct()
         assert_same_rows(own.toArrow(), expected.toArrow())
+
+
+def test_the_audit_takes_more_tasks_for_more_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audits, "ROWS_PER_TASK", 10)
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    rows = [event(None, number % 4) for number in range(10 * n_tasks)]
+    findings = audits.audit_sessions(spark, write_data(tmp_path, sessions=rows))
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_of(findings)
+    assert findings.where("finding = 'repeated'").first().n_rows == len(rows) - 4

@@ -1,5 +1,7 @@
 """Checking the inputs against what feature building and the models assume."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from tripcast.functions.dates import first_active_date
 from tripcast.functions.recoding import browser_group, device_class, provider_group
 from tripcast.operators.cohorts import with_share
 from tripcast.operators.encoding import count_categories
+from tripcast.operators.slices import combine_slices
 from tripcast.sources.storage import materialize
 from tripcast.sources.tables import read_all_users, read_table
 
+ROWS_PER_TASK = 1_000_000
+
 
 def audit_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and broken assumption. A comparison with null is no finding."""
@@ -40,6 +45,7 @@ def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events, of how many user ids, are unusable, unmatched or repeated.
 
     Equal rows are counted together and then summed per user id before the users are consulted.
+    Nearly all rows differ, so the tasks that compare them grow in number, not in size.
     """
     sessions = read_table(spark, data_dir, "sessions")
     has_user = F.coalesce(~F.col("user_id").isin(*EVENT_PLACEHOLDERS), F.lit(False))
@@ -53,9 +59,14 @@ def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         "placeholder": F.arrays_overlap(described_by, F.lit(list(EVENT_PLACEHOLDERS))),
         "usable": has_user & F.isnotnull("secs_elapsed"),
     }
+    counted = combine_slices(
+        sessions.withColumn("row", F.lit(True)), sessions.columns, {"copies": ("row", "count")}
+    )
+    n_tasks = max(ceil(sessions.count() / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     per_user = (
-        sessions.groupBy(*sessions.columns)
-        .agg(F.count("*").alias("copies"))
+        counted.repartition(n_tasks, *sessions.columns)
+        .groupBy(*sessions.columns)
+        .agg(F.sum(copies).alias("copies"))
         .groupBy("user_id")
         .agg(
             *(F.sum(F.when(holds, copies)).alias(name) for name, holds in conditions.items()),
