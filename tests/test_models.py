@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, sparse
 from tripcast.domain import CLASSES
 from tripcast.functions.vectors import VECTOR_TYPE, to_sparse
+from tripcast.kernels import histograms
 from tripcast.kernels.blocks import SparseBlock
 from tripcast.kernels.histograms import GRAIN, Histogram, Splits, entry_keys, stripe_histograms
 from tripcast.kernels.trees import find_leaves
@@ -267,3 +268,18 @@ def test_a_job_leaves_no_histograms_on_disk(spark, rows, monkeypatch):
     monkeypatch.setattr(split_search.SplitSearch, "best_splits", watched)
     BoostedTrees.fit(rows, N_FEATURES, BoostingParams(rounds=1, max_depth=1))
     assert left == [set(), set()]
+
+
+def test_class_counts_give_the_splits_of_a_histogram_in_fewer_bytes():
+    chance, n_rows, one_group = np.random.default_rng(1), 20_000, np.array([0])
+    bins = chance.integers(1, 64, n_rows, np.uint8)
+    keys = entry_keys(np.arange(n_rows), np.zeros(n_rows, int), bins, np.zeros(1, np.uint8))
+    node, labels, copies = chance.integers([0, 0, 1], [32, 12, 4], (n_rows, 3)).T
+    weights = chance.integers(500, 100_000, 12) / 4096
+    (counts,) = histograms.stripe_counts(keys, node, labels, copies, 32, weights, one_group)
+    amounts = np.c_[np.eye(12)[labels], np.ones(n_rows)] * (weights[labels] * copies)[:, None]
+    (histogram,) = stripe_histograms(keys, node, amounts, counts.totals, one_group)
+
+    doubled = counts.plus(counts.unpacked(counts.packed()))
+    np.testing.assert_equal(doubled.best_splits(0, 0), histogram.plus(histogram).best_splits(0, 0))
+    assert len(pickle.dumps(counts.packed())) < len(pickle.dumps(histogram.packed())) / 2
