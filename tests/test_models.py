@@ -1,6 +1,7 @@
 """Trees, boosting, feature selection and grids, on made-up data with a known rule."""
 
 import pickle
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,23 @@ def predict(scores_of, rows):
     return np.array([row[0] for row in rows.select(scores_of(F.col("features"))).collect()])
 
 
+def sparse_stripe(n_rows, n_features):
+    chance = np.random.default_rng(2)
+    bins = (chance.integers(20, size=(n_features, n_rows), dtype=np.uint8) == 0).view(np.uint8).T
+    lots = chance.integers(2**63, size=n_rows)
+    return histograms.Stripe(bins, chance.integers(12, size=n_rows), lots, None)
+
+
+def peak_bytes(items):
+    """The most memory that is taken while an iterator is read into a list."""
+    tracemalloc.start()
+    try:
+        list(items)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     return as_rows(spark, *labelled(2000, seed=4))
@@ -283,3 +301,11 @@ def test_class_counts_give_the_splits_of_a_histogram_in_fewer_bytes():
     doubled = counts.plus(counts.unpacked(counts.packed()))
     np.testing.assert_equal(doubled.best_splits(0, 0), histogram.plus(histogram).best_splits(0, 0))
     assert len(pickle.dumps(counts.packed())) < len(pickle.dumps(histogram.packed())) / 2
+
+
+def test_wide_sparse_users_share_a_stripe_whose_keys_need_no_copy_of_it(spark):
+    stripe = sparse_stripe(10_000, 600)
+    assert peak_bytes(stripe.keys_by_feature(np.zeros(600, np.uint8))) < stripe.bins.nbytes / 2
+    entries = "array(named_struct('slot', int(id % 600), 'value', 1D)) AS features"
+    users = spark.range(40_000).selectExpr("string(id)", "7 AS label", entries)
+    assert split_search.SplitSearch.prepare(users, 40_000, 600, 1, 1).n_stripes == 1
