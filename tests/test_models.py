@@ -18,7 +18,7 @@ from tripcast.functions.vectors import VECTOR_TYPE, to_sparse
 from tripcast.kernels import histograms
 from tripcast.kernels.blocks import SparseBlock
 from tripcast.kernels.histograms import GRAIN, Histogram, Splits, entry_keys, stripe_histograms
-from tripcast.kernels.trees import find_leaves
+from tripcast.kernels.trees import Tree, find_leaves
 from tripcast.models import boosting, selection, split_search, validation
 from tripcast.models.boosting import BoostedTrees, BoostingParams
 from tripcast.models.destinations import NoFeaturesError, TrainingSet
@@ -309,3 +309,11 @@ def test_wide_sparse_users_share_a_stripe_whose_keys_need_no_copy_of_it(spark):
     entries = "array(named_struct('slot', int(id % 600), 'value', 1D)) AS features"
     users = spark.range(40_000).selectExpr("string(id)", "7 AS label", entries)
     assert split_search.SplitSearch.prepare(users, 40_000, 600, 1, 1).n_stripes == 1
+
+
+def test_a_forest_level_never_holds_a_position_for_every_offered_value():
+    stripe, usual_bins = sparse_stripe(50_000, 400), np.zeros(400, np.uint8)
+    roots, one_group = [(0, Tree.root(), np.zeros(1, int))], np.array([0])
+    tallied = selection._tally(roots, usual_bins, one_group, np.ones(12), 42, 0, stripe, slice(1))
+    n_offered_values = 50_000 * (1 - 1 / np.e) * 20
+    assert peak_bytes(tallied) < 8 * n_offered_values
