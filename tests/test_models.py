@@ -23,6 +23,7 @@ from tripcast.models import boosting, selection, split_search, validation
 from tripcast.models.boosting import BoostedTrees, BoostingParams
 from tripcast.models.destinations import NoFeaturesError, TrainingSet
 from tripcast.operators.scaling import FeatureRanges
+from tripcast.sources import storage
 
 N_FEATURES = 8
 PARAMS = BoostingParams(rounds=12, learning_rate=0.5)
@@ -317,3 +318,18 @@ def test_a_forest_level_never_holds_a_position_for_every_offered_value():
     tallied = selection._tally(roots, usual_bins, one_group, np.ones(12), 42, 0, stripe, slice(1))
     n_offered_values = 50_000 * (1 - 1 / np.e) * 20
     assert peak_bytes(tallied) < 8 * n_offered_values
+
+
+def test_stripes_are_stored_small_and_only_with_their_newest_margins(spark, rows, monkeypatch):
+    stripe = sparse_stripe(5000, 400)
+    np.testing.assert_equal(stripe.unpacked(stripe.packed()), stripe)
+    assert len(pickle.dumps(stripe.packed())) < stripe.bins.nbytes / 4
+
+    def checkpoints():
+        storage.shared_folder(spark)
+        return set(storage.list_folder(spark, spark.sparkContext.getCheckpointDir()))
+
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    before = checkpoints()
+    BoostedTrees.fit(rows, N_FEATURES, BoostingParams(rounds=4, max_depth=1))
+    assert len(checkpoints() - before) <= 2
