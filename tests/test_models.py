@@ -333,3 +333,18 @@ def test_stripes_are_stored_small_and_only_with_their_newest_margins(spark, rows
     before = checkpoints()
     BoostedTrees.fit(rows, N_FEATURES, BoostingParams(rounds=4, max_depth=1))
     assert len(checkpoints() - before) <= 2
+
+
+@pytest.mark.parametrize("cell_rows", [100, 1024, 5000])
+def test_running_sums_take_one_step_for_a_crowded_cell(cell_rows):
+    class Watched(np.ndarray):
+        def cumsum(self, **options):
+            steps.append(len(self))
+            return super().cumsum(**options)
+
+    steps, users = [], np.arange(6000)
+    pairs = (users + 1j)[:, None].view(Watched)
+    histogram = Histogram.of(users // cell_rows, users, pairs, np.zeros((1, 3)))
+    ends = [*range(0, 6000, cell_rows), 6000]
+    assert histogram.running.tolist() == [[end * (end - 1) / 2, end] for end in ends]
+    assert sum(steps) < 100
