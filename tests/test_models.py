@@ -348,3 +348,16 @@ def test_running_sums_take_one_step_for_a_crowded_cell(cell_rows):
     ends = [*range(0, 6000, cell_rows), 6000]
     assert histogram.running.tolist() == [[end * (end - 1) / 2, end] for end in ends]
     assert sum(steps) < 100
+
+
+def test_candidates_share_the_binned_users_of_a_fold(rows, monkeypatch):
+    def watched(users, n_rows, *others):
+        binned.append(n_rows)
+        return prepare(users, n_rows, *others)
+
+    binned, prepare = [], split_search.SplitSearch.prepare
+    monkeypatch.setattr(split_search.SplitSearch, "prepare", watched)
+    training = TrainingSet("session", list("abcdefgh"), FeatureRanges({}, {}), rows)
+    candidates = validation.expand_grid({"rounds": [1], "max_depth": [1, 3]})
+    assert validation.grid_search(training, candidates, n_folds=2).best.max_depth == 3
+    assert sum(binned) == 2 * 2000
