@@ -361,3 +361,17 @@ def test_candidates_share_the_binned_users_of_a_fold(rows, monkeypatch):
     candidates = validation.expand_grid({"rounds": [1], "max_depth": [1, 3]})
     assert validation.grid_search(training, candidates, n_folds=2).best.max_depth == 3
     assert sum(binned) == 2 * 2000
+
+
+def test_stripes_beyond_the_cores_are_added_up_in_their_tasks(spark, rows, monkeypatch):
+    params, n_cores = BoostingParams(rounds=2, max_depth=2), spark.sparkContext.defaultParallelism
+    expected = BoostedTrees.fit(rows, N_FEATURES, params).ensemble
+    monkeypatch.setattr(split_search, "STRIPE_ROWS", 2000 // (3 * n_cores))
+    users = boosting.BinnedUsers.of(rows, N_FEATURES, params)
+    assert users.search.stripes.rdd.getNumPartitions() == n_cores
+    np.testing.assert_equal(BoostedTrees.fit_binned(users, params).ensemble, expected)
+
+    part = Histogram(np.array([5]), np.array([[0.0, 0], [1, 2]]), np.ones((1, 3)))
+    monkeypatch.setattr(split_search, "_HELD_BYTES", sum(values.nbytes for values in part))
+    sent = split_search._added_up((key, part) for key in (0, 1, 0, 1, 0))
+    assert [(key, own.running[1, 0]) for key, own in sent] == [(1, 1), (1, 1), (0, 3)]
