@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, event, plan_of, rows_shuffled, user, write_data
 from tripcast.operators import activity, cohorts, skew, slices
 from tripcast.plans import audits, builder, features, screening
+from tripcast.plans.activity import activity_profile
 
 N_EVENTS = 60_000
 
@@ -115,3 +116,9 @@ def test_a_restart_reduces_only_the_missing_cohort_however_large(spark, visited_
     monkeypatch.setattr(builder, "user_profiles", watched)
     features.resume_feature_checkpoints(spark, visited_site)
     assert reduced == [502, 1]
+
+
+def test_the_long_profile_does_not_repeat_the_join_of_the_wide_one(spark, visited_site):
+    profile = activity_profile(spark, visited_site)
+    assert rows_shuffled(profile) == 0
+    assert profile.where("feature = 'n_events' AND feature_value = 1").count() == 2
