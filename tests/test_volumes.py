@@ -122,3 +122,14 @@ def test_the_long_profile_does_not_repeat_the_join_of_the_wide_one(spark, visite
     profile = activity_profile(spark, visited_site)
     assert rows_shuffled(profile) == 0
     assert profile.where("feature = 'n_events' AND feature_value = 1").count() == 2
+
+
+def test_each_cohort_is_joined_to_its_own_profiles_only(spark, visited_site, monkeypatch):
+    def watched(users, profiles, layout):
+        joined.append([row.id for row in profiles.collect()])
+        return feature_table(users, profiles, layout)
+
+    joined, feature_table = [], builder.feature_table
+    monkeypatch.setattr(builder, "feature_table", watched)
+    features.assemble_scoring_vectors(spark, visited_site)
+    assert joined == [["old"], ["new"]]
