@@ -151,7 +151,15 @@ def rows_scanned(collected: DataFrame) -> int:
 
 def rows_shuffled(result: DataFrame) -> int:
     """Collect a result, and tell how many rows its shuffles wrote."""
+    return _shuffle_total(result, "shuffleRecordsWritten")
 
+
+def bytes_shuffled(result: DataFrame) -> int:
+    """Collect a result, and tell how large the rows in its shuffles were before compression."""
+    return _shuffle_total(result, "dataSize")
+
+
+def _shuffle_total(result: DataFrame, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
@@ -159,7 +167,7 @@ def rows_shuffled(result: DataFrame) -> int:
             return below(node.plan())
         earlier = sum(below(node.children().apply(n)) for n in range(node.children().size()))
         if node.nodeName() == "Exchange":
-            return earlier + node.metrics().apply("shuffleRecordsWritten").value()
+            return earlier + node.metrics().apply(metric).value()
         return earlier
 
     result.collect()

@@ -3,7 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, event, plan_of, rows_shuffled, user, write_data
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled,
+    event,
+    plan_of,
+    rows_shuffled,
+    user,
+    write_data,
+)
 from tripcast.operators import activity, cohorts, skew, slices
 from tripcast.plans import audits, builder, features, screening
 from tripcast.plans.activity import activity_profile
@@ -133,3 +141,12 @@ def test_each_cohort_is_joined_to_its_own_profiles_only(spark, visited_site, mon
     monkeypatch.setattr(builder, "feature_table", watched)
     features.assemble_scoring_vectors(spark, visited_site)
     assert joined == [["old"], ["new"]]
+
+
+def test_activity_is_joined_in_little_more_than_its_numbers(spark, tmp_path):
+    events = [event("u", action_type=f"type {number}") for number in range(100)]
+    data = write_data(tmp_path, train_users=[user("u")], sessions=events)
+    source = builder.FeatureBuilder(spark, data)
+    layout = source.saved_layout()
+    table = builder.feature_table(source.users("train"), source.activity(layout), layout)
+    assert 0 < bytes_shuffled(table) < 16 * len(table.first().features)
