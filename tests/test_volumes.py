@@ -150,3 +150,11 @@ def test_activity_is_joined_in_little_more_than_its_numbers(spark, tmp_path):
     layout = source.saved_layout()
     table = builder.feature_table(source.users("train"), source.activity(layout), layout)
     assert 0 < bytes_shuffled(table) < 16 * len(table.first().features)
+
+
+def test_the_cells_of_ordinary_users_are_shuffled_once(log):
+    ordinary = log.withColumn("user_id", F.expr("string(monotonically_increasing_id() DIV 6)"))
+    profiles = activity.user_profiles(activity.usable_events(ordinary))
+    n_cells, n_events = profiles.selectExpr("sum(size(cells))", "sum(n_events)").first()
+    assert n_events == N_EVENTS
+    assert rows_shuffled(profiles) < 1.1 * n_cells
