@@ -12,7 +12,7 @@ from tests.support import (
     user,
     write_data,
 )
-from tripcast.operators import activity, cohorts, skew, slices
+from tripcast.operators import activity, cohorts, comparisons, skew, slices
 from tripcast.plans import audits, builder, features, screening
 from tripcast.plans.activity import activity_profile
 
@@ -158,3 +158,12 @@ def test_the_cells_of_ordinary_users_are_shuffled_once(log):
     n_cells, n_events = profiles.selectExpr("sum(size(cells))", "sum(n_events)").first()
     assert n_events == N_EVENTS
     assert rows_shuffled(profiles) < 1.1 * n_cells
+
+
+def test_two_samples_are_compared_with_one_shuffle_of_their_values(spark):
+    counts = spark.range(8000, numPartitions=40).selectExpr(
+        "'x' AS name", "1 + id % 200 + id / 1e6D AS value", "1 AS n_train", "1 AS n_test"
+    )
+    compared = comparisons.compare_samples(counts, ["name"])
+    assert rows_shuffled(compared) < 1.2 * 8000
+    assert compared.select("n_train", "distance").collect() == [(8000, 0)]

@@ -55,7 +55,9 @@ def compare_samples(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     bands of values, so no task sorts a whole sample. Constant training samples are left out.
     """
     keys, sizes = list(keys), ("n_train", "n_test")
-    counts = materialize(counts.withColumn("band", F.expr(VALUE_BAND)))
+    # The bands' totals and the running totals share one shuffle, which needs a whole-number key.
+    band = F.expr(f"int(greatest(least({VALUE_BAND}, 1e9), -1e9))")
+    counts = materialize(counts.withColumn("band", F.zeroifnull(band))).repartition(*keys, "band")
     sample = Window.partitionBy(*keys)
     by_band = sample.orderBy("band")
     trained_on = F.when(F.col("n_train") > 0, F.col("value"))
