@@ -167,3 +167,15 @@ def test_two_samples_are_compared_with_one_shuffle_of_their_values(spark):
     compared = comparisons.compare_samples(counts, ["name"])
     assert rows_shuffled(compared) < 1.2 * 8000
     assert compared.select("n_train", "distance").collect() == [(8000, 0)]
+
+
+def test_scoring_features_profile_only_the_new_users(spark, visited_site, monkeypatch):
+    def watched(events):
+        profiled.extend(row.user_id for row in events.collect())
+        return activity.user_profiles(events)
+
+    profiled = []
+    monkeypatch.setattr(builder, "user_profiles", watched)
+    values = features.build_scoring_features(spark, visited_site)
+    assert values.where("feature = 'n_events'").first().feature_value == 1
+    assert profiled == ["new"]

@@ -56,7 +56,8 @@ def build_scoring_features(
 ) -> DataFrame:
     """Write the new users' feature table in the layout saved in ``output_dir``, and list it."""
     builder = FeatureBuilder(spark, data_dir, output_dir)
-    layout = builder.saved_layout()
+    # A layout that has to be fitted needs everybody's cells, but nobody's profile.
+    layout = FeatureBuilder(spark, data_dir, builder.folder, with_activity=False).saved_layout()
     table = builder.write("test", builder.users("test"), layout)
     return _named_values(table, layout, "id", "sessions")
 
