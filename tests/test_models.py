@@ -375,3 +375,44 @@ def test_stripes_beyond_the_cores_are_added_up_in_their_tasks(spark, rows, monke
     monkeypatch.setattr(split_search, "_HELD_BYTES", sum(values.nbytes for values in part))
     sent = split_search._added_up((key, part) for key in (0, 1, 0, 1, 0))
     assert [(key, own.running[1, 0]) for key, own in sent] == [(1, 1), (1, 1), (0, 3)]
+
+
+@pytest.mark.parametrize("nodes_at_once", [1, 7, 300])
+def test_cells_listed_by_user_give_the_splits_of_sorted_keys(nodes_at_once):
+    chance, usual_bins = np.random.default_rng(3), np.array([0, 3, 9, 255, 0], np.uint8)
+    bins = chance.choice(np.array([0, 1, 3, 9, 10, 255], np.uint8), (9000, 5))
+    bins[::9] = usual_bins
+    stripe = sparse_stripe(9000, 5)._replace(bins=bins)
+    node, offered = chance.integers(-1, 290, 9000), np.arange(5) != 1
+    measures = chance.integers([-99] * 3 + [0] * 4, 100, (9000, 7)) * 1000 * GRAIN
+    totals = np.array([measures[node == own].sum(axis=0) for own in range(300)])
+    keys = [own for own, wanted in zip(stripe.keys_by_feature(usual_bins), offered) if wanted]
+    sums = node, measures[:, :4], totals
+    (expected,) = stripe_histograms(np.concatenate(keys), *sums, np.array([0]))
+
+    parts = histograms.UserCells.of(stripe, usual_bins).histograms(offered, *sums, nodes_at_once)
+    found = Splits.best_of([own.unpacked(own.packed()).best_splits(2, 1) for own in parts])
+    assert len(found.node) > 250
+    np.testing.assert_equal(found, expected.best_splits(2, 1))
+
+
+def test_boosting_sorts_values_only_if_a_node_has_too_many_cells(rows, monkeypatch):
+    def fit(part_cells):
+        monkeypatch.setattr(split_search, "_PART_CELLS", part_cells)
+        users = boosting.BinnedUsers.of(rows, N_FEATURES, params)
+        stripe = histograms.Stripe.unpacked(pickle.loads(users.search.stripes.first().packed))
+        return stripe.listed is None, BoostedTrees.fit_binned(users, params).ensemble
+
+    params = BoostingParams(rounds=2, max_depth=4)
+    monkeypatch.setattr(split_search, "STRIPE_ROWS", 1000)
+    sorts, ensembles = zip(*map(fit, (1000, 10)))
+    assert sorts == (False, True)
+    np.testing.assert_equal(*ensembles)
+
+
+def test_bins_go_down_a_tree_like_any_other_values():
+    tree = Tree.root().split(np.array([0]), [1], [127]).split(np.array([1, 2]), [0, 2], [0, 254])
+    bins = np.random.default_rng(6).integers(256, size=(3, 20_000), dtype=np.uint8).T
+    expected = np.where(bins[:, 1] > 127, 5 + (bins[:, 2] > 254), 3 + (bins[:, 0] > 0))
+    for matrix in (bins, bins.astype(np.float32)):
+        np.testing.assert_equal(tree.leaves_of(matrix), expected)
