@@ -416,3 +416,32 @@ def test_bins_go_down_a_tree_like_any_other_values():
     expected = np.where(bins[:, 1] > 127, 5 + (bins[:, 2] > 254), 3 + (bins[:, 0] > 0))
     for matrix in (bins, bins.astype(np.float32)):
         np.testing.assert_equal(tree.leaves_of(matrix), expected)
+
+
+def test_the_forest_reads_just_the_unusual_bins_that_its_nodes_drew(monkeypatch):
+    def watched(values, indices):
+        bins_read.append(indices.size * np.shares_memory(values, stripe.bins))
+        return values[indices]
+
+    stripe, usual_bins, bins_read = sparse_stripe(900, 130), np.zeros(130, np.uint8), []
+    offered = np.array([[0, 1, 62, 63], [63, 64, 127, 129], [128, 5, 70, 6]])
+    users, node = np.arange(0, 900, 2), np.arange(450) % 3
+    monkeypatch.setattr(selection, "gather", watched)
+    unusual = stripe.unusual_bits(usual_bins)
+    keys = selection._offered_keys(stripe, unusual, users, node, offered, usual_bins)
+    row, place = np.nonzero(stripe.bins[users[:, None], offered[node]])
+    expected = entry_keys(row, offered[node[row], place], np.ones(len(row), np.uint8), usual_bins)
+    assert sorted(keys) == sorted(expected)
+    assert sum(bins_read) == len(expected) > 0
+
+
+def test_the_forest_reserves_no_room_for_keys_that_it_never_makes(rows, monkeypatch):
+    def watched(search, *others):
+        n_stripes.append(search.n_stripes)
+        return grow(search, *others)
+
+    n_stripes, grow = [], selection._grow
+    monkeypatch.setattr(selection, "_grow", watched)
+    monkeypatch.setattr(split_search, "STRIPE_BYTES", 2000 * 4 * N_FEATURES)
+    selection.forest_importances(rows, list("abcdefgh"), n_trees=1, max_depth=1)
+    assert n_stripes == [1]
