@@ -1,9 +1,11 @@
 """Estimates stay within their stated error of values computed in full."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, run_sql, sparse
-from tripcast.functions.vectors import VECTOR_TYPE
+from tests.support import by_key, frame, plan_of, run_sql, sparse
+from tripcast.functions.vectors import VECTOR_TYPE, to_sparse
+from tripcast.operators import slices
 from tripcast.operators.scaling import approx_feature_quantiles
 from tripcast.plans.exploration import approx_action_reach, approx_activity_medians
 from tripcast.plans.features import SCALING_FRACTIONS, approx_scaling_quantiles
@@ -80,3 +82,22 @@ def test_sketched_quantiles_place_absent_zeros_between_the_signs(spark):
         assert found == sorted(found)
         for estimate, fraction in zip(found, SCALING_FRACTIONS):
             assert_near_quantile(estimate, values, fraction, rank_error=0.001)
+
+
+def test_many_features_are_sketched_in_slices_and_not_by_a_sorting_aggregate(spark, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_BYTES", 1)
+    values = "transform(sequence(1, 130), n -> (id * 7919 % 25000 - 100 * n) / n)"
+    table = spark.range(25_000, numPartitions=2).select(to_sparse(F.expr(values)).alias("features"))
+    result = approx_feature_quantiles(table, SCALING_FRACTIONS)
+    assert "ObjectHashAggregate" not in plan_of(result)
+    estimates = by_key(result, "slot", "fraction")
+    assert len(estimates) == 130 * len(SCALING_FRACTIONS)
+    for (slot, fraction), row in estimates.items():
+        column = (np.arange(25_000) - 100 * (slot + 1)) / (slot + 1)
+        assert_near_quantile(row.estimate, column, fraction, rank_error=0.001)
+
+
+def test_a_feature_that_lists_only_zeros_is_sketched_as_zero(spark):
+    table = frame(spark, [([{"slot": 3, "value": 0.0}],), ([],)], f"features {VECTOR_TYPE}")
+    assert approx_feature_quantiles(table, [0.5]).collect() == [(3, 0.5, 2, 0.0)]
+    assert approx_feature_quantiles(table.limit(0), [0.5]).isEmpty()

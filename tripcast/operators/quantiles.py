@@ -23,13 +23,18 @@ def exact_quantiles(
     ``values`` has the ``keys``, a filled ``value`` and the ``weight`` with which it counts. The
     quantile q is interpolated at the zero-based position q * (n - 1) of the sorted values.
     """
+    # In decimals, a position that is a whole number comes out as one.
+    positions = {name: F.expr(f"{q}BD * (n_values - 1)") for name, q in fractions.items()}
+    return values_at(values, keys, positions)
+
+
+def values_at(values: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
+    """Like ``exact_quantiles``, at positions that follow from ``n_values`` and a struct ``key``."""
     counts = materialize(
         values.groupBy(*keys, "value")
         .agg(F.sum("weight").alias("weight"))
         .select(F.struct(*keys).alias("key"), F.expr(VALUE_BAND).alias("band"), "value", "weight")
     )
-    # In decimals, a position that is a whole number comes out as one.
-    positions = {name: F.expr(f"{q}BD * (n_values - 1)") for name, q in fractions.items()}
     bands = _bands_holding(counts, list(positions.values()))
     in_band = Window.partitionBy("key", "band").orderBy("value")
     ranked = counts.join(bands, ["key", "band"]).withColumn(
@@ -38,7 +43,7 @@ def exact_quantiles(
     return (
         ranked.groupBy("key", "n_values")
         .agg(*(_interpolate(position).alias(name) for name, position in positions.items()))
-        .select("key.*", "n_values", *fractions)
+        .select("key.*", "n_values", *positions)
     )
 
 
