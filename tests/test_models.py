@@ -445,3 +445,22 @@ def test_the_forest_reserves_no_room_for_keys_that_it_never_makes(rows, monkeypa
     monkeypatch.setattr(split_search, "STRIPE_BYTES", 2000 * 4 * N_FEATURES)
     selection.forest_importances(rows, list("abcdefgh"), n_trees=1, max_depth=1)
     assert n_stripes == [1]
+
+
+def test_many_users_send_the_histograms_of_a_few_trees_at_a_time(rows, monkeypatch):
+    def fit():
+        forest = selection.forest_importances(rows, list("abcdefgh"), n_trees=3, max_depth=1)
+        params = BoostingParams(rounds=3, max_depth=2)
+        return BoostedTrees.fit(rows, N_FEATURES, params).ensemble, dict(forest.collect())
+
+    def watched(*arguments):
+        found = run_pass(*arguments)
+        trees_on_disk.append(len(found))
+        return found
+
+    expected, trees_on_disk, run_pass = fit(), [], split_search.SplitSearch._run_pass
+    monkeypatch.setattr(split_search, "STRIPE_ROWS", 1000)
+    monkeypatch.setattr(split_search, "_PASS_VALUES", 1)
+    monkeypatch.setattr(split_search.SplitSearch, "_run_pass", watched)
+    np.testing.assert_equal(fit(), expected)
+    assert max(trees_on_disk) == 2
