@@ -23,6 +23,7 @@ from tripcast.models import boosting, selection, split_search, validation
 from tripcast.models.boosting import BoostedTrees, BoostingParams
 from tripcast.models.destinations import NoFeaturesError, TrainingSet
 from tripcast.operators.scaling import FeatureRanges
+from tripcast.session import run_concurrently, run_on_equal_shares
 from tripcast.sources import storage
 
 N_FEATURES = 8
@@ -464,3 +465,40 @@ def test_many_users_send_the_histograms_of_a_few_trees_at_a_time(rows, monkeypat
     monkeypatch.setattr(split_search.SplitSearch, "_run_pass", watched)
     np.testing.assert_equal(fit(), expected)
     assert max(trees_on_disk) == 2
+
+
+def test_fits_on_equal_shares_copy_their_users_only_for_their_own_cores(spark, rows, monkeypatch):
+    def prepare(_):
+        return split_search.SplitSearch.prepare(rows, 2000, N_FEATURES, 1000, 1)
+
+    def in_a_further_thread(_):
+        return run_concurrently(spark, prepare, [None])[0]
+
+    def grow(search):
+        return selection._grow(search, range(9), np.ones(len(CLASSES)), max_depth=2, seed=42)
+
+    monkeypatch.setattr(split_search, "_TASK_VALUES", 1)
+    first, second = run_on_equal_shares(spark, in_a_further_thread, range(2))
+    alone = prepare(None)
+    assert alone.stripes.count() == spark.sparkContext.defaultParallelism
+    assert first.stripes.count() == second.stripes.count() == max(alone.n_lanes // 2, 1)
+    np.testing.assert_equal(grow(first), grow(alone))
+
+
+def test_the_forest_is_the_same_from_fewer_and_larger_histograms(rows, monkeypatch):
+    def watched(search, tally, **options):
+        stripe = histograms.Stripe.unpacked(pickle.loads(search.stripes.first().packed))
+        n_histograms.extend(len(list(own)) for _, own in tally(stripe, slice(1)))
+        return best_splits(search, tally, **options)
+
+    def grow():
+        return selection._grow(search, range(5), np.ones(len(CLASSES)), max_depth=2, seed=42)
+
+    n_histograms, best_splits = [], split_search.SplitSearch.best_splits
+    monkeypatch.setattr(split_search, "_GROUP_VALUES", 1)
+    monkeypatch.setattr(split_search.SplitSearch, "best_splits", watched)
+    search = split_search.SplitSearch.prepare(rows, 2000, N_FEATURES, 5, 1)
+    shares = grow()
+    monkeypatch.setattr(selection, "_GROUPS_AT_ONCE", 1)
+    np.testing.assert_equal(grow(), shares)
+    assert n_histograms == [2, 2, N_FEATURES, N_FEATURES]
